@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourglass.schema import WHITESPACE
+from hourglass.executor import ship_by_value
+
+ship_by_value(__name__)
 
 # Word tokens: maximal runs of lower-case ASCII letters, digits and underscore,
 # at least two characters long.

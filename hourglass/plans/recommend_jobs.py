@@ -1 +1,232 @@
-"""Recommender jobs (filled in below)."""
+"""Recommender jobs: dictionaries, ALS training with cross-validation, scoring, top-k.
+
+``train_recommender`` saves the user and product dictionaries and the ALS model
+under the shared checkpoint folder; ``score_new_data`` and
+``recommend_top_products`` load them (training first if they are absent).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark import StorageLevel
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hourglass.config import work_dir
+from hourglass.functions.values import hours_from_log, log_hours
+from hourglass.operators import recommender as rec
+from hourglass.operators.metrics import regression_metrics
+from hourglass.operators.ordering import exact_percentiles
+from hourglass.operators.splits import assign_folds, random_split
+from hourglass.plans.review_jobs import cleaned_reviews, split_reviews
+from hourglass.sources.jsonl import read_jsonl, write_jsonl
+from hourglass.sources.tables import read_score_requests, table_path
+
+TUNED_ITERATIONS = [5, 10, 15]
+
+
+def index_users_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaned_reviews(spark, data_dir)
+    return rec.build_dictionary(clean, "username", "user").unionByName(
+        rec.build_dictionary(clean, "product_id", "product")
+    )
+
+
+def _indexed(df: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    n_users, n_products = users.count(), products.count()
+    out = rec.apply_dictionary(df, users, "username", "user_index", n_users)
+    return rec.apply_dictionary(out, products, "product_id", "product_index", n_products)
+
+
+def _approx_cut(df: DataFrame, q: float = 0.9, accuracy: int = 1000) -> float:
+    return df.agg(F.percentile_approx("hours", q, accuracy)).first()[0]
+
+
+def als_training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = cleaned_reviews(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    users = rec.build_dictionary(clean, "username", "user").persist()
+    products = rec.build_dictionary(clean, "product_id", "product").persist()
+    cut = _approx_cut(clean)
+    kept = clean.filter(F.col("hours") <= F.lit(cut))
+    return _indexed(kept, users, products).select(
+        "row_id", "user_index", "product_index", log_hours("hours").alias("log_hours")
+    )
+
+
+def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    triples = rec.als_input(als_training_triples(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    model = rec.als(max_iter=10).fit(triples)
+    return rec.factor_table(model)
+
+
+class RecommenderInputs:
+    """Cleaned rows split 80/20 at random, dictionaries fitted on train, trimmed train triples."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        clean = cleaned_reviews(spark, data_dir)
+        self.rows = random_split(clean, (0.8, 0.2), 42).persist(StorageLevel.MEMORY_AND_DISK)
+        train = self.rows.filter(F.col("split") == "train")
+        self.users = rec.build_dictionary(train, "username", "user").persist()
+        self.products = rec.build_dictionary(train, "product_id", "product").persist()
+        self.cut = _approx_cut(train)
+        trimmed = train.filter(F.col("hours") <= F.lit(self.cut))
+        self.train = assign_folds(
+            rec.als_input(_indexed(trimmed, self.users, self.products).withColumn("log_hours", log_hours("hours"))),
+            3,
+            42,
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        self.dev = rec.als_input(_indexed(self.rows.filter(F.col("split") == "dev"), self.users, self.products))
+
+
+def _tuning(inputs: RecommenderInputs):
+    _, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS)
+    best = min(scores, key=lambda s: (s[1], s[0]))[0]
+    return scores, best
+
+
+def als_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores, best = _tuning(RecommenderInputs(spark, data_dir))
+    return spark.createDataFrame(
+        [(it, rmse, it == best) for it, rmse in scores], "max_iter int, rmse_log double, best boolean"
+    )
+
+
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    return work_dir(spark, "recommender", table_path(data_dir, "reviews"))
+
+
+def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune ALS by cross-validation, refit, score held-out reviews, save dictionaries and model."""
+    inputs = RecommenderInputs(spark, data_dir)
+    _, best = _tuning(inputs)
+    model = rec.als(max_iter=best).fit(inputs.train)
+    scored = model.transform(inputs.dev).withColumn("pred_hours", hours_from_log("prediction"))
+    m = regression_metrics(scored, "pred_hours", "hours").first()
+    counts = inputs.rows.agg(
+        F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "dev").alias("dev")
+    ).first()
+    trimmed = inputs.train.count()
+    out = model_dir(spark, data_dir)
+    inputs.users.write.mode("overwrite").parquet(f"{out}/users")
+    inputs.products.write.mode("overwrite").parquet(f"{out}/products")
+    model.write().overwrite().save(f"{out}/als")
+    meta = {"best_max_iter": best, "cut": inputs.cut}
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/meta")
+    dev_rows = counts["dev"]
+    row = (
+        counts["train"],
+        dev_rows,
+        trimmed,
+        best,
+        m["rows"],
+        (m["rows"] / dev_rows) if dev_rows else None,
+        m["rmse"],
+        m["under_share"],
+        m["over_share"],
+    )
+    return spark.createDataFrame(
+        [row],
+        "train_rows bigint, dev_rows bigint, trimmed_train_rows bigint, best_max_iter int, scored_dev_rows bigint, "
+        "coverage double, rmse_hours double, under_share double, over_share double",
+    )
+
+
+class SavedRecommender:
+    def __init__(self, spark: SparkSession, path: str):
+        self.users = spark.read.parquet(f"{path}/users").persist()
+        self.products = spark.read.parquet(f"{path}/products").persist()
+        self.model = ALSModel.load(f"{path}/als")
+        self.n_users = self.users.count()
+        self.n_products = self.products.count()
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose user and product ids have factors, with ``prediction`` in hours."""
+        indexed = rec.apply_dictionary(df, self.users, "username", "user_index", self.n_users)
+        indexed = rec.apply_dictionary(indexed, self.products, "product_id", "product_index", self.n_products)
+        scored = self.model.transform(rec.als_input(indexed))
+        return scored.withColumn("prediction", hours_from_log("prediction")).filter(F.col("prediction").isNotNull())
+
+
+def load_recommender(spark: SparkSession, data_dir: str) -> SavedRecommender:
+    path = model_dir(spark, data_dir)
+    try:
+        spark.read.text(f"{path}/meta").first()
+    except Exception:
+        train_recommender(spark, data_dir)
+    return SavedRecommender(spark, path)
+
+
+def score_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each distinct request once with the saved model; overwrite the predictions folder."""
+    saved = load_recommender(spark, data_dir)
+    requests = read_score_requests(spark, data_dir).dropDuplicates(["request_id"])
+    scored = saved.score(requests).select("request_id", "username", "product_id", "prediction")
+    out = work_dir(spark, "predictions", table_path(data_dir, "score_requests"))
+    write_jsonl(scored, out)
+    return read_jsonl(spark, out, "request_id bigint, username string, product_id string, prediction double")
+
+
+def recommend_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Ten products of highest predicted hours for every known user with factors."""
+    saved = load_recommender(spark, data_dir)
+    # One extra candidate so the shared extra product id can be removed.
+    recs = saved.model.recommendForAllUsers(k + 1).filter(F.col("user_id") < F.lit(saved.n_users))
+    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
+        "user_id", "pos", F.col("r.product_id_index").alias("item"), F.col("r.rating").alias("rating")
+    )
+    flat = flat.filter(F.col("item") < F.lit(saved.n_products))
+    from pyspark.sql import Window
+
+    ranked = flat.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))).filter(
+        F.col("rank") <= k
+    )
+    users = saved.users.select(F.col("index").cast("int").alias("user_id"), F.col("value").alias("username"))
+    products = saved.products.select(F.col("index").cast("int").alias("item"), F.col("value").alias("product_id"))
+    return (
+        ranked.join(users, "user_id")
+        .join(products, "item")
+        .select("username", F.col("rank").cast("int"), "product_id", hours_from_log("rating").alias("predicted_hours"))
+    )
+
+
+def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of dev rows whose user and product both appear on a kept (trimmed) train row."""
+    rows = split_reviews(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("split") == "train")
+    cut = exact_percentiles(train, "hours", [0.9])[0.9]
+    kept = train.filter(F.col("hours") <= F.lit(cut))
+    dev = rows.filter(F.col("split") == "dev")
+    flags = kept.agg(
+        F.count_if(F.col("username").isNull()).alias("nu"), F.count_if(F.col("product_id").isNull()).alias("np")
+    ).first()
+
+    def known(key: str, flag: bool):
+        # A key seen on a kept train row has factors; a NULL key or one never seen
+        # in train takes the shared extra id; a key whose train rows were all
+        # trimmed has an id without factors.
+        kept_keys = kept.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
+        seen_keys = train.filter(F.col(key).isNotNull()).select(F.col(key).alias("_s")).distinct()
+        return kept_keys.withColumn(f"_kept_{key}", F.lit(True)), seen_keys.withColumn(f"_seen_{key}", F.lit(True)), flag
+
+    marked = dev.select("username", "product_id")
+    conds = {}
+    for key, flag in (("username", flags["nu"] > 0), ("product_id", flags["np"] > 0)):
+        kept_keys, seen_keys, extra = known(key, flag)
+        marked = marked.join(kept_keys, F.col(key) == F.col("_k"), "left").drop("_k")
+        marked = marked.join(seen_keys, F.col(key) == F.col("_s"), "left").drop("_s")
+        conds[key] = (
+            F.when(F.col(f"_kept_{key}").isNotNull(), True)
+            .when(F.col(f"_seen_{key}").isNotNull(), False)
+            .otherwise(F.lit(extra))
+        )
+    ku, kp = conds["username"], conds["product_id"]
+    n = F.count("*")
+    return marked.agg(
+        n.alias("dev_rows"),
+        F.count_if(ku).alias("known_user_rows"),
+        F.count_if(kp).alias("known_product_rows"),
+        F.count_if(ku & kp).alias("scorable_rows"),
+        F.try_divide(F.count_if(ku & kp), n).alias("coverage"),
+    )

@@ -20,12 +20,18 @@ WITH stripped AS (
 kept AS (SELECT * FROM train WHERE hours <= (SELECT quantile_cont(hours, 0.9) FROM train)),
 dev AS (SELECT * FROM split WHERE split = 'dev'),
 known_users AS (SELECT DISTINCT username FROM kept WHERE username IS NOT NULL),
+seen_users AS (SELECT DISTINCT username FROM train WHERE username IS NOT NULL),
+seen_products AS (SELECT DISTINCT product_id FROM train WHERE product_id IS NOT NULL),
 known_products AS (SELECT DISTINCT product_id FROM kept WHERE product_id IS NOT NULL),
 other_user AS (SELECT count(*) > 0 AS ok FROM kept WHERE username IS NULL),
 other_product AS (SELECT count(*) > 0 AS ok FROM kept WHERE product_id IS NULL),
 flags AS (
-  SELECT (CASE WHEN d.username IN (SELECT username FROM known_users) THEN true ELSE (SELECT ok FROM other_user) END) AS user_ok,
-         (CASE WHEN d.product_id IN (SELECT product_id FROM known_products) THEN true ELSE (SELECT ok FROM other_product) END) AS product_ok
+  SELECT (CASE WHEN d.username IN (SELECT username FROM known_users) THEN true
+               WHEN d.username IN (SELECT username FROM seen_users) THEN false
+               ELSE (SELECT ok FROM other_user) END) AS user_ok,
+         (CASE WHEN d.product_id IN (SELECT product_id FROM known_products) THEN true
+               WHEN d.product_id IN (SELECT product_id FROM seen_products) THEN false
+               ELSE (SELECT ok FROM other_product) END) AS product_ok
   FROM dev d
 )
 SELECT count(*) AS dev_rows, count(*) FILTER (WHERE user_ok) AS known_user_rows,
