@@ -72,6 +72,7 @@ def cross_validate(train: DataFrame, iters: list[int], folds_col: str = "fold",
         numFolds=folds,
         foldCol=folds_col,
         seed=seed,
+        parallelism=len(iters),
     )
     model = cv.fit(train)
     scores = [(int(pm[est.maxIter]), float(m)) for pm, m in zip(grid, model.avgMetrics)]

@@ -26,7 +26,7 @@ from hourglass.operators.ordering import exact_percentiles
 from hourglass.operators.regression import fit_least_squares
 from hourglass.operators.splits import with_year
 from hourglass.plans.review_jobs import cleaned_reviews
-from hourglass.plans.text_jobs import TextTables, build_text_tables, split_rows, stop_word_list
+from hourglass.plans.text_jobs import TextTables, build_text_tables, count_terms, split_rows, stop_word_list
 from hourglass.sources.tables import read_reviews, table_path
 
 KEEP = ["split", "hours"]
@@ -263,9 +263,10 @@ def temporal_transfer(spark: SparkSession, data_dir: str, last_early_year: int =
     ).persist(StorageLevel.MEMORY_AND_DISK)
     bins = feat.fit_hours_bins(rows.filter(F.col("split") == "early"), 2)
     words = stop_word_list(spark, data_dir)
+    terms = count_terms(rows, words, KEEP)
     out = None
     for direction, fit_era, test_era in (("early_to_late", "early", "late"), ("late_to_early", "late", "early")):
-        tables = build_text_tables(rows, words, F.col("split") == fit_era, KEEP)
+        tables = build_text_tables(rows, words, F.col("split") == fit_era, KEEP, terms)
         _, scored = mixed_nb(tables, rows, bins, fit_era)
         test = scored.filter(F.col("split") == test_era)
         m = metrics.class_metrics(test, "prediction", "hours_class")

@@ -81,13 +81,14 @@ class RecommenderInputs:
 
 
 def _tuning(inputs: RecommenderInputs):
-    _, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS)
+    """Cross-validated RMSE per iteration count, the best count, and the model refitted with it."""
+    cv_model, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS)
     best = min(scores, key=lambda s: (s[1], s[0]))[0]
-    return scores, best
+    return scores, best, cv_model.bestModel
 
 
 def als_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores, best = _tuning(RecommenderInputs(spark, data_dir))
+    scores, best, _ = _tuning(RecommenderInputs(spark, data_dir))
     return spark.createDataFrame(
         [(it, rmse, it == best) for it, rmse in scores], "max_iter int, rmse_log double, best boolean"
     )
@@ -100,8 +101,8 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune ALS by cross-validation, refit, score held-out reviews, save dictionaries and model."""
     inputs = RecommenderInputs(spark, data_dir)
-    _, best = _tuning(inputs)
-    model = rec.als(max_iter=best).fit(inputs.train)
+    # The cross-validator refits the best setting on all trimmed train rows.
+    _, best, model = _tuning(inputs)
     scored = model.transform(inputs.dev).withColumn("pred_hours", hours_from_log("prediction"))
     m = regression_metrics(scored, "pred_hours", "hours").first()
     counts = inputs.rows.agg(

@@ -47,10 +47,20 @@ class TextTables:
             df.unpersist()
 
 
-def build_text_tables(rows: DataFrame, stop_words: list[str], is_fit: Column, keep: list[str]) -> TextTables:
-    """Tokenize ``rows``, fit the vocabulary on rows where ``is_fit`` holds, weight all rows."""
-    tokens = feat.with_tokens(rows, stop_words)
-    terms = feat.term_rows(tokens, keep).persist(StorageLevel.MEMORY_AND_DISK)
+def count_terms(rows: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
+    """Per (row, term) counts of ``rows``, persisted for repeated fits."""
+    return feat.term_rows(feat.with_tokens(rows, stop_words), keep).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def build_text_tables(
+    rows: DataFrame, stop_words: list[str], is_fit: Column, keep: list[str], terms: DataFrame | None = None
+) -> TextTables:
+    """Tokenize ``rows``, fit the vocabulary on rows where ``is_fit`` holds, weight all rows.
+
+    ``terms`` (from :func:`count_terms`) lets several fits share one tokenization.
+    """
+    if terms is None:
+        terms = count_terms(rows, stop_words, keep)
     vocab = feat.fit_text_features(terms, is_fit)
     weights = feat.tfidf(terms, vocab.idf, keep).persist(StorageLevel.MEMORY_AND_DISK)
     return TextTables(terms, vocab, weights, keep)
