@@ -129,10 +129,10 @@ def tfidf(terms: DataFrame, idf: DataFrame, keep: list[str]) -> DataFrame:
     """
     cols = ["row_id"] + [c for c in keep if c != "row_id"]
     joined = join_lookup(terms, idf.select("term", "idf"), "term", "left")
-    raw = joined.withColumn("raw", F.col("count") * F.col("idf"))
-    # One window operator per row: the norm over all of the row's terms, and a
-    # rank that keeps a single placeholder for rows whose terms are all unseen.
-    ordered = Window.partitionBy("row_id").orderBy(F.col("raw").isNull(), "term")
+    raw = joined.withColumn("raw", F.col("count") * F.col("idf")).withColumn("_unseen", F.col("raw").isNull())
+    # One sort per row serves both windows: the norm over all of the row's terms,
+    # and a rank that keeps a single placeholder for rows whose terms are all unseen.
+    ordered = Window.partitionBy("row_id").orderBy("_unseen", "term")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     with_norm = raw.withColumn("_sq", F.sum(F.col("raw") * F.col("raw")).over(whole)).withColumn(
         "_rank", F.row_number().over(ordered)

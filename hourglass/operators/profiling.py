@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourglass.operators.cleaning import clean, normalize_missing
+from hourglass.operators.cleaning import normalize_missing
 from hourglass.operators.duplicates import duplicate_counts
 from hourglass.schema import NUMERIC_COLUMNS
 
@@ -105,53 +105,71 @@ def row_counts(raw: DataFrame, train_share: float = 0.8) -> DataFrame:
     )
 
 
+def _table_profile(raw: DataFrame, id_col: str) -> DataFrame:
+    """One aggregation pass over the raw table for every report measure but duplicates.
+
+    Cleaning is evaluated as a per-row condition, so the 'after' ranges are
+    conditional aggregates of the same pass.
+    """
+    from hourglass.operators.cleaning import missing_required
+
+    norm = normalize_missing(raw)
+    cols = profiled_columns(norm, (id_col,))
+    kept = ~missing_required(norm)
+    any_null = F.lit(False)
+    for c in cols:
+        any_null = any_null | F.col(c).isNull()
+    aggs = [
+        F.count("*").alias("rows_before"),
+        F.count_if(kept).alias("rows_after"),
+        F.count_if(any_null).alias("rows_with_missing"),
+    ]
+    aggs += [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in cols]
+    numeric = [c for c in NUMERIC_COLUMNS if c in raw.columns]
+    for c in numeric:
+        # ``norm`` already holds NULL for NaN; strings are untouched here.
+        v = F.col(c).cast("double")
+        after = F.when(kept, v)
+        aggs += [
+            F.count(v).alias(f"before_count__{c}"),
+            F.min(v).alias(f"before_min__{c}"),
+            F.max(v).alias(f"before_max__{c}"),
+            F.count(after).alias(f"after_count__{c}"),
+            F.min(after).alias(f"after_min__{c}"),
+            F.max(after).alias(f"after_max__{c}"),
+        ]
+    return norm.agg(*aggs)
+
+
 def quality_report(spark: SparkSession, raw: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Before/after data-quality report in long form: (stage, metric, column, value).
 
     Stage 'before' holds table metrics (rows, duplicate_rows, duplicate_users,
     rows_with_missing, columns_with_missing, rows_dropped) and numeric ranges of
     the raw table; stage 'after' holds the cleaned row count and numeric ranges.
+    Three passes: one wide aggregate, duplicate fingerprints, and usernames.
     """
-    cleaned = clean(raw)
-    dup = duplicate_rows(raw, id_col).select(F.col("duplicate_rows").alias("v"))
-    users = duplicate_users(raw).select(F.col("duplicate_users").alias("v"))
-    missing = rows_with_missing(raw, id_col).select(F.col("rows_with_missing").alias("v"))
-    cols_missing = columns_with_missing(raw, id_col).agg(F.count("*").alias("v"))
-    counts = row_counts(raw)
-
-    def table_metric(stage: str, metric: str, frame: DataFrame, col: str = "v") -> DataFrame:
-        return frame.select(
-            F.lit(stage).alias("stage"),
-            F.lit(metric).alias("metric"),
-            F.lit("*").alias("column"),
-            F.col(col).cast("double").alias("value"),
-        )
-
-    def numeric(stage: str, frame: DataFrame) -> DataFrame:
-        desc = describe_numeric(frame)
-        return desc.select(
-            F.lit(stage).alias("stage"),
-            F.inline(
-                F.array(
-                    F.struct(F.lit("count").alias("metric"), F.col("column"), F.col("count").cast("double").alias("value")),
-                    F.struct(F.lit("min").alias("metric"), F.col("column"), F.col("min").alias("value")),
-                    F.struct(F.lit("max").alias("metric"), F.col("column"), F.col("max").alias("value")),
-                )
-            ),
-        )
-
-    parts = [
-        table_metric("before", "rows", counts, "rows_before"),
-        table_metric("before", "duplicate_rows", dup),
-        table_metric("before", "duplicate_users", users),
-        table_metric("before", "rows_with_missing", missing),
-        table_metric("before", "columns_with_missing", cols_missing),
-        table_metric("before", "rows_dropped", counts, "rows_dropped"),
-        table_metric("after", "rows", counts, "rows_after"),
-        numeric("before", raw),
-        numeric("after", cleaned),
+    from hourglass.operators.cleaning import check_required
+
+    check_required(raw)
+    prof = _table_profile(raw, id_col).first()
+    dup = duplicate_rows(raw, id_col).first()["duplicate_rows"]
+    users = duplicate_users(raw).first()["duplicate_users"]
+    cols = profiled_columns(raw, (id_col,))
+    missing_cols = sum(1 for c in cols if prof[f"null__{c}"] > 0)
+    rows = [
+        ("before", "rows", "*", prof["rows_before"]),
+        ("before", "duplicate_rows", "*", dup),
+        ("before", "duplicate_users", "*", users),
+        ("before", "rows_with_missing", "*", prof["rows_with_missing"]),
+        ("before", "columns_with_missing", "*", missing_cols),
+        ("before", "rows_dropped", "*", prof["rows_before"] - prof["rows_after"]),
+        ("after", "rows", "*", prof["rows_after"]),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for c in [c for c in NUMERIC_COLUMNS if c in raw.columns]:
+        for stage in ("before", "after"):
+            rows.append((stage, "count", c, prof[f"{stage}_count__{c}"]))
+            rows.append((stage, "min", c, prof[f"{stage}_min__{c}"]))
+            rows.append((stage, "max", c, prof[f"{stage}_max__{c}"]))
+    typed = [(a, b, c, None if v is None else float(v)) for a, b, c, v in rows]
+    return spark.createDataFrame(typed, "stage string, metric string, column string, value double")

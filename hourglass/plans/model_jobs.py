@@ -72,8 +72,12 @@ def mixed_nb(
     return model, scored
 
 
+# Columns the text models read; only these are cached.
+MODEL_COLUMNS = ["row_id", "text", "hours", "early_access", "split"]
+
+
 def _split_setup(spark: SparkSession, data_dir: str, bins: int = 2):
-    rows = split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_rows(spark, data_dir).select(*MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     fitted = feat.fit_hours_bins(rows.filter(F.col("split") == "train"), bins)
     tables = build_text_tables(rows, stop_word_list(spark, data_dir), F.col("split") == "train", KEEP)
     return rows, fitted, tables
@@ -110,7 +114,7 @@ def naive_bayes_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nb_bins_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_rows(spark, data_dir).select(*MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     tables = build_text_tables(rows, stop_word_list(spark, data_dir), F.col("split") == "train", KEEP)
     train = rows.filter(F.col("split") == "train")
     out = None
