@@ -50,14 +50,15 @@ def tokenize(col: Column | str) -> Column:
 def remove_words(tokens: Column | str, words: list[str]) -> Column:
     """Drop tokens equal to any of ``words``; order and repeats of the rest are kept.
 
-    ``words`` is a bounded list (a stop-word list), embedded in the plan as a literal
-    array, so the filter runs inside the row without any join.
+    ``words`` is a bounded list (a stop-word list) embedded in the plan; the
+    optimizer turns the membership test into a hash-set lookup (``INSET``), so
+    the filter costs one probe per token and needs no join.
     """
     c = F.col(tokens) if isinstance(tokens, str) else tokens
     if not words:
         return c
-    stop = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(c, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(words))
+    return F.filter(c, lambda t: ~t.isin(stop))
 
 
 def text_length(col: Column | str) -> Column:

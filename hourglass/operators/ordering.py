@@ -13,6 +13,7 @@ a single task.  The operators here keep the work distributed:
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -37,9 +38,13 @@ def _bucket_expr(x: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def order_statistics(df: DataFrame, col: str, ranks: list[int], buckets: int = BUCKETS) -> dict[int, object]:
+def order_statistics(
+    df: DataFrame, col: str, ranks: list[int] | Callable[[int], list[int]], buckets: int = BUCKETS
+) -> dict[int, object]:
     """Exact values at 1-based ``ranks`` of the non-NULL values of ``col``, repeats kept.
 
+    ``ranks`` may be a function of the value count n, so callers that need
+    n-dependent ranks (percentiles, the k-th of n) pay for one counting pass only.
     Returns ``{rank: value}``.  NaN is not allowed (clean the column first).
     """
     values = df.select(F.col(col).alias("x")).filter(F.col("x").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
@@ -49,19 +54,28 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], buckets: int = B
         values.unpersist()
 
 
-def _order_statistics(values: DataFrame, col: str, ranks: list[int], buckets: int) -> dict[int, object]:
+def _order_statistics(values: DataFrame, col: str, ranks, buckets: int) -> dict[int, object]:
     stats = values.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
-    if not ranks:
-        return {}
+    wanted = ranks(n) if callable(ranks) else ranks
+    if not wanted:
+        return {"n": n}
     if n == 0:
         raise ValueError(f"no values in column {col!r}")
-    for r in ranks:
+    for r in wanted:
         if r < 1 or r > n:
             raise ValueError(f"rank {r} outside 1..{n}")
-    # Open searches: rank -> (lo, hi, number of values below lo).
-    pending = {r: (stats["lo"], stats["hi"], 0) for r in set(ranks)}
-    result: dict[int, object] = {}
+    result: dict[int, object] = {"n": n}
+    # The smallest and largest values are known from the first pass.
+    pending = {}
+    for r in set(wanted):
+        if r == 1:
+            result[r] = stats["lo"]
+        elif r == n:
+            result[r] = stats["hi"]
+        else:
+            # Open search: rank -> (lo, hi, number of values below lo).
+            pending[r] = (stats["lo"], stats["hi"], 0)
     for _ in range(MAX_PASSES):
         for r, (lo, hi, below) in list(pending.items()):
             if lo == hi:
@@ -102,28 +116,30 @@ def _order_statistics(values: DataFrame, col: str, ranks: list[int], buckets: in
     raise RuntimeError(f"order statistics of {col!r} did not converge")
 
 
+def _percentile_ranks(n: int, qs: list[float]) -> dict[float, tuple[int, int, float]]:
+    plan = {}
+    for q in qs:
+        h = (n - 1) * q
+        f = math.floor(h)
+        plan[q] = (f + 1, min(f + 2, n), h - f)
+    return plan
+
+
 def exact_percentiles(df: DataFrame, col: str, qs: list[float]) -> dict[float, float]:
     """Linearly interpolated percentiles, as NumPy's default method.
 
     With n sorted values x_0..x_(n-1) and h = (n - 1) q, the result is
     x_floor(h) + (h - floor(h)) (x_floor(h)+1 - x_floor(h)).
     """
-    n = df.select(col).filter(F.col(col).isNotNull()).count()
-    if n == 0:
-        raise ValueError(f"no values in column {col!r} for percentiles")
-    plan = {}
-    ranks = set()
-    for q in qs:
-        h = (n - 1) * q
-        f = math.floor(h)
-        frac = h - f
-        lo_rank = f + 1
-        hi_rank = min(f + 2, n)
-        plan[q] = (lo_rank, hi_rank, frac)
-        ranks.update([lo_rank, hi_rank])
-    stats = order_statistics(df, col, sorted(ranks))
+
+    def ranks(n: int) -> list[int]:
+        if n == 0:
+            raise ValueError(f"no values in column {col!r} for percentiles")
+        return sorted({r for lo, hi, _ in _percentile_ranks(n, qs).values() for r in (lo, hi)})
+
+    stats = order_statistics(df, col, ranks)
     out = {}
-    for q, (lo_rank, hi_rank, frac) in plan.items():
+    for q, (lo_rank, hi_rank, frac) in _percentile_ranks(stats["n"], qs).items():
         lo, hi = float(stats[lo_rank]), float(stats[hi_rank])
         out[q] = lo + frac * (hi - lo)
     return out
@@ -177,11 +193,15 @@ def head_rows(df: DataFrame, n: int, order_col: str = "row_id") -> DataFrame:
     """
     if n <= 0:
         return df
-    total = df.count()
-    if n >= total:
+    stats = order_statistics(df, order_col, lambda total: [n] if n < total else [])
+    if n not in stats:
         return df
-    cut = order_statistics(df, order_col, [n])[n]
-    return df.filter(F.col(order_col) <= F.lit(cut))
+    return df.filter(F.col(order_col) <= F.lit(stats[n]))
+
+
+def _train_count(n: int, train_share: float) -> int:
+    # Integer arithmetic for the usual 80 percent avoids 0.8 * n rounding below.
+    return (n * 8) // 10 if train_share == 0.8 else math.floor(n * train_share + 1e-9)
 
 
 def ordered_cut(df: DataFrame, train_share: float = 0.8, order_col: str = "row_id"):
@@ -190,11 +210,12 @@ def ordered_cut(df: DataFrame, train_share: float = 0.8, order_col: str = "row_i
     Returns ``(n, k, cut)``: ``k = floor(train_share * n)`` rows with keys <= cut
     are train.  ``cut`` is None when ``k`` is 0.
     """
-    n = df.count()
-    k = math.floor(n * train_share + 1e-9) if train_share != 0.8 else (n * 8) // 10
-    if k == 0:
-        return n, k, None
-    return n, k, order_statistics(df, order_col, [k])[k]
+    stats = order_statistics(
+        df, order_col, lambda total: [_train_count(total, train_share)] if _train_count(total, train_share) else []
+    )
+    n = stats.get("n", 0)
+    k = _train_count(n, train_share)
+    return n, k, stats.get(k) if k else None
 
 
 def ordered_split(df: DataFrame, train_share: float = 0.8, order_col: str = "row_id") -> DataFrame:
