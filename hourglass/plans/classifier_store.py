@@ -19,7 +19,7 @@ from hourglass.operators.naive_bayes import NaiveBayesModel, predict_naive_bayes
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -34,17 +34,17 @@ def save(path: str, name: str, model, setup) -> None:
         "kept": list(setup.bins.kept),
         "train_rows": setup.tables.vocab.train_rows,
     }
-    setup.tables.vocab.idf.write.mode("overwrite").parquet(f"{path}/idf")
+    setup.tables.vocab.idf.write.parquet(f"{path}/idf")
     if isinstance(model, NaiveBayesModel):
         meta["classes"] = model.classes
         meta["log_priors"] = {str(k): v for k, v in model.log_priors.items()}
         meta["num_features"] = model.num_features
         meta["score_classes"] = model.score_classes
-        model.theta.write.mode("overwrite").parquet(f"{path}/theta")
+        model.theta.write.parquet(f"{path}/theta")
     else:
         top = feat.top_terms(setup.tables.vocab.idf, trees.DEFAULT_TEXT_FEATURES)
-        top.write.mode("overwrite").parquet(f"{path}/top_terms")
-        model.write().overwrite().save(f"{path}/model")
+        top.write.parquet(f"{path}/top_terms")
+        model.write().save(f"{path}/model")
         meta["tree_class"] = type(model).__module__ + "." + type(model).__name__
     _write_text(spark, f"{path}/meta", json.dumps(meta))
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.config import fresh_dir, work_dir
+from hourglass.config import fresh_dir
+from hourglass.storage import base_dir, latest, new_attempt, publish
 from hourglass.operators import cleaning
 from hourglass.plans.review_jobs import cleaned_reviews, write_quality_report
 from hourglass.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
@@ -18,17 +19,9 @@ from hourglass.sources.jsonl import read_jsonl, recompress_jsonl, write_jsonl
 from hourglass.sources.tables import read_review_lines, table_path
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw review files (never executing them) into a typed table in file order."""
-    out = work_dir(spark, "ingest", table_path(data_dir, "review_lines"))
+    out = fresh_dir(spark, "ingest")
     literal_lines.ingest(spark, read_review_lines(spark, data_dir), out)
     return literal_lines.read_ingested(spark, out)
 
@@ -37,23 +30,27 @@ def prepare_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned review data set once from raw files.
 
     Ingest, clean, write the quality report, then write cleaned JSON lines.  The
-    JSON folder is written last and its ``_SUCCESS`` marker means complete: a
-    rerun that finds it writes nothing; a run stopped earlier is redone from the
-    start and overwrites every partial folder.
+    whole attempt goes to a new folder that is published only once complete
+    (:mod:`hourglass.storage`): a rerun that finds a published attempt writes
+    nothing; a run stopped earlier left an unpublished folder, so the next run
+    starts a new attempt and nothing partial is ever read.
     """
-    out = work_dir(spark, "prepared", table_path(data_dir, "review_lines"))
-    done = f"{out}/clean/_SUCCESS"
-    if not _exists(spark, done):
+    base = base_dir(spark, "prepared", table_path(data_dir, "review_lines"))
+    done = latest(spark, base)
+    if done is None:
+        out = new_attempt(base)
         literal_lines.ingest(spark, read_review_lines(spark, data_dir), f"{out}/ingest")
         parsed = literal_lines.read_ingested(spark, f"{out}/ingest").select(*REVIEW_COLUMNS)
         write_quality_report(spark, parsed, f"{out}/quality_report")
         write_jsonl(cleaning.clean(parsed), f"{out}/clean")
-    return read_jsonl(spark, f"{out}/clean", REVIEW_SCHEMA)
+        publish(spark, base, out)
+        done = out
+    return read_jsonl(spark, f"{done}/clean", REVIEW_SCHEMA)
 
 
 def export_reviews_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned reviews as JSON lines and read them back with the declared schema."""
-    out = work_dir(spark, "export", table_path(data_dir, "reviews"))
+    out = fresh_dir(spark, "export")
     write_jsonl(cleaned_reviews(spark, data_dir), out)
     return read_jsonl(spark, out, REVIEW_SCHEMA)
 

@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.config import work_dir
+from hourglass.storage import base_dir, new_attempt, publish
 from hourglass.functions.text import text_length
 from hourglass.functions.values import hours_from_log, log_hours, seeded_unit
 from hourglass.operators import features as feat
@@ -102,9 +102,15 @@ def nb_dev_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scored = text_nb(tables, bins)
     counts = rows.agg(
         F.count_if(F.col("split") == "train").alias("train_rows"), F.count_if(F.col("split") == "dev").alias("dev_rows")
-    )
+    ).first()
     m = _dev_class_metrics(scored, "nb_pred")
-    return counts.crossJoin(m).select("train_rows", "dev_rows", "accuracy", "under_share", "over_share")
+    return m.select(
+        F.lit(counts["train_rows"]).cast("long").alias("train_rows"),
+        F.lit(counts["dev_rows"]).cast("long").alias("dev_rows"),
+        "accuracy",
+        "under_share",
+        "over_share",
+    )
 
 
 def naive_bayes_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,8 +323,8 @@ def _tree_frame(setup: ClassifierSetup, limit: int = trees.DEFAULT_TEXT_FEATURES
     )
 
 
-def _tree_predictions(setup: ClassifierSetup, estimator) -> DataFrame:
-    data = _tree_frame(setup)
+def _tree_predictions(setup: ClassifierSetup, estimator, data: DataFrame | None = None) -> DataFrame:
+    data = _tree_frame(setup) if data is None else data
     model = estimator.fit(data.filter(F.col("split") == "train"))
     dev = model.transform(data.filter(F.col("split") == "dev"))
     return dev.select("row_id", "hours_class", F.col("prediction").cast("int").alias("prediction")), model
@@ -336,6 +342,11 @@ def boosted_trees_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds
 
 
+def classifier_base(spark: SparkSession, data_dir: str) -> str:
+    """Where classifiers selected on ``data_dir`` are published."""
+    return base_dir(spark, "selected_classifier", table_path(data_dir, "reviews"))
+
+
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score Naive Bayes, a forest and boosted trees on dev; keep and save the most accurate."""
     setup = classifier_setup(spark, data_dir)
@@ -343,9 +354,10 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     candidates = [
         ("naive_bayes", nb_scored.filter(F.col("split") == "dev").select("row_id", "hours_class", "prediction"), nb_model),
     ]
-    rf_preds, rf_model = _tree_predictions(setup, trees.random_forest("hours_class"))
+    frame = _tree_frame(setup)
+    rf_preds, rf_model = _tree_predictions(setup, trees.random_forest("hours_class"), frame)
     candidates.append(("random_forest", rf_preds, rf_model))
-    gbt_preds, gbt_model = _tree_predictions(setup, trees.boosted_trees("hours_class", setup.bins.classes))
+    gbt_preds, gbt_model = _tree_predictions(setup, trees.boosted_trees("hours_class", setup.bins.classes), frame)
     candidates.append(("gradient_boosting", gbt_preds, gbt_model))
     dev = setup.rows.filter(F.col("split") == "dev").select(
         "hours_class",
@@ -361,8 +373,10 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     name, _, _, _ = results[best]
     model = candidates[best][2]
-    out = work_dir(spark, "selected_classifier", table_path(data_dir, "reviews"))
+    base = classifier_base(spark, data_dir)
+    out = new_attempt(base)
     classifier_store.save(out, name, model, setup)
+    publish(spark, base, out)
     rows = [(n, a, u, o, i == best) for i, (n, a, u, o) in enumerate(results)]
     rows.append(("random", rnd["accuracy"], rnd["under_share"], rnd["over_share"], False))
     return spark.createDataFrame(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.config import work_dir
+from hourglass.storage import base_dir, latest, new_attempt, publish
 from hourglass.functions.values import hours_from_log, log_hours
 from hourglass.operators import recommender as rec
 from hourglass.operators.metrics import regression_metrics
@@ -94,8 +95,9 @@ def als_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    return work_dir(spark, "recommender", table_path(data_dir, "reviews"))
+def model_base(spark: SparkSession, data_dir: str) -> str:
+    """Where recommenders trained on ``data_dir`` are published."""
+    return base_dir(spark, "recommender", table_path(data_dir, "reviews"))
 
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,12 +111,14 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "dev").alias("dev")
     ).first()
     trimmed = inputs.train.count()
-    out = model_dir(spark, data_dir)
-    inputs.users.write.mode("overwrite").parquet(f"{out}/users")
-    inputs.products.write.mode("overwrite").parquet(f"{out}/products")
-    model.write().overwrite().save(f"{out}/als")
+    base = model_base(spark, data_dir)
+    out = new_attempt(base)
+    inputs.users.write.parquet(f"{out}/users")
+    inputs.products.write.parquet(f"{out}/products")
+    model.write().save(f"{out}/als")
     meta = {"best_max_iter": best, "cut": inputs.cut}
-    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("overwrite").text(f"{out}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{out}/meta")
+    publish(spark, base, out)
     dev_rows = counts["dev"]
     row = (
         counts["train"],
@@ -151,11 +155,12 @@ class SavedRecommender:
 
 
 def load_recommender(spark: SparkSession, data_dir: str) -> SavedRecommender:
-    path = model_dir(spark, data_dir)
-    try:
-        spark.read.text(f"{path}/meta").first()
-    except Exception:
+    """The newest published recommender for ``data_dir``, training one first if there is none."""
+    base = model_base(spark, data_dir)
+    path = latest(spark, base)
+    if path is None:
         train_recommender(spark, data_dir)
+        path = latest(spark, base)
     return SavedRecommender(spark, path)
 
 
@@ -164,8 +169,9 @@ def score_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
     saved = load_recommender(spark, data_dir)
     requests = read_score_requests(spark, data_dir).dropDuplicates(["request_id"])
     scored = saved.score(requests).select("request_id", "username", "product_id", "prediction")
+    # The predictions folder belongs to this job; each run replaces it.
     out = work_dir(spark, "predictions", table_path(data_dir, "score_requests"))
-    write_jsonl(scored, out)
+    write_jsonl(scored, out, mode="overwrite")
     return read_jsonl(spark, out, "request_id bigint, username string, product_id string, prediction double")
 
 

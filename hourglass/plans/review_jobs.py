@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.config import work_dir
+from hourglass.config import fresh_dir
 from hourglass.functions.text import text_length as length_of
 from hourglass.functions.values import extract_year as year_of
 from hourglass.functions.values import log_hours as log2_plus_one
@@ -30,7 +30,7 @@ def cleaned_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quality_report(spark: SparkSession, raw: DataFrame, out: str) -> str:
-    profiling.quality_report(spark, raw).coalesce(1).write.mode("overwrite").parquet(out)
+    profiling.quality_report(spark, raw).coalesce(1).write.mode("errorifexists").parquet(out)
     return out
 
 
@@ -57,7 +57,7 @@ def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned reviews; also writes the before/after quality report as a table."""
     raw = read_reviews(spark, data_dir)
     cleaning.check_required(raw)
-    write_quality_report(spark, raw, work_dir(spark, "quality_report", table_path(data_dir, "reviews")))
+    write_quality_report(spark, raw, fresh_dir(spark, "quality_report"))
     return cleaning.clean(raw)
 
 
@@ -90,7 +90,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report, written as a table and returned as read back."""
-    out = work_dir(spark, "quality_report", table_path(data_dir, "reviews"))
+    out = fresh_dir(spark, "quality_report")
     write_quality_report(spark, read_reviews(spark, data_dir), out)
     return spark.read.parquet(out)
 

@@ -26,7 +26,7 @@ def json_line(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> str:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", compression: str | None = None) -> str:
     """Write JSON lines with explicit nulls; Spark's ``_SUCCESS`` marks a complete folder."""
     writer = nan_to_null(df).write.mode(mode).option("ignoreNullFields", False)
     if compression:

@@ -50,12 +50,11 @@ def test_estimate_variants_all_run(spark, sf_small):
 
 
 def test_compare_classifiers_saves_a_reloadable_model(spark, sf_small):
-    from hourglass.config import work_dir
-    from hourglass.plans import classifier_store
-    from hourglass.plans.model_jobs import classifier_setup, compare_classifiers, mixed_nb, _tree_predictions
     from hourglass.operators import trees
+    from hourglass.plans import classifier_store
+    from hourglass.plans.model_jobs import _tree_predictions, classifier_base, classifier_setup, compare_classifiers, mixed_nb
     from hourglass.plans.text_jobs import stop_word_list
-    from hourglass.sources.tables import table_path
+    from hourglass.storage import latest
 
     rows = {r["model"]: r for r in compare_classifiers(spark, sf_small).collect()}
     assert set(rows) == {"naive_bayes", "random_forest", "gradient_boosting", "random"}
@@ -74,7 +73,7 @@ def test_compare_classifiers_saves_a_reloadable_model(spark, sf_small):
         est = trees.random_forest("hours_class") if chosen == "random_forest" else trees.boosted_trees("hours_class", 2)
         preds, _ = _tree_predictions(setup, est)
         before = {r["row_id"]: r["prediction"] for r in preds.collect()}
-    path = work_dir(spark, "selected_classifier", table_path(sf_small, "reviews"))
+    path = latest(spark, classifier_base(spark, sf_small))
     after = classifier_store.predict(spark, path, dev.select("row_id", "text", "early_access"), stop_word_list(spark, sf_small))
     assert {r["row_id"]: r["prediction"] for r in after.collect()} == before
 
