@@ -69,3 +69,24 @@ def fresh_dir(spark: SparkSession, job: str) -> str:
     import uuid
 
     return f"{checkpoint_root(spark)}/hourglass/{job}/run-{uuid.uuid4().hex}"
+
+
+def recommended_settings(input_bytes: int, executor_cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """Session settings sized for an input of ``input_bytes`` on ``executor_cores`` cores in total.
+
+    Scan splits of about 256 MB and one shuffle partition per ~256 MB of input
+    (at least two waves of tasks) keep every task's working set well inside
+    executor memory.  Adaptive execution then coalesces small shuffle
+    partitions and splits skewed ones (a product or user holding a large share
+    of the rows).  At 100 TB this gives ~400,000 shuffle partitions.
+    """
+    partitions = max(2 * executor_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    }

@@ -8,36 +8,58 @@ built from its own long-form weights, which are already partitioned by
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.functions.text import text_length
 
 DEFAULT_TEXT_FEATURES = 200
 
 
-def vectorize(weights: DataFrame, rows: DataFrame, top: DataFrame, size: int, keep: list[str]) -> DataFrame:
-    """Dense vectors ``[tfidf of top terms..., raw length, early_access]`` per row of ``rows``."""
-    cols = ["row_id"] + [c for c in keep if c != "row_id"]
+def text_vectors(weights: DataFrame, rows: DataFrame, top: DataFrame, size: int, keep: list[str]) -> DataFrame:
+    """Rows of ``rows`` with ``text_vec``: dense TF-IDF weights of the ``size`` top terms."""
+    cols = ["row_id"] + [c for c in keep if c not in ("row_id", "text", "early_access")]
     entries = (
         weights.filter(F.col("term").isNotNull())
         .join(F.broadcast(top), "term")
         .groupBy("row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))).alias("_m"))
     )
-    base = rows.select(*cols, text_length("text").cast("double").alias("_len"), "early_access")
-    joined = base.join(entries, "row_id", "left")
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)),
-    ) if size > 0 else F.array().cast("array<double>")
-    values = F.concat(
-        dense,
-        F.array(F.col("_len"), F.when(F.col("early_access"), 1.0).otherwise(0.0)),
+    base = rows.select(*cols, "text", "early_access")
+    dense = (
+        F.transform(
+            F.sequence(F.lit(0), F.lit(size - 1)),
+            lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)),
+        )
+        if size > 0
+        else F.array().cast("array<double>")
+    )
+    return base.join(entries, "row_id", "left").select(
+        *cols, "text", "early_access", array_to_vector(dense).alias("text_vec")
+    )
+
+
+# The user-function stage: raw text length and the early-access flag as numbers.
+LENGTH_AND_FLAG = (
+    "SELECT *, CAST(char_length(text) AS DOUBLE) AS length_feature, "
+    "CASE WHEN early_access THEN 1.0 ELSE 0.0 END AS early_access_feature FROM __THIS__"
+)
+
+
+def feature_pipeline(estimator) -> Pipeline:
+    """Length/flag function stage, vector assembly and ``estimator`` behind one fit/transform."""
+    return Pipeline(
+        stages=[
+            SQLTransformer(statement=LENGTH_AND_FLAG),
+            VectorAssembler(
+                inputCols=["text_vec", "length_feature", "early_access_feature"], outputCol="features"
+            ),
+            estimator,
+        ]
     )
-    return joined.select(*cols, array_to_vector(values).alias("features"))
 
 
 def random_forest(label: str, seed: int = 42, trees: int = 5, depth: int = 12) -> RandomForestClassifier:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +46,6 @@ def save(path: str, name: str, model, setup) -> None:
         top = feat.top_terms(setup.tables.vocab.idf, trees.DEFAULT_TEXT_FEATURES)
         top.write.parquet(f"{path}/top_terms")
         model.write().save(f"{path}/model")
-        meta["tree_class"] = type(model).__module__ + "." + type(model).__name__
     _write_text(spark, f"{path}/meta", json.dumps(meta))
 
 
@@ -66,11 +66,8 @@ def predict(spark: SparkSession, path: str, rows: DataFrame, stop_words: list[st
         )
         long = feat.assemble_long(weights, tagged, ["split", "hours"])
         return predict_naive_bayes(model, long, []).select("row_id", "prediction")
-    import importlib
-
-    module, _, cls = meta["tree_class"].rpartition(".")
-    loaded = getattr(importlib.import_module(module), cls).load(f"{path}/model")
+    loaded = PipelineModel.load(f"{path}/model")
     top = spark.read.parquet(f"{path}/top_terms")
     size = top.count()
-    data = trees.vectorize(weights, tagged, top, size, [])
+    data = trees.text_vectors(weights, tagged, top, size, [])
     return loaded.transform(data).select("row_id", F.col("prediction").cast("int").alias("prediction"))

@@ -318,14 +318,15 @@ def classifier_setup(spark: SparkSession, data_dir: str, trim_q: float = 0.8) ->
 def _tree_frame(setup: ClassifierSetup, limit: int = trees.DEFAULT_TEXT_FEATURES) -> DataFrame:
     top = feat.top_terms(setup.tables.vocab.idf, limit).persist()
     size = top.count()
-    return trees.vectorize(setup.tables.weights, setup.rows, top, size, ["split", "hours_class"]).persist(
+    return trees.text_vectors(setup.tables.weights, setup.rows, top, size, ["split", "hours_class"]).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 
 
-def _tree_predictions(setup: ClassifierSetup, estimator, data: DataFrame | None = None) -> DataFrame:
+def _tree_predictions(setup: ClassifierSetup, estimator, data: DataFrame | None = None):
+    """Fit the feature pipeline with ``estimator`` on train rows; predict dev rows."""
     data = _tree_frame(setup) if data is None else data
-    model = estimator.fit(data.filter(F.col("split") == "train"))
+    model = trees.feature_pipeline(estimator).fit(data.filter(F.col("split") == "train"))
     dev = model.transform(data.filter(F.col("split") == "dev"))
     return dev.select("row_id", "hours_class", F.col("prediction").cast("int").alias("prediction")), model
 
