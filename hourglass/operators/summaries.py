@@ -108,3 +108,28 @@ def repeated_user_product_pairs(clean: DataFrame) -> DataFrame:
         .filter(F.col("reviews") > 1)
         .select("username", "product_id", "reviews", "min_hours", "max_hours", same.alias("identical"))
     )
+
+
+def early_access_profile(clean: DataFrame) -> DataFrame:
+    """Reviews written in early access against the rest: volume, hours percentiles, length."""
+    return (
+        clean.groupBy("early_access")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.percentile("hours", 0.5).alias("median_hours"),
+            F.percentile("hours", 0.9).alias("p90_hours"),
+            F.avg(text_length("text")).alias("mean_length"),
+            F.count_distinct("product_id").alias("products"),
+        )
+    )
+
+
+def class_length_profile(labelled: DataFrame) -> DataFrame:
+    """Per (split, hours_class): rows, mean and median text length, early-access share."""
+    length = text_length("text")
+    return labelled.groupBy("split", "hours_class").agg(
+        F.count("*").alias("reviews"),
+        F.avg(length).alias("mean_length"),
+        F.percentile(length, 0.5).alias("median_length"),
+        F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
+    )

@@ -206,3 +206,8 @@ def approx_product_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in ("math",)]
+
+
+def early_access_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do early-access reviews differ in playtime and length from the rest?"""
+    return summaries.early_access_profile(cleaned_reviews(spark, data_dir))

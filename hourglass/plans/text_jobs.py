@@ -122,3 +122,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = split_rows(spark, data_dir)
     t = build_text_tables(rows, stop_word_list(spark, data_dir), F.col("split") == "train", ["split", "hours"])
     return feat.assemble_long(t.weights, rows, []).select("row_id", "feature", "value")
+
+
+def class_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text length and early-access share per hours class, the signals the stacked estimate uses."""
+    from hourglass.operators.summaries import class_length_profile as profile
+
+    rows = split_rows(spark, data_dir)
+    fitted = feat.fit_hours_bins(rows.filter(F.col("split") == "train"), 2)
+    return profile(rows.withColumn("hours_class", fitted.label("hours")))
