@@ -38,8 +38,26 @@ def apply_dictionary(df: DataFrame, dictionary: DataFrame, key: str, out: str, s
     return joined.withColumn(out, F.coalesce(F.col("_index"), F.lit(float(size)))).drop("_key", "_index")
 
 
-def als(rank: int = 50, reg: float = 0.1, max_iter: int = 10, seed: int = 42, rating: str = "log_hours") -> ALS:
+# Ratings per ALS block: blocks grow with the data instead of a fixed count.
+RATINGS_PER_BLOCK = 500_000
+
+
+def als_blocks(ratings: int, cores: int, max_blocks: int) -> int:
+    """Block count: one per core at least (the solves are CPU-bound), more for large inputs."""
+    return max(cores, min(max_blocks, -(-ratings // RATINGS_PER_BLOCK)))
+
+
+def als(
+    rank: int = 50,
+    reg: float = 0.1,
+    max_iter: int = 10,
+    seed: int = 42,
+    rating: str = "log_hours",
+    blocks: int = 10,
+) -> ALS:
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=rank,
         maxIter=max_iter,
         regParam=reg,
@@ -60,9 +78,11 @@ def als_input(triples: DataFrame) -> DataFrame:
     )
 
 
-def cross_validate(train: DataFrame, iters: list[int], folds_col: str = "fold", folds: int = 3, seed: int = 42):
+def cross_validate(
+    train: DataFrame, iters: list[int], folds_col: str = "fold", folds: int = 3, seed: int = 42, blocks: int = 10
+):
     """Three-fold search over ``maxIter``; returns (fitted CrossValidatorModel, [(iter, rmse)])."""
-    est = als(seed=seed)
+    est = als(seed=seed, blocks=blocks)
     grid = ParamGridBuilder().addGrid(est.maxIter, iters).build()
     evaluator = RegressionEvaluator(metricName="rmse", labelCol="log_hours", predictionCol="prediction")
     cv = CrossValidator(

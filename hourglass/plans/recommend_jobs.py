@@ -56,9 +56,15 @@ def als_training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _blocks(spark: SparkSession, ratings: int) -> int:
+    return rec.als_blocks(
+        ratings, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
+
+
 def als_fit_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     triples = rec.als_input(als_training_triples(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    model = rec.als(max_iter=10).fit(triples)
+    model = rec.als(max_iter=10, blocks=_blocks(spark, triples.count())).fit(triples)
     return rec.factor_table(model)
 
 
@@ -83,7 +89,8 @@ class RecommenderInputs:
 
 def _tuning(inputs: RecommenderInputs):
     """Cross-validated RMSE per iteration count, the best count, and the model refitted with it."""
-    cv_model, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS)
+    blocks = _blocks(inputs.train.sparkSession, inputs.train.count())
+    cv_model, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS, blocks=blocks)
     best = min(scores, key=lambda s: (s[1], s[0]))[0]
     return scores, best, cv_model.bestModel
 

@@ -1,10 +1,15 @@
 """Continuous handling of scoring requests: de-duplication, scoring, hourly counts.
 
-Requests land in a folder in arrival order.  A ``request_id`` is handled once,
-however late a retried copy arrives: each micro-batch drops ids already logged
-by earlier batches (an anti join against the request log, which is a table, not
-driver state) and repeats inside the batch, then appends the new requests to
-the log.  Scoring and hourly counts read from that de-duplicated log.
+Requests land in a folder in arrival order.  Both jobs are plain Structured
+Streaming plans with state in the checkpoint and an exactly-once file sink
+(the sink's commit log lists only files of committed batches):
+
+* scoring drops every ``request_id`` seen before, however late the copy, with
+  the state-store ``dropDuplicates``, then joins the static dictionaries and
+  factor tables of the saved recommender;
+* hourly counts de-duplicate within a three-day watermark and aggregate per
+  one-hour event-time window in append mode, so each window is written once,
+  with its final counts, when the watermark passes its end.
 """
 
 from __future__ import annotations
@@ -13,32 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.schema import REQUEST_SCHEMA
-from hourglass.streaming.batches import earlier_batches, read_batches, write_batch
 
-LOG_DDL = "request_id bigint, username string, product_id string, requested_at timestamp"
-PREDICTION_DDL = "request_id bigint, username string, product_id string, requested_at timestamp, prediction double"
+# Requests may arrive up to this long after later-stamped ones.
+LATENESS = "3 days"
 
 
 def request_stream(spark: SparkSession, landing: str) -> DataFrame:
     return spark.readStream.schema(REQUEST_SCHEMA).parquet(landing)
 
 
-def new_requests(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Requests of this batch whose id no earlier batch logged, one row per id."""
-    seen = earlier_batches(spark, f"{out}/log", batch_id, LOG_DDL).select("request_id")
-    return batch.dropDuplicates(["request_id"]).join(seen, "request_id", "left_anti")
-
-
-def log_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    fresh = new_requests(spark, batch, batch_id, out).persist()
-    write_batch(fresh.select("request_id", "username", "product_id", "requested_at"), f"{out}/log", batch_id)
-    return fresh
-
-
-def _run(spark: SparkSession, landing: str, checkpoint: str, handler) -> None:
+def _run_to_files(stream: DataFrame, out: str, checkpoint: str) -> None:
     query = (
-        request_stream(spark, landing)
-        .writeStream.foreachBatch(handler)
+        stream.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", out)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -46,37 +39,38 @@ def _run(spark: SparkSession, landing: str, checkpoint: str, handler) -> None:
     query.awaitTermination()
 
 
-def run_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, recommender) -> None:
-    """Score each new request once with ``recommender`` (loaded once, before the stream starts)."""
+def scored_requests(stream: DataFrame, recommender) -> DataFrame:
+    """Each request id once, scored; requests whose user or product lacks factors are dropped."""
+    unique = stream.dropDuplicates(["request_id"])
+    return recommender.score(unique).select("request_id", "username", "product_id", "requested_at", "prediction")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = log_batch(spark, batch, batch_id, out)
-        scored = recommender.score(fresh).select("request_id", "username", "product_id", "requested_at", "prediction")
-        write_batch(scored, f"{out}/predictions", batch_id)
-        fresh.unpersist()
 
-    _run(spark, landing, checkpoint, handle)
+def run_scoring(spark: SparkSession, landing: str, out: str, checkpoint: str, recommender) -> None:
+    """Score everything now in ``landing`` with ``recommender`` (loaded once, before the stream)."""
+    _run_to_files(scored_requests(request_stream(spark, landing), recommender), out, checkpoint)
 
 
 def read_predictions(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/predictions", PREDICTION_DDL)
-
-
-def run_request_log(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log_batch(spark, batch, batch_id, out).unpersist()
+    return spark.read.parquet(out)
 
-    _run(spark, landing, checkpoint, handle)
 
+def hourly_counts(stream: DataFrame) -> DataFrame:
+    """Requests (distinct ids) and distinct non-NULL users per whole UTC hour of request time.
 
-def hourly_counts(log: DataFrame) -> DataFrame:
-    """Requests (distinct ids) and distinct non-NULL users per whole UTC hour of request time."""
+    Users are counted from the window's set of usernames, which is bounded by the
+    reviewers active in one hour.
+    """
+    unique = stream.withWatermark("requested_at", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
     return (
-        log.groupBy(F.window("requested_at", "1 hour").alias("w"))
-        .agg(F.count_distinct("request_id").alias("requests"), F.count_distinct("username").alias("users"))
-        .select(F.col("w.start").alias("window_start"), "requests", "users")
+        unique.groupBy(F.window("requested_at", "1 hour").alias("w"))
+        .agg(F.count("*").alias("requests"), F.collect_set("username").alias("_users"))
+        .select(F.col("w.start").alias("window_start"), "requests", F.size("_users").cast("long").alias("users"))
     )
 
 
-def read_log(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/log", LOG_DDL)
+def run_hourly_counts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+    _run_to_files(hourly_counts(request_stream(spark, landing)), out, checkpoint)
+
+
+def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.parquet(out)
