@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the deterministic jobs return.
 
 Each ``NAME.sql`` computes the result of the job of the same name over the
 review tables registered as views (``reviews``, ``stop_words``, ...).  Tests run
@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 

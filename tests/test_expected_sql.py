@@ -1,4 +1,4 @@
-"""Each deterministic job equals its reference SQL run in DuckDB on the same tables."""
+"""Each deterministic job equals its expected-result SQL run in DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import pytest
 
 from hourglass.plans import review_jobs
-from hourglass.plans.sql import available, reference_sql
+from hourglass.plans.sql import available, expected_sql
 from tests.compare import rows_equal, spark_rows, sql_rows
 
 JOB_MODULES = [review_jobs]
@@ -24,9 +24,9 @@ def _job(name):
 
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, name, scale):
+def test_job_matches_expected_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
     actual = spark_rows(_job(name)(spark, data_dir))
-    expected = sql_rows(data_dir, reference_sql(name))
+    expected = sql_rows(data_dir, expected_sql(name))
     ok, why = rows_equal(actual, expected)
     assert ok, f"{name} at {scale}: {why}"

@@ -82,12 +82,12 @@ def brute_force_nb(data_dir: str):
 
 
 @pytest.fixture(scope="module")
-def reference(data_root):
+def brute_force(data_root):
     return brute_force_nb(os.path.join(data_root, "sf0.001"))
 
 
-def test_idf_matches(spark, sf_small, reference):
-    _, idf, _ = reference
+def test_idf_matches(spark, sf_small, brute_force):
+    _, idf, _ = brute_force
     got = {r["term"]: r["idf"] for r in text_jobs.idf_weights(spark, sf_small).collect()}
     assert set(got) == set(idf)
     assert all(abs(got[t] - idf[t]) < 1e-9 for t in idf)
@@ -99,8 +99,8 @@ def test_tfidf_rows_have_unit_norm(spark, sf_small):
     assert ((norms - 1.0).abs() < 1e-9).all()
 
 
-def test_naive_bayes_scores_match(spark, sf_small, reference):
-    rows, _, preds = reference
+def test_naive_bayes_scores_match(spark, sf_small, brute_force):
+    rows, _, preds = brute_force
     got = {r["row_id"]: r for r in model_jobs.naive_bayes_text(spark, sf_small).collect()}
     assert set(got) == set(preds)
     for rid, (scores, pred) in preds.items():
@@ -123,7 +123,10 @@ def test_tokens_fold_and_split(spark, sf_small):
 
 
 def _golden_dir(spark, tmp_path_factory):
-    """The eight-row table of hand-worked examples, plus a one-word stop list."""
+    """The eight-row table of hand-worked examples, plus a one-word stop list.
+
+    The reviews are made up for the test.
+    """
     base = tmp_path_factory.mktemp("golden")
     rows = [
         (0, "ann", "p1", "  Great game, great fun ", 1.0, False, "2013-05-01"),
