@@ -7,6 +7,8 @@ Arrow-batched pandas UDF.
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,10 +29,18 @@ def strip_white(col: Column | str) -> Column:
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
+def _fold_one(text: str | None) -> str | None:
+    if text is None:
+        return None
+    if text.isascii():
+        # Already ASCII: decomposition changes nothing, lower-casing is all.
+        return text.lower()
+    return unicodedata.normalize("NFKD", text.lower()).encode("ascii", "ignore").decode("ascii")
+
+
 @F.pandas_udf(T.StringType())
 def _fold_batch(text: pd.Series) -> pd.Series:
-    folded = text.str.lower().str.normalize("NFKD")
-    return folded.str.encode("ascii", errors="ignore").str.decode("ascii")
+    return text.map(_fold_one, na_action="ignore")
 
 
 def fold_to_ascii(col: Column | str) -> Column:
