@@ -92,9 +92,9 @@ def fit_hours_bins(train: DataFrame, bins: int = 2, col: str = "hours") -> Hours
 def term_rows(rows: DataFrame, keep: list[str], tokens: str = "tokens") -> DataFrame:
     """Per (row, term) counts, keyed by ``row_id`` plus the ``keep`` columns.
 
-    Rows are first hash-partitioned by ``row_id`` (the one shuffle of tokens), so
-    the count, the norm window and per-row scores later need no exchange.  A row
-    without tokens keeps one row with a NULL term, so it is never lost.
+    Rows are hash-partitioned by ``row_id`` once, so the count, the norm window
+    and per-row scores later need no exchange.  A row without tokens keeps one
+    row with a NULL term, so it is never lost.
     """
     cols = ["row_id"] + [c for c in keep if c != "row_id"]
     return (
@@ -106,6 +106,36 @@ def term_rows(rows: DataFrame, keep: list[str], tokens: str = "tokens") -> DataF
     )
 
 
+def spread_rows(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Hash-partition ``rows`` by ``row_id`` when the input has fewer partitions than cores.
+
+    Tokenizing is the costly per-row step.  On a large input it runs in the
+    many scan tasks and the token arrays are shuffled afterwards; on an input
+    of a few files the same single shuffle moves before tokenizing instead, so
+    every core takes part.  Returns the rows and whether they are now
+    partitioned by ``row_id``.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() >= cores:
+        return rows, False
+    return rows.repartition(cores, "row_id"), True
+
+
+def term_rows_of(rows: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
+    """Tokenize ``rows`` and count terms per row with a single shuffle by ``row_id``."""
+    spread, partitioned = spread_rows(rows)
+    tokens = with_tokens(spread, stop_words)
+    if not partitioned:
+        return term_rows(tokens, keep)
+    cols = ["row_id"] + [c for c in keep if c != "row_id"]
+    return (
+        tokens.select(*cols, F.explode_outer("tokens").alias("term"))
+        .groupBy(*cols, "term")
+        .agg(F.count("*").alias("count"))
+    )
+
+
 def fit_idf(train_terms: DataFrame, train_rows: int) -> DataFrame:
     """Vocabulary of the train rows with document frequency and smoothed IDF.
 
@@ -219,11 +249,14 @@ def assemble_long(weights: DataFrame, rows: DataFrame, keep: list[str]) -> DataF
 
 
 def top_terms(idf: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` terms of highest document frequency (ties by term) with a dense index."""
-    top = idf.orderBy(F.desc("doc_freq"), F.asc("term")).limit(limit).select("term", "doc_freq")
-    w = Window.orderBy(F.desc("doc_freq"), F.asc("term"))
-    # ``limit`` bounds this table, so a single-partition window over it is cheap.
-    return top.withColumn("index", (F.row_number().over(w) - 1).cast("int")).select("term", "index")
+    """The ``limit`` terms of highest document frequency (ties by term) with a dense index.
+
+    A distributed top-k (``TakeOrderedAndProject``) picks at most ``limit`` rows;
+    only those reach the driver to be numbered.
+    """
+    top = idf.orderBy(F.desc("doc_freq"), F.asc("term")).limit(limit).select("term").collect()
+    spark = idf.sparkSession
+    return spark.createDataFrame([(r["term"], i) for i, r in enumerate(top)], "term string, index int")
 
 
 def log_n(n: float) -> float:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,11 +49,16 @@ LENGTH_AND_FLAG = (
 )
 
 
-def feature_pipeline(estimator) -> Pipeline:
-    """Length/flag function stage, vector assembly and ``estimator`` behind one fit/transform."""
+def feature_pipeline(estimator, text_size: int) -> Pipeline:
+    """Length/flag function stage, vector assembly and ``estimator`` behind one fit/transform.
+
+    The size hint tells the assembler the text vector's length, so it need not
+    run the input plan to look at a first row.
+    """
     return Pipeline(
         stages=[
             SQLTransformer(statement=LENGTH_AND_FLAG),
+            VectorSizeHint(inputCol="text_vec", size=text_size, handleInvalid="error"),
             VectorAssembler(
                 inputCols=["text_vec", "length_feature", "early_access_feature"], outputCol="features"
             ),

@@ -54,7 +54,7 @@ def predict(spark: SparkSession, path: str, rows: DataFrame, stop_words: list[st
     meta = json.loads(_read_text(spark, f"{path}/meta"))
     idf = spark.read.parquet(f"{path}/idf")
     tagged = rows.withColumn("split", F.lit("score")).withColumn("hours", F.lit(None).cast("double"))
-    terms = feat.term_rows(feat.with_tokens(tagged, stop_words), ["split", "hours"])
+    terms = feat.term_rows_of(tagged, stop_words, ["split", "hours"])
     weights = feat.tfidf(terms, idf, ["split", "hours"])
     if meta["model"] == "naive_bayes":
         model = NaiveBayesModel(

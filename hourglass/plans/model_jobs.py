@@ -315,18 +315,17 @@ def classifier_setup(spark: SparkSession, data_dir: str, trim_q: float = 0.8) ->
     return ClassifierSetup(kept, bins, tables, cut)
 
 
-def _tree_frame(setup: ClassifierSetup, limit: int = trees.DEFAULT_TEXT_FEATURES) -> DataFrame:
+def _tree_frame(setup: ClassifierSetup, limit: int = trees.DEFAULT_TEXT_FEATURES) -> tuple[DataFrame, int]:
     top = feat.top_terms(setup.tables.vocab.idf, limit).persist()
     size = top.count()
-    return trees.text_vectors(setup.tables.weights, setup.rows, top, size, ["split", "hours_class"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    frame = trees.text_vectors(setup.tables.weights, setup.rows, top, size, ["split", "hours_class"])
+    return frame.persist(StorageLevel.MEMORY_AND_DISK), size
 
 
-def _tree_predictions(setup: ClassifierSetup, estimator, data: DataFrame | None = None):
+def _tree_predictions(setup: ClassifierSetup, estimator, data: tuple[DataFrame, int] | None = None):
     """Fit the feature pipeline with ``estimator`` on train rows; predict dev rows."""
-    data = _tree_frame(setup) if data is None else data
-    model = trees.feature_pipeline(estimator).fit(data.filter(F.col("split") == "train"))
+    data, size = _tree_frame(setup) if data is None else data
+    model = trees.feature_pipeline(estimator, size).fit(data.filter(F.col("split") == "train"))
     dev = model.transform(data.filter(F.col("split") == "dev"))
     return dev.select("row_id", "hours_class", F.col("prediction").cast("int").alias("prediction")), model
 

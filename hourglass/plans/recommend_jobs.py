@@ -18,6 +18,7 @@ from hourglass.config import work_dir
 from hourglass.storage import base_dir, latest, new_attempt, publish
 from hourglass.functions.values import hours_from_log, log_hours
 from hourglass.operators import recommender as rec
+from hourglass.operators.joins import join_lookup
 from hourglass.operators.metrics import regression_metrics
 from hourglass.operators.ordering import exact_percentiles
 from hourglass.operators.splits import assign_folds, random_split
@@ -228,8 +229,8 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     conds = {}
     for key, flag in (("username", flags["nu"] > 0), ("product_id", flags["np"] > 0)):
         kept_keys, seen_keys, extra = known(key, flag)
-        marked = marked.join(kept_keys, F.col(key) == F.col("_k"), "left").drop("_k")
-        marked = marked.join(seen_keys, F.col(key) == F.col("_s"), "left").drop("_s")
+        marked = join_lookup(marked, kept_keys, F.col(key) == F.col("_k"), "left").drop("_k")
+        marked = join_lookup(marked, seen_keys, F.col(key) == F.col("_s"), "left").drop("_s")
         conds[key] = (
             F.when(F.col(f"_kept_{key}").isNotNull(), True)
             .when(F.col(f"_seen_{key}").isNotNull(), False)

@@ -49,7 +49,7 @@ class TextTables:
 
 def count_terms(rows: DataFrame, stop_words: list[str], keep: list[str]) -> DataFrame:
     """Per (row, term) counts of ``rows``, persisted for repeated fits."""
-    return feat.term_rows(feat.with_tokens(rows, stop_words), keep).persist(StorageLevel.MEMORY_AND_DISK)
+    return feat.term_rows_of(rows, stop_words, keep).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def build_text_tables(
