@@ -17,11 +17,21 @@ def class_metrics(df: DataFrame, pred: str, label: str) -> DataFrame:
     )
 
 
+def drop_invalid_predictions(df: DataFrame, pred: str, label: str) -> DataFrame:
+    """Rows whose prediction and label are both present and not NaN.
+
+    Comparisons with NaN are true in Spark (NaN sorts above every number), so
+    this must run before counting under- and over-predictions.
+    """
+    ok = F.lit(True)
+    for c in (pred, label):
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return df.filter(ok)
+
+
 def regression_metrics(df: DataFrame, pred: str, label: str) -> DataFrame:
     """rows, rmse, under_share, over_share over rows whose prediction and label are valid."""
-    valid = df.filter(
-        F.col(pred).isNotNull() & ~F.isnan(F.col(pred)) & F.col(label).isNotNull() & ~F.isnan(F.col(label))
-    )
+    valid = drop_invalid_predictions(df, pred, label)
     n = F.count("*")
     diff = F.col(pred) - F.col(label)
     return valid.agg(
