@@ -189,11 +189,13 @@ class LengthScaler:
         return (c.cast("double") - F.lit(self.mean)) / F.lit(self.sd)
 
 
-def fit_length_scaler(fit_rows: DataFrame, text_col: str = "text") -> LengthScaler:
-    """Mean and population deviation of text length (1 when the deviation is 0)."""
-    row = fit_rows.agg(
-        F.avg(text_length(text_col)).alias("m"), F.stddev_pop(text_length(text_col)).alias("s")
-    ).first()
+def fit_length_scaler(fit_rows: DataFrame, length: Column | None = None) -> LengthScaler:
+    """Mean and population deviation of text length (1 when the deviation is 0).
+
+    ``length`` defaults to the code-point length of the ``text`` column.
+    """
+    length = text_length("text") if length is None else length
+    row = fit_rows.agg(F.avg(length).alias("m"), F.stddev_pop(length).alias("s")).first()
     if row["m"] is None:
         raise ValueError("no rows to fit the length scaler")
     sd = row["s"] if row["s"] is not None and row["s"] > 0 else 1.0

@@ -184,10 +184,10 @@ def _stacked_estimate(
     rows, nb_scored, nb_acc, counts, p90 = shared
     train = nb_scored.filter(F.col("split") == "train")
     fit_rows = train.filter(F.col("hours") <= F.lit(p90)) if trim else train
-    scaler = feat.fit_length_scaler(fit_rows)
+    scaler = feat.fit_length_scaler(fit_rows, F.col("length"))
     target = log_hours("hours") if log else F.col("hours")
     xs = {
-        "z_length": scaler.z(text_length("text")),
+        "z_length": scaler.z(F.col("length")),
         "nb_pred": F.col("nb_pred"),
         "early_access": F.col("early_access").cast("int"),
     }
@@ -203,8 +203,9 @@ def _stacked_estimate(
 def _stack_inputs(spark: SparkSession, data_dir: str):
     rows, bins, tables = _split_setup(spark, data_dir)
     _, scored = text_nb(tables, bins)
+    # Only the length of the text travels to the join, not the text.
     nb_scored = (
-        rows.select("row_id", "text", "early_access")
+        rows.select("row_id", text_length("text").alias("length"), "early_access")
         .join(scored.select("row_id", "split", "hours", "hours_class", "nb_pred"), "row_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -96,3 +96,23 @@ def test_recommender_quality_and_laws(spark, sf_small):
         assert list(g["rank"]) == list(range(1, len(g) + 1))
         assert g.product_id.is_unique and (g.predicted_hours.diff().dropna() <= 1e-9).all()
     assert (top.predicted_hours >= 0).all()
+
+
+def test_linear_regression_matches_numpy_end_to_end(spark, sf_small):
+    from hourglass.plans.model_jobs import linear_regression_hours, naive_bayes_text
+    from hourglass.plans.text_jobs import split_rows
+
+    rows = split_rows(spark, sf_small).select("row_id", "text", "hours", "early_access", "split").toPandas()
+    nb = naive_bayes_text(spark, sf_small).select("row_id", "nb_pred").toPandas()
+    df = rows.merge(nb, on="row_id")
+    train = df[df.split == "train"]
+    kept = train[train.hours <= np.percentile(train.hours, 90)]
+    length = kept.text.str.len().astype(float)
+    sd = length.std(ddof=0) or 1.0
+    z = (length - length.mean()) / sd
+    X = np.column_stack([np.ones(len(kept)), z, kept.nb_pred.astype(float), kept.early_access.astype(float)])
+    beta = np.linalg.lstsq(X, np.log2(kept.hours + 1), rcond=None)[0]
+    got = {r["term"]: r["coefficient"] for r in linear_regression_hours(spark, sf_small).collect()}
+    want = dict(zip(["intercept", "z_length", "nb_pred", "early_access"], beta))
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-6, k
