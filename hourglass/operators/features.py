@@ -9,11 +9,10 @@ join by broadcast when their size is proven small, else by a shuffle join.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourglass.functions.text import fold_to_ascii, remove_words, text_length, tokenize
@@ -261,10 +260,6 @@ def top_terms(idf: DataFrame, limit: int) -> DataFrame:
     return spark.createDataFrame([(r["term"], i) for i, r in enumerate(top)], "term string, index int")
 
 
-def log_n(n: float) -> float:
-    return math.log(n)
-
-
 __all__ = [
     "HoursBins",
     "LengthScaler",
@@ -280,5 +275,4 @@ __all__ = [
     "tfidf",
     "top_terms",
     "with_tokens",
-    "SparkSession",
 ]

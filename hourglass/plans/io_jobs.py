@@ -7,7 +7,6 @@ input, so reruns find their earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourglass.config import fresh_dir
 from hourglass.storage import base_dir, latest, new_attempt, publish
@@ -59,5 +58,3 @@ def recompress(spark: SparkSession, source: str) -> DataFrame:
     """Validate a JSON-lines folder and write it gzip-compressed into a new folder."""
     return recompress_jsonl(spark, source, fresh_dir(spark, "recompressed"))
 
-
-__all__ = ["ingest_review_lines", "prepare_clean_reviews", "export_reviews_jsonl", "recompress", "F"]

@@ -111,8 +111,6 @@ def test_naive_bayes_scores_match(spark, sf_small, brute_force):
 
 
 def test_tokens_fold_and_split(spark, sf_small):
-    from pyspark.sql import functions as F
-
     from hourglass.functions.text import fold_to_ascii, tokenize
 
     # Text made up for the test: ligature, full-width letters, sharp s, Cyrillic, emoji.
