@@ -18,6 +18,9 @@ from hourglass.operators import features as feat
 from hourglass.operators import trees
 from hourglass.operators.naive_bayes import NaiveBayesModel, predict_naive_bayes
 
+# Layout version of a saved classifier folder; part of where classifiers are published.
+FORMAT = "classifier-v2"
+
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(path)

@@ -23,6 +23,7 @@ from hourglass.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes, pr
 from hourglass.operators.ordering import exact_percentiles
 from hourglass.operators.regression import fit_least_squares
 from hourglass.operators.splits import with_year
+from hourglass.plans import classifier_store
 from hourglass.plans.review_jobs import cleaned_reviews
 from hourglass.plans.text_jobs import TextTables, build_text_tables, count_terms, split_rows, stop_word_list
 from hourglass.sources.tables import read_reviews, table_path
@@ -343,7 +344,7 @@ def boosted_trees_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_base(spark: SparkSession, data_dir: str) -> str:
     """Where classifiers selected on ``data_dir`` are published."""
-    return base_dir(spark, "selected_classifier", table_path(data_dir, "reviews"))
+    return base_dir(spark, "selected_classifier", table_path(data_dir, "reviews"), classifier_store.FORMAT)
 
 
 def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,8 +369,6 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         results.append((name, m["accuracy"], m["under_share"], m["over_share"]))
     rnd = metrics.class_metrics(dev, "prediction", "hours_class").first()
     best = max(range(len(results)), key=lambda i: (results[i][1] if results[i][1] is not None else -1.0, -i))
-    from hourglass.plans import classifier_store
-
     name, _, _, _ = results[best]
     model = candidates[best][2]
     base = classifier_base(spark, data_dir)
