@@ -160,3 +160,35 @@ def test_golden_table(spark, tmp_path_factory):
     assert [nb[i]["nb_pred"] for i in (0, 1, 2, 5, 6, 7)] == [0, 0, 1, 0, 0, 1]
     bins = {r["row_id"]: r["hours_class"] for r in text_jobs.quantile_bins(spark, d).collect()}
     assert [bins[i] for i in (0, 1, 2, 5, 6, 7)] == [0, 0, 1, 1, 1, 0]
+
+
+def test_dev_rows_never_affect_the_fit(spark, sf_small, tmp_path_factory):
+    """Scrambling dev hours and text changes no fitted edge, IDF weight or train score."""
+    from pyspark.sql import functions as F
+
+    base = tmp_path_factory.mktemp("devswap")
+    reviews = spark.read.parquet(os.path.join(sf_small, "reviews.parquet"))
+    split = text_jobs.split_rows(spark, sf_small).select("row_id", "split")
+    dev_ids = split.filter(F.col("split") == "dev").select("row_id").withColumn("_dev", F.lit(True))
+    # Dev text made up for the test replaces the real dev reviews.
+    swapped = (
+        reviews.join(dev_ids, "row_id", "left")
+        .withColumn("hours", F.when(F.col("_dev"), F.lit(99999.0)).otherwise(F.col("hours")))
+        .withColumn("text", F.when(F.col("_dev"), F.lit("zzz unseen words only")).otherwise(F.col("text")))
+        .drop("_dev")
+    )
+    swapped.write.parquet(str(base / "reviews.parquet"))
+    spark.read.parquet(os.path.join(sf_small, "stop_words.parquet")).write.parquet(str(base / "stop_words.parquet"))
+    d2 = str(base)
+
+    def train_scores(d):
+        nb = model_jobs.naive_bayes_text(spark, d).filter(F.col("split") == "train")
+        return {r["row_id"]: (r["score_0"], r["score_1"], r["nb_pred"]) for r in nb.collect()}
+
+    assert sorted(r[0] for r in text_jobs.idf_weights(spark, sf_small).collect()) == sorted(
+        r[0] for r in text_jobs.idf_weights(spark, d2).collect()
+    )
+    a, b = train_scores(sf_small), train_scores(d2)
+    assert a.keys() == b.keys()
+    for k in a:
+        assert all(abs(x - y) < 1e-9 for x, y in zip(a[k][:2], b[k][:2])) and a[k][2] == b[k][2]
