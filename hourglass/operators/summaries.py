@@ -2,9 +2,10 @@
 
 All are ``groupBy`` aggregations with partial aggregation before the shuffle, so
 a product holding a large share of the rows is reduced on each mapper first.
-Exact medians use Spark's ``percentile`` aggregate, whose buffer holds one
-(value, count) entry per distinct value of the group -- bounded by the distinct
-hours values (one decimal between 0 and about 42,000), not by the row count.
+Exact per-group percentiles come from
+:func:`hourglass.operators.grouped_percentiles.grouped_percentiles`, which
+never gathers a group's values in one task, and are joined to the other
+per-group measures.
 """
 
 from __future__ import annotations
@@ -14,19 +15,20 @@ from pyspark.sql import functions as F
 
 from hourglass.functions.text import text_length
 from hourglass.functions.values import extract_year
+from hourglass.operators.grouped_percentiles import grouped_percentiles, join_groups
 
 
 def product_hours_summary(clean: DataFrame) -> DataFrame:
-    return (
-        clean.filter(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.count_distinct("username").alias("distinct_users"),
-            F.percentile("hours", 0.5).alias("median_hours"),
-            F.avg("hours").alias("mean_hours"),
-            F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
-        )
+    rows = clean.filter(F.col("product_id").isNotNull())
+    measures = rows.groupBy("product_id").agg(
+        F.count("*").alias("reviews"),
+        F.count_distinct("username").alias("distinct_users"),
+        F.avg("hours").alias("mean_hours"),
+        F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
+    )
+    median = grouped_percentiles(rows, ["product_id"], "hours", [0.5], ["median_hours"])
+    return join_groups(measures, median, ["product_id"]).select(
+        "product_id", "reviews", "distinct_users", "median_hours", "mean_hours", "early_access_share"
     )
 
 
@@ -46,17 +48,15 @@ def user_review_counts(clean: DataFrame) -> DataFrame:
 
 
 def yearly_hours_profile(clean: DataFrame) -> DataFrame:
-    return (
-        clean.withColumn("year", extract_year("date"))
-        .withColumn("length", text_length("text"))
-        .groupBy("year")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
-            F.percentile("hours", 0.5).alias("median_hours"),
-            F.percentile("hours", 0.9).alias("p90_hours"),
-            F.avg("length").alias("mean_length"),
-        )
+    rows = clean.withColumn("year", extract_year("date")).withColumn("length", text_length("text"))
+    measures = rows.groupBy("year").agg(
+        F.count("*").alias("reviews"),
+        F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
+        F.avg("length").alias("mean_length"),
+    )
+    pct = grouped_percentiles(rows, ["year"], "hours", [0.5, 0.9], ["median_hours", "p90_hours"])
+    return join_groups(measures, pct, ["year"]).select(
+        "year", "reviews", "early_access_share", "median_hours", "p90_hours", "mean_length"
     )
 
 
@@ -112,24 +112,27 @@ def repeated_user_product_pairs(clean: DataFrame) -> DataFrame:
 
 def early_access_profile(clean: DataFrame) -> DataFrame:
     """Reviews written in early access against the rest: volume, hours percentiles, length."""
-    return (
-        clean.groupBy("early_access")
-        .agg(
-            F.count("*").alias("reviews"),
-            F.percentile("hours", 0.5).alias("median_hours"),
-            F.percentile("hours", 0.9).alias("p90_hours"),
-            F.avg(text_length("text")).alias("mean_length"),
-            F.count_distinct("product_id").alias("products"),
-        )
+    measures = clean.groupBy("early_access").agg(
+        F.count("*").alias("reviews"),
+        F.avg(text_length("text")).alias("mean_length"),
+        F.count_distinct("product_id").alias("products"),
+    )
+    pct = grouped_percentiles(clean, ["early_access"], "hours", [0.5, 0.9], ["median_hours", "p90_hours"])
+    return join_groups(measures, pct, ["early_access"]).select(
+        "early_access", "reviews", "median_hours", "p90_hours", "mean_length", "products"
     )
 
 
 def class_length_profile(labelled: DataFrame) -> DataFrame:
     """Per (split, hours_class): rows, mean and median text length, early-access share."""
-    length = text_length("text")
-    return labelled.groupBy("split", "hours_class").agg(
+    rows = labelled.withColumn("_len", text_length("text"))
+    keys = ["split", "hours_class"]
+    measures = rows.groupBy(*keys).agg(
         F.count("*").alias("reviews"),
-        F.avg(length).alias("mean_length"),
-        F.percentile(length, 0.5).alias("median_length"),
+        F.avg("_len").alias("mean_length"),
         F.avg(F.col("early_access").cast("double")).alias("early_access_share"),
     )
+    median = grouped_percentiles(rows, keys, "_len", [0.5], ["median_length"])
+    return join_groups(measures, median, keys).select(
+        *keys, "reviews", "mean_length", "median_length", "early_access_share"
+    )

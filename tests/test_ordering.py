@@ -63,3 +63,36 @@ def test_sample_and_split_are_seeded_and_stable(spark):
     assert abs(n_train - 1600) <= 4 * (0.16 * 2000) ** 0.5 + 1
     both = t.join(splits.sample_rows(df, 0.05, 42), "row_id").groupBy("split").count().collect()
     assert len(both) == 2  # the sample is not confined to one part of the split
+
+
+def test_grouped_percentiles_match_numpy(spark):
+    from hourglass.operators.grouped_percentiles import grouped_percentiles
+
+    rng = np.random.default_rng(5)
+    rows = [("hot", float(v)) for v in rng.integers(0, 40, 3000)]  # one group holds most rows, many ties
+    rows += [(None, float(v)) for v in rng.normal(0, 1e5, 200)]  # the NULL group
+    rows += [("one", 7.5), ("pair", 1.0), ("pair", 4.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    got = {r["g"]: (r["p50"], r["p90"]) for r in grouped_percentiles(df, ["g"], "x", [0.5, 0.9], ["p50", "p90"], buckets=8).collect()}
+    for g in ("hot", None, "one", "pair"):
+        xs = [x for k, x in rows if k == g and x is not None]
+        want = (np.percentile(xs, 50), np.percentile(xs, 90))
+        assert abs(got[g][0] - want[0]) < 1e-9 * max(1, abs(want[0])) and abs(got[g][1] - want[1]) < 1e-9 * max(1, abs(want[1]))
+    assert "empty" not in got
+
+
+def test_grouped_percentiles_refinement_path(spark):
+    """With the distinct-value bound set to 1, every group takes the refinement path."""
+    from hourglass.operators.grouped_percentiles import grouped_percentiles
+
+    rng = np.random.default_rng(8)
+    rows = [("hot", float(v)) for v in rng.integers(0, 40, 2000)] + [(None, float(v)) for v in rng.normal(0, 1e5, 100)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    spark.conf.set("hourglass.percentile.maxDistinct", "1")
+    try:
+        got = {r["g"]: r["p"] for r in grouped_percentiles(df, ["g"], "x", [0.9], ["p"], buckets=8).collect()}
+    finally:
+        spark.conf.unset("hourglass.percentile.maxDistinct")
+    for g in ("hot", None):
+        want = np.percentile([x for k, x in rows if k == g], 90)
+        assert abs(got[g] - want) < 1e-9 * max(1, abs(want))
