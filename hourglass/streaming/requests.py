@@ -8,8 +8,9 @@ Streaming plans with state in the checkpoint and an exactly-once file sink
   the state-store ``dropDuplicates``, then joins the static dictionaries and
   factor tables of the saved recommender;
 * hourly counts de-duplicate within a three-day watermark and aggregate per
-  one-hour event-time window in append mode, so each window is written once,
-  with its final counts, when the watermark passes its end.
+  one-hour event-time window (per user, then per hour) in append mode, so each
+  window is written once, with its final counts, when the watermark passes its
+  end.
 """
 
 from __future__ import annotations
@@ -57,14 +58,19 @@ def read_predictions(spark: SparkSession, out: str) -> DataFrame:
 def hourly_counts(stream: DataFrame) -> DataFrame:
     """Requests (distinct ids) and distinct non-NULL users per whole UTC hour of request time.
 
-    Users are counted from the window's set of usernames, which is bounded by the
-    reviewers active in one hour.
+    Two chained event-time aggregations: requests per (hour, user), then per
+    hour the sum of those counts and the number of non-NULL users.  State is
+    keyed by (hour, user), spread over all partitions, instead of one growing
+    set of users per hour.
     """
     unique = stream.withWatermark("requested_at", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    per_user = unique.groupBy(F.window("requested_at", "1 hour").alias("w"), "username").agg(
+        F.count("*").alias("n")
+    )
     return (
-        unique.groupBy(F.window("requested_at", "1 hour").alias("w"))
-        .agg(F.count("*").alias("requests"), F.collect_set("username").alias("_users"))
-        .select(F.col("w.start").alias("window_start"), "requests", F.size("_users").cast("long").alias("users"))
+        per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"))
+        .agg(F.sum("n").alias("requests"), F.count("username").alias("users"))
+        .select(F.col("h.start").alias("window_start"), F.col("requests").cast("long"), F.col("users").cast("long"))
     )
 
 
