@@ -9,12 +9,14 @@ from hourglass.config import broadcast_max_rows
 
 
 def fits_broadcast(small: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (one counting job).
+    """True when ``small`` has at most ``max_rows`` rows.
 
-    The count stops early: only ``max_rows + 1`` rows are ever looked at.
+    One distributed count (partial counts per task, summed once).  A
+    ``limit(n).count()`` would instead gather up to n rows per partition into a
+    single task, which on a large table is most of the table.
     """
     limit = max_rows if max_rows is not None else broadcast_max_rows(small.sparkSession)
-    return small.limit(limit + 1).count() <= limit
+    return small.count() <= limit
 
 
 def join_lookup(
