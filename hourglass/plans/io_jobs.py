@@ -58,3 +58,10 @@ def recompress(spark: SparkSession, source: str) -> DataFrame:
     """Validate a JSON-lines folder and write it gzip-compressed into a new folder."""
     return recompress_jsonl(spark, source, fresh_dir(spark, "recompressed"))
 
+
+
+def ingest_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest a folder of raw review files (gzip or plain text, one dict literal per line)."""
+    out = fresh_dir(spark, "ingest")
+    literal_lines.ingest(spark, literal_lines.read_raw_files(spark, raw_dir), out)
+    return literal_lines.read_ingested(spark, out)
