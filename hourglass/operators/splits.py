@@ -14,15 +14,27 @@ from pyspark.sql import functions as F
 from hourglass.functions.values import extract_year, seeded_unit
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.05, seed: int = 42, key: str = "row_id") -> DataFrame:
-    """Keep each row independently with probability ``fraction``."""
+def sample_rows(df: DataFrame, fraction: float = 0.05, seed: int = 42, key: str | None = "row_id") -> DataFrame:
+    """Keep each row independently with probability ``fraction``.
+
+    With a key the choice depends only on key and seed; without one Spark's
+    seeded sampling is used, which also depends on partitioning.
+    """
+    if key is None:
+        return df.sample(fraction=fraction, seed=seed)
     return df.filter(seeded_unit(key, seed, "sample") < F.lit(fraction))
 
 
 def random_split(
-    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42, key: str = "row_id"
+    df: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = 42, key: str | None = "row_id"
 ) -> DataFrame:
-    """Tag each row 'train' or 'dev' independently, with probabilities ``weights``."""
+    """Tag each row 'train' or 'dev' independently, with probabilities ``weights``.
+
+    Without a key, Spark's ``randomSplit`` makes the two parts.
+    """
+    if key is None:
+        train, dev = df.randomSplit(list(weights), seed)
+        return train.withColumn("split", F.lit("train")).unionByName(dev.withColumn("split", F.lit("dev")))
     share = weights[0] / (weights[0] + weights[1])
     return df.withColumn(
         "split", F.when(seeded_unit(key, seed, "split") < F.lit(share), "train").otherwise("dev")

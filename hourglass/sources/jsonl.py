@@ -35,9 +35,15 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists", compressi
     return path
 
 
-def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read JSON lines with a declared schema (no inference pass)."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read JSON lines with a declared schema, or infer one when ``schema`` is None.
+
+    A declared schema saves the extra full pass that inference costs.
+    """
+    reader = spark.read.option("mode", "FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def ordered_lines(spark: SparkSession, path: str) -> DataFrame:

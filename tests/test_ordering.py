@@ -96,3 +96,10 @@ def test_grouped_percentiles_refinement_path(spark):
     for g in ("hot", None):
         want = np.percentile([x for k, x in rows if k == g], 90)
         assert abs(got[g] - want) < 1e-9 * max(1, abs(want))
+
+
+def test_keyless_sample_and_split(spark):
+    df = spark.range(1000).select(F.col("id").alias("v"))
+    assert 0 < splits.sample_rows(df, 0.1, 1, key=None).count() < 200
+    parts = splits.random_split(df, (0.8, 0.2), 1, key=None)
+    assert parts.count() == 1000 and parts.select("v").distinct().count() == 1000
