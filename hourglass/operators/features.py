@@ -36,10 +36,6 @@ def load_stop_words(stop_words: DataFrame, column: str = "word") -> list[str]:
     return [r[0] for r in rows]
 
 
-def normalized_text(df: DataFrame, text_col: str = "text") -> Column:
-    return fold_to_ascii(text_col)
-
-
 def with_tokens(df: DataFrame, stop_words: list[str], text_col: str = "text", name: str = "tokens") -> DataFrame:
     """Add folded, tokenized, stop-word-free tokens of ``text_col``."""
     return df.withColumn(name, remove_words(tokenize(fold_to_ascii(text_col)), stop_words))
@@ -259,20 +255,3 @@ def top_terms(idf: DataFrame, limit: int) -> DataFrame:
     spark = idf.sparkSession
     return spark.createDataFrame([(r["term"], i) for i, r in enumerate(top)], "term string, index int")
 
-
-__all__ = [
-    "HoursBins",
-    "LengthScaler",
-    "TextFeatures",
-    "assemble_long",
-    "fit_hours_bins",
-    "fit_idf",
-    "fit_length_scaler",
-    "fit_text_features",
-    "length_and_flag_features",
-    "load_stop_words",
-    "term_rows",
-    "tfidf",
-    "top_terms",
-    "with_tokens",
-]

@@ -381,19 +381,3 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
         rows, "model string, accuracy double, under_share double, over_share double, selected boolean"
     )
 
-
-__all__ = [
-    "naive_bayes_text",
-    "nb_dev_accuracy",
-    "naive_bayes_mixed",
-    "nb_bins_sweep",
-    "classify_unlabelled_reviews",
-    "random_baseline",
-    "linear_regression_hours",
-    "estimate_hours",
-    "estimate_hours_variants",
-    "temporal_transfer",
-    "random_forest_classes",
-    "boosted_trees_classes",
-    "compare_classifiers",
-]
