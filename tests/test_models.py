@@ -116,3 +116,22 @@ def test_linear_regression_matches_numpy_end_to_end(spark, sf_small):
     want = dict(zip(["intercept", "z_length", "nb_pred", "early_access"], beta))
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-6, k
+
+
+def test_boosted_trees_handle_more_than_two_classes(spark):
+    """Above two classes, boosting runs one model per class against the rest."""
+    from pyspark.ml.functions import array_to_vector
+
+    from hourglass.operators import trees
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(300):
+        c = i % 3
+        # Rows made up for the test: the class shows in the length of the text.
+        rows.append((i, c, "w " * (5 + 20 * c + int(rng.integers(0, 5))), bool(c == 2), [float(c == 1), 0.0]))
+    df = spark.createDataFrame(rows, "row_id long, label int, text string, early_access boolean, v array<double>")
+    df = df.withColumn("text_vec", array_to_vector("v"))
+    model = trees.feature_pipeline(trees.boosted_trees("label", 3), 2).fit(df)
+    acc = model.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert acc > 0.9
