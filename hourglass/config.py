@@ -36,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and sc.getCheckpointDir():
+        root = sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
