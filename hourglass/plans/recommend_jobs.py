@@ -245,3 +245,28 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(ku & kp).alias("scorable_rows"),
         F.try_divide(F.count_if(ku & kp), n).alias("coverage"),
     )
+
+
+def product_cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: dev reviews, those whose user never wrote a train review, and their share.
+
+    Train and dev are the ordered split of the cleaned reviews; users compare
+    exactly and a NULL user is never seen.  Products without dev reviews get no row.
+    """
+    rows = split_reviews(spark, data_dir).select("username", "product_id", "split").persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    seen = (
+        rows.filter((F.col("split") == "train") & F.col("username").isNotNull())
+        .select(F.col("username").alias("_u"))
+        .distinct()
+        .withColumn("_seen", F.lit(True))
+    )
+    dev = rows.filter((F.col("split") == "dev") & F.col("product_id").isNotNull())
+    marked = join_lookup(dev, seen, F.col("username") == F.col("_u"), "left")
+    unseen = F.col("_seen").isNull()
+    return marked.groupBy("product_id").agg(
+        F.count("*").alias("dev_reviews"),
+        F.count_if(unseen).alias("unseen_user_reviews"),
+        F.try_divide(F.count_if(unseen), F.count("*")).alias("unseen_share"),
+    )
