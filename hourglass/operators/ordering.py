@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hourglass.config import ensure_checkpoint_dir
 
@@ -27,14 +28,21 @@ BUCKETS = 4096
 MAX_PASSES = 200
 
 
-def _bucket_expr(x: Column, lo: float, hi: float, buckets: int) -> Column:
+def _bucket_expr(x: Column, lo, hi, buckets: int, integral: bool = False) -> Column:
     # Monotone bucket assignment; rounding only moves bucket borders, which is
     # harmless because the next pass uses the actual min and max of a bucket.
-    span = float(hi) - float(lo)
-    if span <= 0 or math.isinf(span):
-        scaled = F.lit(0)
+    if integral:
+        # Exact for any 64-bit range: (x - lo) * buckets / (hi - lo + 1) in 38 digits.
+        dec = "decimal(38,0)"
+        scaled = F.floor(
+            (x.cast(dec) - F.lit(int(lo)).cast(dec)) * F.lit(buckets) / (F.lit(int(hi)).cast(dec) - F.lit(int(lo)).cast(dec) + 1)
+        )
     else:
-        scaled = F.floor((x.cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(buckets))
+        span = float(hi) - float(lo)
+        if span <= 0 or math.isinf(span):
+            scaled = F.lit(0)
+        else:
+            scaled = F.floor((x.cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(buckets))
     return F.least(F.greatest(scaled, F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
@@ -55,6 +63,7 @@ def order_statistics(
 
 
 def _order_statistics(values: DataFrame, col: str, ranks, buckets: int) -> dict[int, object]:
+    integral = isinstance(values.schema["x"].dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     stats = values.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n = stats["n"]
     wanted = ranks(n) if callable(ranks) else ranks
@@ -89,7 +98,7 @@ def _order_statistics(values: DataFrame, col: str, ranks, buckets: int) -> dict[
             x = F.col("x")
             parts.append(
                 values.filter((x >= F.lit(lo)) & (x <= F.lit(hi))).select(
-                    F.lit(i).alias("r"), _bucket_expr(x, lo, hi, buckets).alias("b"), x
+                    F.lit(i).alias("r"), _bucket_expr(x, lo, hi, buckets, integral).alias("b"), x
                 )
             )
         tagged = parts[0]

@@ -103,3 +103,12 @@ def test_keyless_sample_and_split(spark):
     assert 0 < splits.sample_rows(df, 0.1, 1, key=None).count() < 200
     parts = splits.random_split(df, (0.8, 0.2), 1, key=None)
     assert parts.count() == 1000 and parts.select("v").distinct().count() == 1000
+
+
+def test_order_statistics_on_huge_integer_keys(spark):
+    base = 500_000_000_000_000_000
+    keys = [base + i for i in range(0, 3000, 3)] + [base + 7, base + 7]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    want = sorted(keys)
+    got = ordering.order_statistics(df, "k", [1, 2, 500, 1001, len(keys)], buckets=4)
+    assert all(got[r] == want[r - 1] for r in (1, 2, 500, 1001, len(keys)))
