@@ -1,7 +1,7 @@
 """Ingest and export jobs: raw literal lines to a typed table, cleaned JSON lines.
 
-Outputs go under the shared checkpoint folder, in a folder named after the
-input, so reruns find their earlier output.
+Outputs go under the shared checkpoint folder: each run writes a new folder,
+and the prepared data set is published once complete so reruns find it.
 """
 
 from __future__ import annotations
@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.config import fresh_dir
-from hourglass.storage import base_dir, latest, new_attempt, publish
 from hourglass.operators import cleaning
 from hourglass.plans.review_jobs import cleaned_reviews, write_quality_report
 from hourglass.schema import REVIEW_COLUMNS, REVIEW_SCHEMA
 from hourglass.sources import literal_lines
 from hourglass.sources.jsonl import read_jsonl, recompress_jsonl, write_jsonl
 from hourglass.sources.tables import read_review_lines, table_path
+from hourglass.storage import base_dir, latest, new_attempt, publish
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,6 @@ def recompress(spark: SparkSession, source: str) -> DataFrame:
     return recompress_jsonl(spark, source, fresh_dir(spark, "recompressed"))
 
 
-
 def ingest_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Ingest a folder of raw review files (gzip or plain text, one dict literal per line)."""
     out = fresh_dir(spark, "ingest")
