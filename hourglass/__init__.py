@@ -14,6 +14,9 @@ Sub-packages:
   features, models, metrics).
 * ``plans``     -- end-to-end jobs taking ``(spark, data_dir)``.
 * ``streaming`` -- Structured Streaming versions of ingest and scoring.
+
+Modules ``config`` (shared folders, size limits, session sizing), ``storage``
+(write-once published outputs) and ``schema`` hold what the packages share.
 """
 
 __all__ = ["config", "schema"]
