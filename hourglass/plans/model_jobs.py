@@ -360,14 +360,33 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     gbt_preds, gbt_model = _tree_predictions(setup, trees.boosted_trees("hours_class", setup.bins.classes), frame)
     candidates.append(("gradient_boosting", gbt_preds, gbt_model))
     dev = setup.rows.filter(F.col("split") == "dev").select(
+        "row_id",
         "hours_class",
         F.floor(seeded_unit("row_id", 42, "baseline") * F.lit(setup.bins.classes)).cast("int").alias("prediction"),
     )
-    results = []
-    for name, preds, _ in candidates:
-        m = metrics.class_metrics(preds, "prediction", "hours_class").first()
-        results.append((name, m["accuracy"], m["under_share"], m["over_share"]))
-    rnd = metrics.class_metrics(dev, "prediction", "hours_class").first()
+    # Every candidate's dev predictions, tagged, scored in one aggregation.
+    tagged = [p.select(F.lit(n).alias("model"), "hours_class", "prediction") for n, p, _ in candidates]
+    tagged.append(dev.select(F.lit("random").alias("model"), "hours_class", "prediction"))
+    scored_all = tagged[0]
+    for t in tagged[1:]:
+        scored_all = scored_all.unionByName(t)
+    n = F.count("*")
+    by_model = {
+        r["model"]: r
+        for r in scored_all.groupBy("model")
+        .agg(
+            F.try_divide(F.count_if(F.col("prediction") == F.col("hours_class")), n).alias("accuracy"),
+            F.try_divide(F.count_if(F.col("prediction") < F.col("hours_class")), n).alias("under_share"),
+            F.try_divide(F.count_if(F.col("prediction") > F.col("hours_class")), n).alias("over_share"),
+        )
+        .collect()
+    }
+    results = [
+        (name, by_model[name]["accuracy"], by_model[name]["under_share"], by_model[name]["over_share"])
+        for name, _, _ in candidates
+    ]
+    rnd = by_model["random"]
+    # Highest dev accuracy wins; ties go to the earlier candidate.
     best = max(range(len(results)), key=lambda i: (results[i][1] if results[i][1] is not None else -1.0, -i))
     name, _, _, _ = results[best]
     model = candidates[best][2]
