@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 EXAMPLES_PER_LABEL = 1500
 EXAMPLE_CHARACTERS = 20_000
 GRAM = 4
+#: Terms are kept if chance would hardly, among all n-grams, make one go with the label so well.
+MIN_ASSOCIATION = 24.0
 MAX_TERMS = 600
 NEIGHBOURS = 15
 BLOCK = 64
@@ -128,8 +130,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             found |= known[word]
         held[label].update(found)
     sizes = Counter(label for _, label, _ in rows)
-    terms = sorted(held[1], key=lambda t: (-_association(held[1][t], sizes[1], held[0][t], sizes[0]), t))[:MAX_TERMS]
-    terms = [t for t in terms if _association(held[1][t], sizes[1], held[0][t], sizes[0]) > 10]
+    strength = {t: _association(held[1][t], sizes[1], held[0][t], sizes[0]) for t in held[1]}
+    terms = sorted((t for t, g in strength.items() if g >= MIN_ASSOCIATION), key=lambda t: (-strength[t], t))[:MAX_TERMS]
 
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     idf = np.array([math.log((1 + len(rows)) / (1 + held[0][t] + held[1][t])) + 1 for t in terms])
