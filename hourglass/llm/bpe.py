@@ -49,7 +49,18 @@ class PairIndexEncoder(WordEncoder):
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.order[at], -1)
 
+    def learn(self, parts: list[tuple[dict, list[str]]]) -> None:
+        """Encodes all new pieces and words of some texts together."""
+        pieces = list({p for known, own in parts if known is self.pieces for p in own if p not in known})
+        words = list({w for known, own in parts if known is self.words for w in own if w not in known})
+        symbols, cuts = [self.symbols(piece) for piece in pieces], [self.cut(word) for word in words]
+        distinct = list({*symbols, *(piece for cut in cuts for piece in cut)})
+        encoded = dict(zip(distinct, self.encode_pieces(distinct)))
+        self.pieces.update(zip(pieces, map(encoded.__getitem__, symbols)))
+        self.words.update((word, b"".join(map(encoded.__getitem__, cut))) for word, cut in zip(words, cuts))
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, all of them merged at once."""
         end, ids = self.size - 1, self.ids
         symbols = [end]  # so that every place has a neighbour
         for piece in pieces:

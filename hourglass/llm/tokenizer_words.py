@@ -14,6 +14,8 @@ import json
 import os
 import re
 import struct
+import unicodedata
+from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
@@ -27,9 +29,24 @@ _INNER_SPACES = [c + " " for c in _SPACES]
 _SPLIT = re.compile(f"[{_SPACES}]+")
 _SPACED_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
-# What the split patterns of the two kinds of vocabulary come to for ASCII text.
-_ASCII_BARE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-_ASCII_SPACED = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+
+
+def _latin(*kinds: str) -> str:
+    """The characters up to U+00FF of the given general categories, for use in a pattern's set."""
+    return "".join(re.escape(chr(c)) for c in range(256) if unicodedata.category(chr(c))[0] in kinds)
+
+
+# What the split patterns of the two kinds of vocabulary come to for text in Latin-1.
+_L, _N, _S = _latin("L"), _latin("N"), "\\t-\\r \x85\xa0"
+_LATIN_BARE = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_L}]+|[{_N}]|[^{_S}{_L}{_N}]+")
+_LATIN_SPACED = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_L}]+| ?[{_N}]+| ?[^{_S}{_L}{_N}]+|[{_S}]+(?![^{_S}])|[{_S}]+")
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
 
 
 def vocabulary_text(name: str, folder: str | None = None) -> str:
@@ -45,11 +62,24 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(others)}
 
 
+class _Known(dict):
+    """Encodings by text, found when they are first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self[text] = self.encode(text)
+        return ids
+
+
 class WordEncoder:
     """Encodes texts as the library does without adding special tokens.
 
     Two kinds of vocabulary are supported: byte-level BPE whose words carry their
     leading white space, and BPE with word ends over lowered text without white space.
+    Latin-1 texts are cut into pieces, which merges never leave, by one pattern; other
+    texts into words, which the library cuts into pieces.
     """
 
     def __init__(self, vocabulary: str):
@@ -64,54 +94,51 @@ class WordEncoder:
         self.special = {t["content"]: struct.pack("<I", t["id"]) for t in settings["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self._symbols = str.maketrans(byte_symbols())
-        self.known: dict[str, bytes] = {}
-
-    def words(self, text: str) -> list[str]:
-        """The parts of a text without special tokens that can be encoded one by one."""
-        if self.spaced:
-            if any(pair in text for pair in (_INNER_SPACES[:6] if text.isascii() else _INNER_SPACES)):
-                return _SPACED_WORD.findall(text)
-            first, *rest = text.split(" ")
-            return [first, *map(" ".__add__, rest)]
-        return _SPLIT.split(text) if any(c in text for c in _CONTROLS) else text.split()
-
-    def pieces(self, word: str) -> list[str]:
-        """The parts of a word that merges never leave, in byte symbols."""
-        if word.isascii():
-            found = _ASCII_SPACED.findall(word) if self.spaced else _ASCII_BARE.findall(word.lower())
-            return found if not self.spaced and word.isprintable() else [p.translate(self._symbols) for p in found]
+        self.pieces = _Known(lambda piece: self.encode_piece(self.symbols(piece)))
+        self.words = _Known(lambda word: b"".join(map(self.encode_piece, self.cut(word))))
+
+    def symbols(self, piece: str) -> str:
+        """A piece's bytes, written as the vocabulary writes them."""
+        return piece.encode().decode("latin-1").translate(self._symbols)
+
+    def cut(self, word: str) -> list[str]:
+        """The pieces of a word, in the vocabulary's symbols."""
         if self.tokenizer.normalizer:
             word = self.tokenizer.normalizer.normalize_str(word)
         return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
 
-    def parts(self, text: str) -> list[str]:
-        """The text between special tokens, and those tokens, in turn."""
-        return self._special.split(text) if any(t in text for t in self.special) else [text]
+    def encode_piece(self, symbols: str) -> bytes:
+        ids = [token.id for token in self.tokenizer.model.tokenize(symbols)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-    def learn(self, words: list[str]) -> None:
-        """Adds the encodings of new words to ``known``, encoding each distinct piece once."""
-        pieces = [self.pieces(word) for word in words]
-        distinct = list({piece for word in pieces for piece in word})
-        encoded = dict(zip(distinct, self.encode_pieces(distinct)))
-        self.known.update((word, b"".join([encoded[p] for p in own])) for word, own in zip(words, pieces))
+    def split(self, text: str) -> tuple[_Known, list[str]]:
+        """The parts of a text without special tokens, and where their encodings are known."""
+        if _is_latin(text):
+            return self.pieces, _LATIN_SPACED.findall(text) if self.spaced else _LATIN_BARE.findall(text.lower())
+        if not self.spaced:
+            return self.words, _SPLIT.split(text) if any(c in text for c in _CONTROLS) else text.split()
+        if any(pair in text for pair in _INNER_SPACES):
+            return self.words, _SPACED_WORD.findall(text)
+        first, *rest = text.split(" ")
+        return self.words, [first, *map(" ".__add__, rest)]
 
-    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        tokenize = self.tokenizer.model.tokenize
-        ids = ([token.id for token in tokenize(piece)] for piece in pieces)
-        return [struct.pack(f"<{len(own)}I", *own) for own in ids]
+    def learn(self, parts: list[tuple[_Known, list[str]]]) -> None:
+        """Called with all parts of some texts before they are looked up."""
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        out, known = [], self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [[(self.special.get(p), p) for p in self.parts(text)] for text in texts]
-        split = [[ids if ids else self.words(part) for ids, part in parts] for parts in split]
-        new = {word for parts in split for part in parts if type(part) is list for word in part if word not in known}
-        self.learn(list(new))
-        for parts in split:
-            out.append(b"".join([p if type(p) is bytes else b"".join(map(known.__getitem__, p)) for p in parts]))
-        return out
+        if len(self.pieces) + len(self.words) > REMEMBERED_WORDS:
+            self.pieces.clear()
+            self.words.clear()
+        split = []
+        for text in texts:
+            sections = self._special.split(text) if any(t in text for t in self.special) else [text]
+            split.append([self.special.get(section) or self.split(section) for section in sections])
+        self.learn([part for parts in split for part in parts if type(part) is tuple])
+        return [
+            b"".join([part if type(part) is bytes else b"".join(map(part[0].__getitem__, part[1])) for part in parts])
+            for parts in split
+        ]
 
 
 @functools.lru_cache(maxsize=2)
