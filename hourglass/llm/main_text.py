@@ -72,12 +72,13 @@ class _Blocks(HTMLParser):
         self.kinds = dict.fromkeys(("unseen", "surrounding", "main", "link"), 0)
         self.parts: list[str] = []
         self.linked = 0
+        self.apart = False  # whether the block's own element, one that isn't nested, marks it as surrounding
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((text, self.linked, self.kinds["main"] > 0, self.kinds["surrounding"] > 0))
-        self.parts, self.linked = [], 0
+            self.blocks.append((text, self.linked, self.kinds["main"] > 0, self.apart or self.kinds["surrounding"] > 0))
+        self.parts, self.linked, self.apart = [], 0, False
 
     def kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
         if tag in UNSEEN:
@@ -103,6 +104,8 @@ class _Blocks(HTMLParser):
             self.end_block()
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
+        if tag in BLOCKS - NESTED:
+            self.apart = self.kind(tag, attrs) in ("surrounding", "unseen")
         if tag in NESTED:
             kind = self.kind(tag, attrs)
             self.open.append((tag, kind))

@@ -203,6 +203,7 @@ def near_duplicates(
     return (
         sketches.select("id", F.col("n").alias("n_shingles"), "same")
         .join(groups, "same", "left")
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        .withColumn("component_id", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")))
+        .select(F.col("id").alias(id_col), "n_shingles", "component_id")
         .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
     )

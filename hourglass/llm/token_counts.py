@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hourglass.llm.tokenizer_words import in_portions, word_encoder
+from hourglass.llm.tokenizer_words import SPACES, in_portions, word_encoder
 
 #: Characters of a chunk, and of what it shares with the next one at first.
 CHUNK = 1 << 15
@@ -41,7 +41,7 @@ def count_by_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap
         following = _token_starts(tokenizer, text, border, border + chunk + overlap)
         while True:
             both = np.intersect1d(starts[starts > border], following)
-            both = both[[text[p - 1].isspace() for p in both.tolist()]] if len(both) else both
+            both = both[[text[p - 1] in SPACES for p in both.tolist()]] if len(both) else both
             if len(both) or border + shared >= len(text):
                 break
             shared *= 2  # neither encoding is sure to be right yet: look further

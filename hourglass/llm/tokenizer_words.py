@@ -23,12 +23,11 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 600_000
 
 #: White space as the library's patterns know it; ``str.split`` also takes the controls below.
-_SPACES = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+SPACES = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
 _CONTROLS = "\x1c\x1d\x1e\x1f"
-_INNER_SPACES = [c + " " for c in _SPACES]
-_SPLIT = re.compile(f"[{_SPACES}]+")
-_SPACED_WORD = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
-
+_INNER_SPACES = [c + " " for c in SPACES]
+_SPLIT = re.compile(f"[{SPACES}]+")
+_SPACED_WORD = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 
 
 def _latin(*kinds: str) -> str:

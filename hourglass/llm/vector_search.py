@@ -54,9 +54,9 @@ def _encode(batches):
             # The cosine between a vector and its code, from which both scalars follow.
             cosine = np.minimum(np.abs(rotated).sum(axis=1) / (np.sqrt(d) * norms), 1.0)
             error = norms * np.sqrt((1 - cosine**2) / max(d - 1, 1)) / cosine
-            columns = [rows.column(0), pa.array(np.full(len(norms), d)), rows.column(1)]
+            columns = [rows.column(0), rows.column(2), pa.array(np.full(len(norms), d)), rows.column(1)]
             columns += [pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(norms / cosine), pa.array(error)]
-            yield pa.record_batch(columns, ["id", "dimensions", "vector", "code", "scale", "error"])
+            yield pa.record_batch(columns, ["id", "asks", "dimensions", "vector", "code", "scale", "error"])
 
 
 def _searcher(k: int):
@@ -108,18 +108,17 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, id_col: s
     * Rows without id, and vectors that are null, zero or hold null or non-finite
       components, take no part.  Vectors are compared with those of their own length.
     * A query with fewer candidates gets them all; repeated rows are candidates each,
-      but a repeated query id is asked once.
+      but a repeated query id is asked once, with the least of its vectors.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), is_query.alias("asks"))
     rows = rows.filter("id is not null and vector is not null")
     vector_type = rows.schema["vector"].dataType.simpleString()
-    codes = rows.select("id", "vector").mapInArrow(
-        _encode, f"id bigint, dimensions bigint, vector {vector_type}, code binary, scale double, error double"
+    codes = rows.select("id", "vector", "asks").mapInArrow(
+        _encode, f"id bigint, asks boolean, dimensions bigint, vector {vector_type}, code binary, scale double, error double"
     )
     codes = saved(codes, "vector-codes")
-    queries = rows.filter("asks").select("id", "vector").dropDuplicates(["id"])
+    queries = codes.filter("asks").groupBy("id").agg(F.min("vector").alias("vector"))
     queries = queries.withColumn("dimensions", F.size("vector").cast("bigint"))
-    queries = queries.join(codes.select("id").distinct(), "id", "left_semi")
 
     groups = -(-queries.count() // QUERIES_PER_CELL) or 1
     slices = -(-codes.count() // VECTORS_PER_CELL) or 1
