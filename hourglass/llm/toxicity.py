@@ -1,7 +1,7 @@
 """Toxicity scores by the nearest labelled examples.
 
 A bounded sample of labelled texts is held against every text by the cosine of their
-TF-IDF vectors.  The terms are character n-grams of words, picked in the sample for
+TF-IDF vectors.  The terms are character n-grams and beginnings of words, picked in the sample for
 going with the label, so that inflected and compounded forms meet.  Examples are
 indexed in blocks with each term's greatest weight per block: blocks whose bound stays
 below the k-th best similarity so far are skipped, which leaves the result exact.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 EXAMPLES_PER_LABEL = 1500
 EXAMPLE_CHARACTERS = 20_000
 GRAM = 4
+BEGINNINGS = (3, 5, 6, 7, 8)
 #: Terms are kept if chance would hardly, among all n-grams, make one go with the label so well.
 MIN_ASSOCIATION = 24.0
 MAX_TERMS = 600
@@ -38,10 +39,10 @@ _NOT_WORD = re.compile(r"[\W_]+")
 
 
 def word_terms(word: str) -> set[str]:
-    """The n-grams of a lowered word without punctuation, its ends marked."""
+    """The n-grams and beginnings of a lowered word without punctuation, its ends marked."""
     bare = _NOT_WORD.sub("", word.lower())
     marked = f"<{bare}>"
-    return {marked[i : i + GRAM] for i in range(max(1, len(marked) - GRAM + 1))} if bare else set()
+    return {marked[i : i + GRAM] for i in range(max(1, len(marked) - GRAM + 1))} | {marked[:n] for n in BEGINNINGS} if bare else set()
 
 
 @dataclass
