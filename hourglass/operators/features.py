@@ -59,6 +59,11 @@ class HoursBins:
     def classes(self) -> int:
         return len(self.inner) + 1
 
+    @property
+    def requested(self) -> int:
+        """Bins asked for; ``classes`` is lower where edges merged."""
+        return len(self.edges) - 1
+
     def label(self, hours: Column | str) -> Column:
         h = F.col(hours) if isinstance(hours, str) else hours
         out = F.lit(0)

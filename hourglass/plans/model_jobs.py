@@ -46,7 +46,7 @@ def text_nb(tables: TextTables, bins: feat.HoursBins, fit_split: str = "train")
         fit.select("row_id", "hours_class", F.col("term").alias("feature"), F.col("weight").alias("value")),
         fit_rows,
         "hours_class",
-        bins.classes,
+        bins.requested,
     )
     scored = predict_naive_bayes(
         model,
@@ -66,7 +66,7 @@ def mixed_nb(
     )
     fit = long.filter(F.col("split") == fit_split)
     fit_rows = rows.filter(F.col("split") == fit_split).select("row_id", bins.label("hours").alias("hours_class"))
-    model = fit_naive_bayes(fit, fit_rows, "hours_class", bins.classes)
+    model = fit_naive_bayes(fit, fit_rows, "hours_class", bins.requested)
     scored = predict_naive_bayes(model, long, ["split", "hours", "hours_class"])
     return model, scored
 
@@ -154,7 +154,7 @@ def random_baseline(spark: SparkSession, data_dir: str, seed: int = 42) -> DataF
     bins = feat.fit_hours_bins(rows.filter(F.col("split") == "train"), 2)
     dev = rows.filter(F.col("split") == "dev").select(
         bins.label("hours").alias("hours_class"),
-        F.floor(seeded_unit("row_id", seed, "baseline") * F.lit(bins.classes)).cast("int").alias("guess"),
+        F.floor(seeded_unit("row_id", seed, "baseline") * F.lit(bins.requested)).cast("int").alias("guess"),
     )
     return dev.agg(
         F.count("*").alias("dev_rows"),
@@ -362,7 +362,7 @@ def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     dev = setup.rows.filter(F.col("split") == "dev").select(
         "row_id",
         "hours_class",
-        F.floor(seeded_unit("row_id", 42, "baseline") * F.lit(setup.bins.classes)).cast("int").alias("prediction"),
+        F.floor(seeded_unit("row_id", 42, "baseline") * F.lit(setup.bins.requested)).cast("int").alias("prediction"),
     )
     # Every candidate's dev predictions, tagged, scored in one aggregation.
     tagged = [p.select(F.lit(n).alias("model"), "hours_class", "prediction") for n, p, _ in candidates]

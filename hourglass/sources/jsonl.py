@@ -8,12 +8,19 @@ with :func:`hourglass.operators.ordering.with_position` (no single-task sort).
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourglass.executor import ship_by_value
 from hourglass.operators.ordering import with_position
 
+ship_by_value(__name__)
+
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """NaN is not JSON: write it as null."""
@@ -47,17 +54,36 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str | None
 
 
 def ordered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, line) of every line of the text files in ``path``, line_no from 1 in file order."""
-    raw = spark.read.text(path).select(
+    """(line_no, line) of every line of the text files in ``path``, line_no from 1 in file order.
+
+    Part files are in the order of their numbers, which outgrow their five digits; others go by name.
+    """
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.expr(r"try_cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1) as bigint)").alias("_part"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    numbered = with_position(raw, ["_file", "_start", "_seq"], "_pos")
+    numbered = with_position(raw, ["_part", "_file", "_start", "_seq"], "_pos")
     return numbered.select((F.col("_pos") + 1).alias("line_no"), "line")
 
 
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _check_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passes (line_no, line) on, and fails at a line that isn't exactly one JSON value."""
+    for batch in batches:
+        for number, line in zip(batch.column(0), batch.column(1)):
+            try:
+                json.loads(line.as_py(), parse_constant=_refuse)
+            except ValueError as error:
+                raise ValueError(f"line {number} is not JSON: {error}") from None
+        yield batch
+
+
 def recompress_jsonl(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Check every line of ``source`` is one JSON value, then write it gzip-compressed in order.
 
@@ -66,14 +92,6 @@ def recompress_jsonl(spark: SparkSession, source: str, target: str) -> DataFrame
     read back, numbered from 1.
     """
     lines = ordered_lines(spark, source)
-    checked = lines.select(
-        "line_no",
-        F.when(
-            F.try_parse_json("line").isNull(),
-            F.raise_error(F.concat(F.lit("line "), F.col("line_no").cast("string"), F.lit(" is not JSON"))),
-        )
-        .otherwise(F.col("line"))
-        .alias("line"),
-    )
+    checked = lines.mapInArrow(_check_lines, lines.schema)
     checked.orderBy("line_no").select("line").write.mode("errorifexists").option("compression", "gzip").text(target)
     return ordered_lines(spark, target)

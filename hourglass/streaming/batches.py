@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.storage import read_if_present
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
@@ -28,9 +30,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty when there are none yet)."""
     full_schema = f"{schema}, batch_id bigint"
-    try:
-        df = spark.read.schema(full_schema).parquet(path)
-    except Exception:
+    df = read_if_present(spark, path, full_schema)
+    if df is None:
         return spark.createDataFrame([], full_schema)
     return df.filter(F.col("batch_id") < F.lit(batch_id))
 
