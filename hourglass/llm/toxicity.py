@@ -18,9 +18,11 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.tables import saved
+
 #: Bounds of the sample: examples per label, and characters of an example's text.
 EXAMPLES_PER_LABEL = 1500
 EXAMPLE_CHARACTERS = 20_000
@@ -109,57 +111,66 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """A model of at most ``EXAMPLES_PER_LABEL`` labelled texts per label, chosen by a hash of their ids.
 
-    Labels other than 0 and 1 are ignored, and so are labelled ids without a text.
+    Labels other than 0 and 1 are ignored, and so are labelled ids without a text;
+    of texts that share an id the least counts.  Texts stay on the executors.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
     totals = dict(marks.groupBy("label").count().collect())
     texts = docs.select(F.col(id_col).alias("id"), F.substring(F.col(text_col).cast("string"), 1, EXAMPLE_CHARACTERS).alias("text"))
-    rows = []
-    for label in (0, 1):
-        chosen = marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES_PER_LABEL)
-        rows += texts.join(F.broadcast(chosen.distinct()), "id").filter("text is not null").collect()
-    rows = sorted({(row["id"], row["label"], row["text"]) for row in rows})[: 2 * EXAMPLES_PER_LABEL]
+    chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES_PER_LABEL) for label in (0, 1)]
+    examples = texts.filter("text is not null").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
+    examples = saved(examples.groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")
+    sizes = Counter(dict(examples.groupBy("label").count().collect()))
+    total = sum(sizes.values())
 
     # Terms that more toxic than other examples hold, by how unlikely that is (G-squared).
-    known: dict[str, set[str]] = {}
-    held = {0: Counter(), 1: Counter()}
-    for _, label, text in rows:
-        found = set()
-        for word in set(text.split()):
-            if word not in known:
-                known[word] = word_terms(word)
-            found |= known[word]
-        held[label].update(found)
-    sizes = Counter(label for _, label, _ in rows)
-    strength = {t: _association(held[1][t], sizes[1], held[0][t], sizes[0]) for t in held[1]}
-    terms = sorted((t for t, g in strength.items() if g >= MIN_ASSOCIATION), key=lambda t: (-strength[t], t))[:MAX_TERMS]
+    held = examples.select("label", "text").mapInArrow(_example_terms, "label int, term string").groupBy("term")
+    held = held.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
+    held = held.withColumn("strength", _association(F.col("toxic"), sizes[1], F.col("other"), sizes[0]))
+    found = held.filter(F.col("strength") >= MIN_ASSOCIATION).orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect()
 
     share = totals.get(1, 0) / max(1, sum(totals.values()))
-    idf = np.array([math.log((1 + len(rows)) / (1 + held[0][t] + held[1][t])) + 1 for t in terms])
-    model = ToxicityModel({t: i for i, t in enumerate(terms)}, idf, [], *[np.zeros(0)] * 4, share)
-    vectors = [(i, label, *model.vector(counts)) for i, label, text in rows if (counts := model.counts(text))]
+    idf = np.array([math.log((1 + total) / (1 + t["toxic"] + t["other"])) + 1 for t in found])
+    model = ToxicityModel({t["term"]: i for i, t in enumerate(found)}, idf, [], *[np.zeros(0)] * 4, share)
+    terms = model.terms
+    counted = examples.mapInArrow(_example_counter(model), f"id {examples.schema['id'].dataType.simpleString()}, label int, counts map<int,int>")
+    vectors = [(i, label, *model.vector(counts)) for i, label, counts in counted.collect() if counts]
     vectors.sort(key=lambda v: (int(v[2][np.argmax(v[3])]), v[1], v[0]))  # similar examples share blocks
     blocks = np.zeros((-(-len(vectors) // BLOCK), len(terms), BLOCK))
     for at, (_, _, own, weights) in enumerate(vectors):
         blocks[at // BLOCK, own, at % BLOCK] = weights
     model.ids = [v[0] for v in vectors]
     model.toxic = np.array([v[1] for v in vectors], float)
-    model.vote = np.array([totals[v[1]] / sizes[v[1]] for v in vectors]) * len(rows) / max(1, sum(totals.values()))
+    model.vote = np.array([totals[v[1]] / sizes[v[1]] for v in vectors]) * total / max(1, sum(totals.values()))
     model.blocks, model.bounds = blocks, blocks.max(axis=2).T if len(vectors) else np.zeros((len(terms), 0))
-    model.known = {}
     return model
 
 
-def _association(toxic: int, all_toxic: int, other: int, all_other: int) -> float:
+def _association(toxic: Column, all_toxic: int, other: Column, all_other: int) -> Column:
     """The log-likelihood ratio of a term for the toxic examples; 0 if it goes with the others."""
-    if toxic * all_other <= other * all_toxic:
-        return 0.0
-    p = (toxic + other) / (all_toxic + all_other)
+    p = (toxic + other) / F.lit(max(1, all_toxic + all_other))
+
+    def part(k: Column, n: int) -> Column:
+        return sum(F.when(x > 0, x * F.log(x / (n * q))).otherwise(0.0) for x, q in ((k, p), (n - k, 1 - p)))
+
+    return F.when(toxic * all_other > other * all_toxic, 2 * (part(toxic, all_toxic) + part(other, all_other))).otherwise(0.0)
 
-    def part(k: int, n: int) -> float:
-        return sum(x * math.log(x / (n * q)) for x, q in ((k, p), (n - k, 1 - p)) if x and n * q)
 
-    return 2 * (part(toxic, all_toxic) + part(other, all_other))
+def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(label, term)`` for each distinct term of every example."""
+    for batch in batches:
+        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            terms = list(set().union(*map(word_terms, set(text.as_py().split()))))
+            yield pa.record_batch([pa.array(np.full(len(terms), label, np.int32)), pa.array(terms, pa.string())], ["label", "term"])
+
+
+def _example_counter(model: ToxicityModel):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [list(model.counts(text.as_py()).items()) for text in batch.column(2)]
+            yield pa.record_batch([*batch.columns[:2], pa.array(counts, pa.map_(pa.int32(), pa.int32()))], ["id", "label", "counts"])
+
+    return count
 
 
 def _scorer(shared):
