@@ -2,9 +2,10 @@
 
 Lines are hashed, and a rolling hash over neighbouring line hashes cuts a text into
 chunks, so that inserted or deleted lines move no later cut.  A line of several words
-is a chunk by itself.  Chunks that occur more than once anywhere are anchors: from each
-of them a match with the chunk's first occurrence grows in both directions as long as
-the lines agree.  Matches of enough words are compared byte by byte and removed.
+is a chunk by itself.  Chunks that occur more than once anywhere are anchors: each run
+of them that follows the chunks' first occurrences is a match, which grows in both
+directions as long as the lines agree.  Matches of enough words are compared byte by
+byte and removed.
 
 Everything is built from DataFrame functions.
 """
@@ -19,8 +20,8 @@ from hourglass.llm.tables import saved
 
 #: A line of so many words is a chunk; shorter lines are cut every second line on average.
 ANCHOR_WORDS = 8
-#: Lines by which one anchor's match can grow to each side.  Matches of neighbouring
-#: anchors merge, so this does not limit the length of a passage.
+#: Lines by which a run of anchors can grow to each side.  Matches of neighbouring
+#: runs merge, so this does not limit the length of a passage.
 REACH = 16
 
 _CUTS = f"""
@@ -33,12 +34,11 @@ _CHUNKS = """
 """
 
 
-def _agreeing(step: int, here: str, there: str) -> str:
-    """SQL for the number of lines that agree from two positions on, forwards or backwards."""
-    mine, other = f"get(hashes, {here} + {step} * i)", f"get(origin_hashes, {there} + {step} * i)"
-    inside = f"{here} + {step} * i >= 0 and {there} + {step} * i >= 0"
-    stop = f"not coalesce({inside} and {mine} = {other}, false)"
-    return f"coalesce(array_min(filter(sequence(0, {REACH - 1}), i -> {stop})), {REACH})"
+def _agreeing(lines: str, there: str, step: int) -> str:
+    """SQL for how many of ``lines`` agree with those of the first occurrence from ``there`` on."""
+    other = f"if({there} + {step} * i >= 0, get(origin_hashes, {there} + {step} * i), null)"
+    agree = f"transform({lines}, (line, i) -> coalesce(line = {other}, false))"
+    return f"coalesce(nullif(array_position({agree}, false), 0) - 1, size({lines}))"
 
 
 def drop_repeated_passages(
@@ -55,8 +55,9 @@ def drop_repeated_passages(
     * Rows without an id are returned as they are and are no source of matches.
     * Rows that repeat an id and a text are the same document and don't remove each other.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = rows.filter("id is not null and text is not null").select("id", F.split("text", "\n").alias("lines"))
+    text = F.col("row")[text_col].cast("string")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    texts = rows.select("id", F.split(text, "\n").alias("lines")).dropna()
     lines = saved(
         texts.select(
             "id",
@@ -72,19 +73,28 @@ def drop_repeated_passages(
     )
     origins = chunks.groupBy("key").agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("times"))
     repeats = chunks.join(origins.filter("times > 1"), "key").filter("struct(id, first) != origin")
-    repeats = repeats.select("id", "first", "last", F.col("origin.id").alias("origin_id"), F.col("origin.first").alias("origin_first"))
-
-    shift = F.col("origin_first") - F.col("first")
-    matches = (
-        saved(repeats.distinct(), "repeated-chunks")
-        .join(lines, "id")
-        .join(lines.select(F.col("id").alias("origin_id"), F.col("hashes").alias("origin_hashes")), "origin_id")
-        .withColumn("begin", F.expr(f"first - {_agreeing(-1, 'first - 1', 'origin_first - 1')}"))
-        .withColumn("end", F.expr(f"last + {_agreeing(1, 'last', 'origin_first + last - first')}"))
-        .filter(F.expr(f"aggregate(slice(sizes, begin + 1, end - begin), 0, (a, b) -> a + b) >= {int(min_words)}"))
-        .select("id", "origin_id", shift.alias("shift"), "begin", "end")
+    shift = F.col("origin.first") - F.col("first")
+    runs = repeats.select(
+        "id", F.col("origin.id").alias("origin_id"), shift.alias("shift"), F.col("first").alias("begin"), F.col("last").alias("end")
     )
-    matches = merged_spans(matches, ["id", "origin_id", "shift"])
+    runs = saved(merged_spans(runs, ["id", "origin_id", "shift"]), "repeated-chunks")
+
+    # Only the lines around a run travel to its first occurrence, the nearest first.
+    around = runs.join(lines, "id").select(
+        *runs.columns,
+        F.expr(f"reverse(slice(hashes, greatest(begin - {REACH}, 0) + 1, least(begin, {REACH})))").alias("before"),
+        F.expr(f"slice(hashes, end + 1, {REACH})").alias("after"),
+    )
+    grown = around.join(lines.select(F.col("id").alias("origin_id"), F.col("hashes").alias("origin_hashes")), "origin_id")
+    grown = grown.select(
+        "id",
+        "origin_id",
+        "shift",
+        F.expr(f"begin - {_agreeing('before', 'begin + shift - 1', -1)}").cast("int").alias("begin"),
+        F.expr(f"end + {_agreeing('after', 'end + shift', 1)}").cast("int").alias("end"),
+    )
+    matches = merged_spans(grown, ["id", "origin_id", "shift"]).join(lines.select("id", "sizes"), "id")
+    matches = matches.filter(F.expr(f"aggregate(slice(sizes, begin + 1, end - begin), 0, (a, b) -> a + b) >= {int(min_words)}"))
     matches = saved(matches.select("id", "begin", "end", "origin_id", (F.col("begin") + F.col("shift")).alias("origin_begin")), "matches")
 
     # The first occurrences' own text goes along, so that equal hashes alone remove nothing.
@@ -104,9 +114,9 @@ def drop_repeated_passages(
     kept = "filter(lines, (line, i) -> not exists(removed, r -> i >= r.begin and i < r.end))"
     cleaned = (
         rows.join(claims, "id", "left")
-        .withColumn("lines", F.when(F.col("claims").isNotNull(), F.split("text", "\n")))
+        .withColumn("lines", F.when(F.col("claims").isNotNull(), F.split(text, "\n")))
         .withColumn("removed", F.expr(f"coalesce(array_sort({bare}), array())"))
-        .withColumn("cleaned", F.when(F.size("removed") > 0, F.expr(f"array_join({kept}, '\\n')")).otherwise(F.col("text")))
+        .withColumn("cleaned", F.when(F.size("removed") > 0, F.expr(f"array_join({kept}, '\\n')")).otherwise(text))
     )
     columns = [F.col("cleaned").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]
     return cleaned.select(*columns, F.col("removed").alias("removed_lines"))
