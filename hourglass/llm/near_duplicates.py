@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hourglass.llm.components import connected_components
 from hourglass.llm.tables import saved
 from hourglass.llm.words import NOT_WHITE_SPACE, mixed, ngram_hashes, word_hashes
+from hourglass.operators.joins import join_lookup
 
 #: A document as similar as the threshold misses every bucket with a probability of
 #: about 0.0005 at 0.85 and 0.01 at 0.8.
@@ -163,7 +164,7 @@ def near_duplicates(
     entries = sketches.join(groups, ["id", "same"]).select(F.explode("buckets").alias("bucket"), "id", "n").distinct()
     entries = saved(_open_buckets(entries.withColumn("component", F.col("id"))), "near-duplicates")
     sets = saved(
-        texts.join(entries.select("id").distinct(), "id", "left_semi")
+        join_lookup(texts, entries.select("id").distinct(), "id", "left_semi")
         .mapInArrow(_set_writer(shingle_words), f"id {id_type}, shingles binary")
         .filter("length(shingles) > 0"),
         "near-duplicates",
@@ -184,8 +185,14 @@ def near_duplicates(
             .filter(100 * F.least("n", "lead_n") >= min_percent * F.greatest("n", "lead_n"))
             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
             .distinct()
-            .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
+        )
+        pairs = saved(pairs, "near-duplicates")
+        # Later rounds compare few documents, so only the sets of those move.
+        met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        own = join_lookup(sets, met, "id", "left_semi")
+        pairs = (
+            pairs.join(own.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(own.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
             .select("a", "b", "x", "y")
         )
         links = saved(pairs.mapInArrow(_confirmer(min_percent), f"a {id_type}, b {id_type}"), "near-duplicates")
