@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.spans import merged_spans
 from hourglass.llm.tables import saved
+from hourglass.operators.joins import join_lookup
 
 #: A line of so many words is a chunk; shorter lines are cut every second line on average.
 ANCHOR_WORDS = 8
@@ -100,7 +101,8 @@ def drop_repeated_passages(
     # The first occurrences' own text goes along, so that equal hashes alone remove nothing.
     passage = F.expr("array_join(slice(lines, origin_begin + 1, length), '\\n')")
     wanted = matches.select("origin_id", "origin_begin", (F.col("end") - F.col("begin")).alias("length")).distinct()
-    passages = wanted.join(texts.withColumnRenamed("id", "origin_id"), "origin_id").select(
+    originals = join_lookup(texts.withColumnRenamed("id", "origin_id"), wanted.select("origin_id").distinct(), "origin_id", "left_semi")
+    passages = wanted.join(originals, "origin_id").select(
         "origin_id", "origin_begin", "length", passage.alias("passage")
     )
     claims = (
