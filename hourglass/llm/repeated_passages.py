@@ -1,11 +1,12 @@
-"""Removal of passages that were seen before, found as content-defined chunks of lines.
+"""Removal of passages that were seen before, found as content-defined spans of lines.
 
-Lines are hashed, and a rolling hash over neighbouring line hashes cuts a text into
-chunks, so that inserted or deleted lines move no later cut.  A line of several words
-is a chunk by itself.  Chunks that occur more than once anywhere are anchors: each run
-of them that follows the chunks' first occurrences is a match, which grows in both
-directions as long as the lines agree.  Matches of enough words are compared byte by
-byte and removed.
+From every line on, the shortest span of lines with enough words is hashed, and up to
+every line the shortest one that ends there.  Where such spans begin and end depends on
+their own lines only, so inserted or deleted lines elsewhere change none of them.  Any
+passage of enough words is made up of these spans: it is repeated exactly where each of
+them has an earlier occurrence, whatever documents their single lines occur in first.
+Neighbouring spans with neighbouring first occurrences become one match, whose text is
+compared by SHA-256 before it is removed.
 
 Everything is built from DataFrame functions.
 """
@@ -19,27 +20,43 @@ from hourglass.llm.spans import merged_spans
 from hourglass.llm.tables import saved
 from hourglass.operators.joins import join_lookup
 
-#: A line of so many words is a chunk; shorter lines are cut every second line on average.
-ANCHOR_WORDS = 8
-#: Lines by which a run of anchors can grow to each side.  Matches of neighbouring
-#: runs merge, so this does not limit the length of a passage.
-REACH = 16
 
-_CUTS = f"""
-    filter(sequence(0, size(hashes) - 1), i ->
-        i = 0 or get(sizes, i) >= {ANCHOR_WORDS} or get(sizes, i - 1) >= {ANCHOR_WORDS}
-        or pmod(xxhash64(get(hashes, i - 1), get(hashes, i)), 2) = 0)
-"""
-_CHUNKS = """
-    transform(cuts, (cut, k) -> named_struct('first', cut, 'last', coalesce(get(cuts, k + 1), size(hashes))))
-"""
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
+def _shortest_spans(min_words: int) -> str:
+    """SQL for the shortest spans of at least ``min_words`` words from each line on and up to each line.
+
+    ``sizes`` has the words of each line.  ``owners`` names the line of each word, and
+    ``past`` the number of words before each line and, at its end, of all lines.
+    """
+    owners = "flatten(transform(sizes, (words, i) -> array_repeat(i, words)))"
+    marked = "flatten(transform(sizes, (words, i) -> array_repeat(i, words + 1)))"
+    firsts = _let("marked", marked, "filter(sequence(0, size(marked) - 1), w -> w = 0 or get(marked, w) != get(marked, w - 1))")
+    past = f"concat(transform({firsts}, (first, i) -> first - i), array(size(owners)))"
+    ends = f"transform(sizes, (words, i) -> get(owners, get(past, i) + {min_words - 1}) + 1)"
+    spans = f"""
+        concat(
+            filter(transform(ends, (e, i) -> named_struct('begin', i, 'end', e)), s -> s.end is not null),
+            filter(
+                transform(sizes, (words, i) -> named_struct('begin', get(owners, get(past, i + 1) - {min_words}), 'end', i + 1)),
+                s -> s.begin is not null and get(ends, s.begin) != s.end
+            )
+        )
+    """
+    return _let("owners", owners, _let("past", past, _let("ends", ends, spans)))
 
 
-def _agreeing(lines: str, there: str, step: int) -> str:
-    """SQL for how many of ``lines`` agree with those of the first occurrence from ``there`` on."""
-    other = f"if({there} + {step} * i >= 0, get(origin_hashes, {there} + {step} * i), null)"
-    agree = f"transform({lines}, (line, i) -> coalesce(line = {other}, false))"
-    return f"coalesce(nullif(array_position({agree}, false), 0) - 1, size({lines}))"
+#: Sorted stretches with overlapping and touching ones made one.
+_MERGED = """
+    aggregate({spans}, cast(array() as array<struct<begin: int, end: int>>), (done, s) ->
+        if(s.begin <= get(done, size(done) - 1).end,
+            concat(slice(done, 1, size(done) - 1), array(named_struct(
+                'begin', get(done, size(done) - 1).begin, 'end', greatest(get(done, size(done) - 1).end, s.end)))),
+            concat(done, array(s))))
+"""
 
 
 def drop_repeated_passages(
@@ -49,7 +66,7 @@ def drop_repeated_passages(
 
     A passage is a run of whole lines with at least ``min_words`` words, separated by
     white space.  Its first occurrence, by id and then by line, stays; every other one
-    is removed.  ``removed_lines`` lists the removed stretches as ``[begin, end)`` line
+    that doesn't overlap it is removed.  ``removed_lines`` lists the removed stretches as ``[begin, end)`` line
     numbers from 0; it replaces an input column of that name.
 
     * One row comes back per input row with all its columns; a null text stays null.
@@ -68,56 +85,34 @@ def drop_repeated_passages(
         "lines",
     )
 
-    chunks = lines.withColumn("cuts", F.expr(_CUTS)).select("id", "hashes", F.explode(F.expr(_CHUNKS)).alias("chunk"))
-    chunks = chunks.select(
-        "id", "chunk.first", "chunk.last", F.expr("xxhash64(slice(hashes, chunk.first + 1, chunk.last - chunk.first))").alias("key")
-    )
-    origins = chunks.groupBy("key").agg(F.min(F.struct("id", "first")).alias("origin"), F.count("*").alias("times"))
-    repeats = chunks.join(origins.filter("times > 1"), "key").filter("struct(id, first) != origin")
-    shift = F.col("origin.first") - F.col("first")
-    runs = repeats.select(
-        "id", F.col("origin.id").alias("origin_id"), shift.alias("shift"), F.col("first").alias("begin"), F.col("last").alias("end")
-    )
-    runs = saved(merged_spans(runs, ["id", "origin_id", "shift"]), "repeated-chunks")
-
-    # Only the lines around a run travel to its first occurrence, the nearest first.
-    around = runs.join(lines, "id").select(
-        *runs.columns,
-        F.expr(f"reverse(slice(hashes, greatest(begin - {REACH}, 0) + 1, least(begin, {REACH})))").alias("before"),
-        F.expr(f"slice(hashes, end + 1, {REACH})").alias("after"),
-    )
-    grown = around.join(lines.select(F.col("id").alias("origin_id"), F.col("hashes").alias("origin_hashes")), "origin_id")
-    grown = grown.select(
-        "id",
-        "origin_id",
-        "shift",
-        F.expr(f"begin - {_agreeing('before', 'begin + shift - 1', -1)}").cast("int").alias("begin"),
-        F.expr(f"end + {_agreeing('after', 'end + shift', 1)}").cast("int").alias("end"),
-    )
-    matches = merged_spans(grown, ["id", "origin_id", "shift"]).join(lines.select("id", "sizes"), "id")
-    matches = matches.filter(F.expr(f"aggregate(slice(sizes, begin + 1, end - begin), 0, (a, b) -> a + b) >= {int(min_words)}"))
+    spans = lines.select("id", "hashes", F.explode(F.expr(_shortest_spans(max(1, int(min_words))))).alias("span"))
+    spans = spans.select("id", "span.begin", "span.end", F.expr("xxhash64(slice(hashes, span.begin + 1, span.end - span.begin))").alias("key"))
+    origins = spans.groupBy("key").agg(F.min(F.struct("id", "begin")).alias("origin"), F.count("*").alias("times"))
+    repeats = spans.join(origins.filter("times > 1"), "key")
+    repeats = repeats.filter("id != origin.id or origin.begin + end - begin <= begin")
+    shift = F.col("origin.begin") - F.col("begin")
+    repeats = repeats.select("id", F.col("origin.id").alias("origin_id"), shift.alias("shift"), "begin", "end")
+    matches = merged_spans(repeats, ["id", "origin_id", "shift"])
     matches = saved(matches.select("id", "begin", "end", "origin_id", (F.col("begin") + F.col("shift")).alias("origin_begin")), "matches")
 
-    # The first occurrences' own text goes along, so that equal hashes alone remove nothing.
-    passage = F.expr("array_join(slice(lines, origin_begin + 1, length), '\\n')")
+    # The digest of the first occurrence's own text goes along, so that equal short hashes alone remove nothing.
+    digest = F.expr("sha2(array_join(slice(lines, origin_begin + 1, length), '\\n'), 256)")
     wanted = matches.select("origin_id", "origin_begin", (F.col("end") - F.col("begin")).alias("length")).distinct()
     originals = join_lookup(texts.withColumnRenamed("id", "origin_id"), wanted.select("origin_id").distinct(), "origin_id", "left_semi")
-    passages = wanted.join(originals, "origin_id").select(
-        "origin_id", "origin_begin", "length", passage.alias("passage")
-    )
+    passages = wanted.join(originals, "origin_id").select("origin_id", "origin_begin", "length", digest.alias("digest"))
     claims = (
         matches.withColumn("length", F.col("end") - F.col("begin"))
         .join(passages, ["origin_id", "origin_begin", "length"])
         .groupBy("id")
-        .agg(F.collect_set(F.struct("begin", "end", "passage")).alias("claims"))
+        .agg(F.collect_set(F.struct("begin", "end", "digest")).alias("claims"))
     )
-    checked = "filter(claims, c -> array_join(slice(lines, c.begin + 1, c.end - c.begin), '\\n') = c.passage)"
-    bare = f"transform({checked}, c -> named_struct('begin', c.begin, 'end', c.end))"
+    checked = "filter(claims, c -> sha2(array_join(slice(lines, c.begin + 1, c.end - c.begin), '\\n'), 256) = c.digest)"
+    bare = f"array_sort(transform({checked}, c -> named_struct('begin', c.begin, 'end', c.end)))"
     kept = "filter(lines, (line, i) -> not exists(removed, r -> i >= r.begin and i < r.end))"
     cleaned = (
         rows.join(claims, "id", "left")
         .withColumn("lines", F.when(F.col("claims").isNotNull(), F.split(text, "\n")))
-        .withColumn("removed", F.expr(f"coalesce(array_sort({bare}), array())"))
+        .withColumn("removed", F.expr(f"coalesce({_MERGED.format(spans=bare)}, array())"))
         .withColumn("cleaned", F.when(F.size("removed") > 0, F.expr(f"array_join({kept}, '\\n')")).otherwise(text))
     )
     columns = [F.col("cleaned").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c != "removed_lines"]

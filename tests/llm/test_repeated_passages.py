@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -32,6 +33,28 @@ def test_all_but_the_first_occurrence_go(spark, count, words):
         assert result[i] == ("\n".join(lines(f"a{i}", i, 5) + lines(f"b{i}", 2, 12)), [(i, i + count)])
 
 
+def test_passage_whose_lines_first_occur_in_different_texts(spark):
+    a, b, c = lines("p", 3, 20)
+    passage = "\n".join([a, b, c])
+    texts = {1: a, 2: b, 3: c, 10: f"ten\n{passage}", 20: f"{passage}\ntwenty"}
+    assert cleaned(spark, texts) == {i: (t, []) for i, t in texts.items()} | {20: ("twenty", [(0, 3)])}
+
+
+def test_every_repeated_span_of_random_texts_is_found(spark):
+    pick = random.Random(5)
+    kinds = ["", *(" ".join([f"w{n}"] * n) for n in (1, 2, 3, 5, 9))]
+    texts = {i: [pick.choice(kinds) for _ in range(pick.randint(1, 14))] for i in range(60)}
+    spans = [(i, b, e) for i, t in texts.items() for b in range(len(t)) for e in range(b + 1, len(t) + 1)]
+    first, expected = {}, {i: set() for i in texts}
+    for i, b, e in spans:
+        origin, begin = first.setdefault(tuple(texts[i][b:e]), (i, b))
+        if len(" ".join(texts[i][b:e]).split()) >= 12 and (origin != i or begin + e - b <= b):
+            expected[i].update(range(b, e))
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id int, text string")
+    found = {r["doc_id"]: {n for s in r["removed_lines"] for n in range(*s)} for r in drop_repeated_passages(docs, min_words=12).collect()}
+    assert found == expected and any(expected.values())
+
+
 def test_short_passages_and_odd_texts_stay(spark):
     short = "\n".join(lines("s", 4, 12))
     texts = {1: f"{short}\none", 2: f"two\n{short}", 3: None, 4: "", 5: "\n\n\n", 6: "\n\n\n", 7: "x", 8: "x\r\n"}
