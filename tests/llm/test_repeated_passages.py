@@ -40,6 +40,12 @@ def test_passage_whose_lines_first_occur_in_different_texts(spark):
     assert cleaned(spark, texts) == {i: (t, []) for i, t in texts.items()} | {20: ("twenty", [(0, 3)])}
 
 
+def test_blocks_of_one_short_line_keep_their_first_fifty_words(spark):
+    texts = {1: "\n".join(["same line"] * 180), 2: "\n".join(["other", *["same line"] * 30, "end"])}
+    kept = "\n".join(["same line"] * 25)
+    assert cleaned(spark, texts) == {1: (kept, [(25, 180)]), 2: ("other\nend", [(1, 31)])}
+
+
 def test_every_repeated_span_of_random_texts_is_found(spark):
     pick = random.Random(5)
     kinds = ["", *(" ".join([f"w{n}"] * n) for n in (1, 2, 3, 5, 9))]
