@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from hourglass.llm.tables import saved
 
-#: Bounds of the sample: examples per label, and characters of an example's text.
+#: Bound of the sample.
 EXAMPLES_PER_LABEL = 1500
-EXAMPLE_CHARACTERS = 20_000
 GRAM = 4
 BEGINNINGS = (3, 5, 6, 7, 8)
 #: Terms are kept if chance would hardly, among all n-grams, make one go with the label so well.
@@ -116,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
     totals = dict(marks.groupBy("label").count().collect())
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(F.col(text_col).cast("string"), 1, EXAMPLE_CHARACTERS).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES_PER_LABEL) for label in (0, 1)]
     examples = texts.filter("text is not null").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
     examples = saved(examples.groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")

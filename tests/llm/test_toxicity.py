@@ -50,3 +50,11 @@ def test_odd_rows_and_no_labels(spark, tables, model):
     assert [r["score"] for r in toxicity_scores(rows, model).collect()] == [model.share] * 4
     none = fit_toxicity(tables[0], tables[1].limit(0))
     assert {r["score"] for r in toxicity_scores(rows, none).collect()} == {0.0}
+
+
+def test_examples_are_read_to_their_end(spark):
+    """Texts made up for this test, whose one telling word follows 24,000 harmless characters."""
+    rows = [(i, "calm " * 4800 + ("grumblefoo" if i % 3 == 0 else "pleasant"), int(i % 3 == 0)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(docs, docs)
+    assert model.score("you grumblefoo")[0] >= 0.5 > model.score("calm pleasant")[0]
