@@ -1,16 +1,15 @@
 """Toxicity scores by the nearest labelled examples.
 
 A bounded sample of labelled texts is held against every text by the cosine of their
-TF-IDF vectors.  The terms are character n-grams and beginnings of words, picked in the sample for
-going with the label, so that inflected and compounded forms meet.  Examples are
-indexed in blocks with each term's greatest weight per block: blocks whose bound stays
-below the k-th best similarity so far are skipped, which leaves the result exact.
-The neighbours vote by similarity, and come back as evidence.
+TF-IDF vectors.  The terms are all character n-grams and beginnings of words in the
+sample, so that inflected and compounded forms meet.  A term weighs more the more surely
+it goes with a label, but none is left out.  Terms that many examples hold are kept as
+a dense table and the others as posting lists; together they give the similarity to
+every example.  The neighbours vote by similarity, and come back as evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.tables import saved
@@ -27,14 +26,14 @@ from hourglass.llm.tables import saved
 EXAMPLES_PER_LABEL = 1500
 GRAM = 4
 BEGINNINGS = (3, 5, 6, 7, 8)
-#: Terms are kept if chance would hardly, among all n-grams, make one go with the label so well.
-MIN_ASSOCIATION = 24.0
-MAX_TERMS = 600
 NEIGHBOURS = 15
-BLOCK = 64
+#: Terms that at least this share of the examples hold are kept as a dense table.
+COMMON = 1 / 6
+#: Texts that are held against the examples at once.
+TOGETHER = 64
 #: Weight of the labels' overall share in a score, as if it were so similar a neighbour.
 PRIOR_WEIGHT = 0.05
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 200_000
 
 _NOT_WORD = re.compile(r"[\W_]+")
 
@@ -47,64 +46,99 @@ def word_terms(word: str) -> set[str]:
 
 
 @dataclass
-class ToxicityModel:
-    """Terms, labelled examples and their block-wise index; of bounded size."""
+class Terms:
+    """Numbered terms, and those of the words met so far."""
 
-    terms: dict[str, int]
-    idf: np.ndarray
-    ids: list
-    toxic: np.ndarray
-    vote: np.ndarray  # of an example, by how rare its label is outside the sample
-    blocks: np.ndarray  # block, term, example in the block: TF-IDF weight
-    bounds: np.ndarray  # term, block: greatest weight
-    share: float
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict)
-    answers: dict[bytes, tuple] = field(default_factory=dict)
+    numbers: dict[str, int]
+    known: dict[str, np.ndarray] = field(default_factory=dict)
 
-    def counts(self, text: str) -> Counter:
-        """How often each known term occurs in a whole text."""
-        known, words = self.known, text.split()
+    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a whole text in order, and how often each occurs."""
+        known, words = self.known, Counter(text.split())
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        for word in set(words):
+        for word in words:
             if word not in known:
-                known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
-        return Counter(term for found in map(known.__getitem__, words) if found for term in found)
+                known[word] = np.array([self.numbers[t] for t in word_terms(word) if t in self.numbers], np.int32)
+        found = [known[word] for word in words]
+        if not found:
+            return np.zeros(0, np.int32), np.zeros(0)
+        terms, at = np.unique(np.concatenate(found), return_inverse=True)
+        return terms, np.bincount(at, np.repeat(list(words.values()), [len(f) for f in found]), len(terms))
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of a unit vector."""
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + math.log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / np.linalg.norm(weights)
 
-    def neighbours(self, terms: np.ndarray, weights: np.ndarray) -> list[tuple[float, int]]:
+@dataclass
+class ToxicityModel:
+    """Terms, labelled examples and their index; bounded by the sample."""
+
+    terms: Terms
+    weights: np.ndarray  # of a term: IDF times association with a label
+    ids: list
+    toxic: np.ndarray
+    vote: np.ndarray  # of an example, by how rare its label is outside the sample
+    share: float
+    starts: np.ndarray = None  # term t has the postings from starts[t] to starts[t + 1]
+    holders: np.ndarray = None  # of a posting: the example
+    values: np.ndarray = None  # of a posting: the term's weight in the example
+    rows: np.ndarray = None  # of a term: its row in the dense table, or -1
+    table: np.ndarray | None = None
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a unit vector; of none if no term weighs anything."""
+        weights = (1 + np.log(counts)) * self.weights[terms]
+        terms, weights = terms[weights > 0], weights[weights > 0]
+        return terms, weights / np.linalg.norm(weights) if len(weights) else weights
+
+    def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Takes in the examples' vectors."""
+        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int32)
+        order = np.argsort(terms, kind="stable")
+        self.holders = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])[order]
+        self.values = np.concatenate([w for _, w in vectors])[order] if vectors else np.zeros(0)
+        held = np.bincount(terms, minlength=len(self.weights))
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+        common = held >= max(1, COMMON * len(vectors))
+        self.rows = np.where(common, np.cumsum(common) - 1, -1)
+
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all postings of ``terms``, and how many each term has."""
+        sizes = self.starts[terms + 1] - self.starts[terms]
+        return np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of every vector with every example."""
+        if self.table is None:  # made where it is used, as it is larger than its postings
+            common = np.flatnonzero(self.rows >= 0)
+            at, sizes = self._postings(common)
+            self.table = np.zeros((len(common), len(self.ids)))
+            self.table[np.repeat(np.arange(len(common)), sizes), self.holders[at]] = self.values[at]
+        shared = np.zeros((len(vectors), len(self.table)))
+        for own, (terms, weights) in zip(shared, vectors):
+            rows = self.rows[terms]
+            own[rows[rows >= 0]] = weights[rows >= 0]
+        similar = shared @ self.table
+        for own, (terms, weights) in zip(similar, vectors):
+            rare = self.rows[terms] < 0
+            at, sizes = self._postings(terms[rare])
+            own += np.bincount(self.holders[at], self.values[at] * np.repeat(weights[rare], sizes), len(self.ids))
+        return similar.round(12)
+
+    def neighbours(self, similar: np.ndarray) -> np.ndarray:
         """The most similar examples, best first; equal ones in the order of the sample."""
-        bounds = weights @ self.bounds[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < best[-1][0] - 1e-9:
-                break
-            similar = (weights @ self.blocks[block, terms]).round(12)
-            found = np.flatnonzero(similar > 0)
-            best += [(s, block * BLOCK + i) for s, i in zip(similar[found].tolist(), found.tolist())]
-            best = sorted(best, key=lambda x: (-x[0], x[1]))[:NEIGHBOURS]
-        return best
-
-    def score(self, text: str) -> tuple[float, list[tuple[float, int]]]:
-        """The share of toxic votes, and the neighbours that cast them."""
-        counts = self.counts(text)
-        if not counts:
-            return self.share, []
-        key = repr(sorted(counts.items())).encode()
-        if key not in self.answers:
-            if len(self.answers) > 20_000:
-                self.answers.clear()
-            best = self.neighbours(*self.vector(counts))
-            at = np.array([i for _, i in best], np.int64)
-            votes = np.array([s for s, _ in best]) * self.vote[at]
-            toxic = PRIOR_WEIGHT * self.share + float(votes @ self.toxic[at])
-            self.answers[key] = toxic / (PRIOR_WEIGHT + float(votes.sum())), best
-        return self.answers[key]
+        least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0
+        near = np.flatnonzero((similar >= least) & (similar > 0))
+        return near[np.argsort(-similar[near], kind="stable")][:NEIGHBOURS]
+
+    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """For each text the share of toxic votes, and the neighbours that cast them."""
+        for first in range(0, len(texts), TOGETHER):
+            vectors = [self.vector(*self.terms.counts(text)) for text in texts[first : first + TOGETHER]]
+            for similar in self.similarities(vectors):
+                best = self.neighbours(similar)
+                votes = similar[best] * self.vote[best]
+                toxic = PRIOR_WEIGHT * self.share + float(votes @ self.toxic[best])
+                score = toxic / (PRIOR_WEIGHT + float(votes.sum())) if len(best) else self.share
+                yield score, list(zip(similar[best].tolist(), best.tolist()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -122,52 +156,68 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sizes = Counter(dict(examples.groupBy("label").count().collect()))
     total = sum(sizes.values())
 
-    # Terms that more toxic than other examples hold, by how unlikely that is (G-squared).
-    held = examples.select("label", "text").mapInArrow(_example_terms, "label int, term string").groupBy("term")
-    held = held.agg(F.count_if(F.col("label") == 1).alias("toxic"), F.count_if(F.col("label") == 0).alias("other"))
-    held = held.withColumn("strength", _association(F.col("toxic"), sizes[1], F.col("other"), sizes[0]))
-    found = held.filter(F.col("strength") >= MIN_ASSOCIATION).orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect()
-
+    numbers = examples.select("text").mapInArrow(_example_terms, "term string").distinct().toArrow().column(0).to_pylist()
+    terms = Terms({term: i for i, term in enumerate(sorted(numbers))})
+    shared = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by the sample
+    id_type = examples.schema["id"].dataType.simpleString()
+    counted = examples.mapInArrow(_example_counter(shared), f"id {id_type}, label int, terms binary, counts binary").collect()
+    counted = sorted((i, label, np.frombuffer(own, np.int32), np.frombuffer(counts)) for i, label, own, counts in counted if own)
+
+    # How many of all texts hold each term; the number after the last term stands for the texts themselves.
+    held = texts.select("text").dropna().mapInArrow(_text_counter(shared), "term int, texts bigint")
+    held = held.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    frequency = np.zeros(len(numbers) + 1)
+    frequency[held.column(0).to_numpy()] = held.column(1).to_numpy()
+    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
+    by_label = [np.zeros(len(numbers)), np.zeros(len(numbers))]
+    for _, label, own, _ in counted:
+        by_label[label][own] += 1
+
+    toxic = np.array([label for _, label, _, _ in counted], float)
+    vote = np.array([totals[label] / sizes[label] for _, label, _, _ in counted]) * total / max(1, sum(totals.values()))
     share = totals.get(1, 0) / max(1, sum(totals.values()))
-    idf = np.array([math.log((1 + total) / (1 + t["toxic"] + t["other"])) + 1 for t in found])
-    model = ToxicityModel({t["term"]: i for i, t in enumerate(found)}, idf, [], *[np.zeros(0)] * 4, share)
-    terms = model.terms
-    counted = examples.mapInArrow(_example_counter(model), f"id {examples.schema['id'].dataType.simpleString()}, label int, counts map<int,int>")
-    vectors = [(i, label, *model.vector(counts)) for i, label, counts in counted.collect() if counts]
-    vectors.sort(key=lambda v: (int(v[2][np.argmax(v[3])]), v[1], v[0]))  # similar examples share blocks
-    blocks = np.zeros((-(-len(vectors) // BLOCK), len(terms), BLOCK))
-    for at, (_, _, own, weights) in enumerate(vectors):
-        blocks[at // BLOCK, own, at % BLOCK] = weights
-    model.ids = [v[0] for v in vectors]
-    model.toxic = np.array([v[1] for v in vectors], float)
-    model.vote = np.array([totals[v[1]] / sizes[v[1]] for v in vectors]) * total / max(1, sum(totals.values()))
-    model.blocks, model.bounds = blocks, blocks.max(axis=2).T if len(vectors) else np.zeros((len(terms), 0))
+    model = ToxicityModel(terms, idf * _association(by_label[1], sizes[1], by_label[0], sizes[0]), [c[0] for c in counted], toxic, vote, share)
+    model.index([model.vector(own, counts) for _, _, own, counts in counted])
     return model
 
 
-def _association(toxic: Column, all_toxic: int, other: Column, all_other: int) -> Column:
-    """The log-likelihood ratio of a term for the toxic examples; 0 if it goes with the others."""
-    p = (toxic + other) / F.lit(max(1, all_toxic + all_other))
+def _association(toxic: np.ndarray, all_toxic: int, other: np.ndarray, all_other: int) -> np.ndarray:
+    """How unlikely it is that terms are spread over the labels so by chance (G-squared)."""
+    p = (toxic + other) / max(1, all_toxic + all_other)
 
-    def part(k: Column, n: int) -> Column:
-        return sum(F.when(x > 0, x * F.log(x / (n * q))).otherwise(0.0) for x, q in ((k, p), (n - k, 1 - p)))
+    def part(k: np.ndarray, n: int) -> np.ndarray:
+        return sum(x * np.log(np.where(x > 0, x, 1) / np.where(x > 0, n * q, 1)) for x, q in ((k, p), (n - k, 1 - p)))
 
-    return F.when(toxic * all_other > other * all_toxic, 2 * (part(toxic, all_toxic) + part(other, all_other))).otherwise(0.0)
+    return np.maximum(2 * (part(toxic, all_toxic) + part(other, all_other)), 0)
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(label, term)`` for each distinct term of every example."""
+    """Each distinct term of a batch of examples."""
     for batch in batches:
-        for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            terms = list(set().union(*map(word_terms, set(text.as_py().split()))))
-            yield pa.record_batch([pa.array(np.full(len(terms), label, np.int32)), pa.array(terms, pa.string())], ["label", "term"])
+        words = set().union(*(text.as_py().split() for text in batch.column(0)))
+        yield pa.record_batch([pa.array(list(set().union(*map(word_terms, words))), pa.string())], ["term"])
+
+
+def _example_counter(shared):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shared.value.counts(text.as_py()) for text in batch.column(2)]
+            parts = [pa.array([part[k].tobytes() for part in found], pa.binary()) for k in (0, 1)]
+            yield pa.record_batch([*batch.columns[:2], *parts], ["id", "label", "terms", "counts"])
+
+    return count
 
 
-def _example_counter(model: ToxicityModel):
+def _text_counter(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms: Terms = shared.value
+        held = np.zeros(len(terms.numbers) + 1, np.int64)
         for batch in batches:
-            counts = [list(model.counts(text.as_py()).items()) for text in batch.column(2)]
-            yield pa.record_batch([*batch.columns[:2], pa.array(counts, pa.map_(pa.int32(), pa.int32()))], ["id", "label", "counts"])
+            for text in batch.column(0):
+                held[terms.counts(text.as_py())[0]] += 1
+            held[-1] += batch.num_rows
+        found = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(held[found])], ["term", "texts"])
 
     return count
 
@@ -177,8 +227,7 @@ def _scorer(shared):
         model: ToxicityModel = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for text in batch.column(1):
-                value, best = model.score(text.as_py() or "")
+            for value, best in model.scores([text or "" for text in batch.column(1).to_pylist()]):
                 scores.append(value)
                 evidence.append([{"id": str(model.ids[i]), "similarity": s, "toxic": int(model.toxic[i])} for s, i in best[:3]])
             kind = pa.list_(pa.struct([("id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
@@ -191,11 +240,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     """``(id, score, evidence)`` of every text; scores run from 0 to 1, and 0.5 and more is toxic.
 
     ``evidence`` names up to three nearest examples with similarity and label.  One row
-    comes back per input row.  A text without a telling term, and a null or empty one,
+    comes back per input row.  A text without a term of any example, and a null or empty one,
     scores the share of toxic labels.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the constants above
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, score double, evidence array<struct<id:string,similarity:double,toxic:int>>"
     return rows.mapInArrow(_scorer(shared), schema).withColumnRenamed("id", id_col)

@@ -1,4 +1,4 @@
-"""Toxicity scores on held-out labels, and the block index against all examples."""
+"""Toxicity scores on held-out labels, and the index against all examples."""
 from __future__ import annotations
 
 import os
@@ -33,20 +33,30 @@ def test_held_out_accuracy(tables, model):
     assert hits >= 0.9 * called and hits >= 0.9 * toxic
 
 
-def test_skipped_blocks_hold_no_nearer_example(tables, model):
+def test_neighbours_are_the_nearest_of_all_examples(tables, model):
+    vectors = [model.vector(*model.terms.counts(text or "")) for (text,) in tables[0].select("text").limit(400).collect()]
     checked = 0
-    for (text,) in tables[0].select("text").limit(400).collect():
-        if counts := model.counts(text or ""):
-            terms, weights = model.vector(counts)
-            all_similar = np.einsum("t,bte->be", weights, model.blocks[:, terms]).ravel().round(12)
-            best = [(s, i) for s, i in sorted(zip((-all_similar).tolist(), range(len(all_similar)))) if s < 0][:NEIGHBOURS]
-            np.testing.assert_allclose([s for s, _ in model.neighbours(terms, weights)], [-s for s, _ in best], atol=1e-9)
-            checked += 1
+    for similar, (terms, weights) in zip(model.similarities(vectors), vectors):
+        every = np.zeros(len(model.weights))
+        every[terms] = weights
+        all_similar = np.bincount(model.holders, model.values * np.repeat(every, np.diff(model.starts)), len(model.ids))
+        best = [s for s in sorted(all_similar.tolist(), reverse=True) if s > 1e-12][:NEIGHBOURS]
+        found = model.neighbours(similar)
+        np.testing.assert_allclose(all_similar[found], best, atol=1e-9)
+        checked += len(found) > 0
     assert checked
 
 
+def test_terms_of_two_examples_count(spark):
+    """Texts made up for this test: each telling word stands in two examples only."""
+    rows = [(i, f"{chr(97 + i // 2) * 6} here" if i < 30 else "we are here", int(i < 30)) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    ((score, best),) = fit_toxicity(docs, docs).scores(["cccccc today"])
+    assert score >= 0.5 and len(best) == 2
+
+
 def test_odd_rows_and_no_labels(spark, tables, model):
-    rows = spark.createDataFrame([(None, "a", 1.0), (1, None, 1.0), (1, "", 1.0), (2, "x " * 200_000, 1.0)], "doc_id bigint, text string, score double")
+    rows = spark.createDataFrame([(None, "ᚠ", 1.0), (1, None, 1.0), (1, "", 1.0), (2, "ᚱ " * 200_000, 1.0)], "doc_id bigint, text string, score double")
     assert [r["score"] for r in toxicity_scores(rows, model).collect()] == [model.share] * 4
     none = fit_toxicity(tables[0], tables[1].limit(0))
     assert {r["score"] for r in toxicity_scores(rows, none).collect()} == {0.0}
@@ -57,4 +67,5 @@ def test_examples_are_read_to_their_end(spark):
     rows = [(i, "calm " * 4800 + ("grumblefoo" if i % 3 == 0 else "pleasant"), int(i % 3 == 0)) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     model = fit_toxicity(docs, docs)
-    assert model.score("you grumblefoo")[0] >= 0.5 > model.score("calm pleasant")[0]
+    (toxic, _), (harmless, _) = model.scores(["you grumblefoo", "calm pleasant"])
+    assert toxic >= 0.5 > harmless
