@@ -13,6 +13,7 @@ from hourglass.llm.main_text import main_text
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.repeated_passages import drop_repeated_passages
 from hourglass.llm.tables import saved
+from hourglass.llm.token_alignment import align_tokens, piece_model
 from hourglass.llm.token_counts import token_counts
 from hourglass.llm.token_files import read_token_files, write_token_files
 from hourglass.llm.tokenizer_words import vocabulary_text
@@ -121,3 +122,9 @@ def document_token_files(spark: SparkSession, data_dir: str, end_id: int = 2) ->
     return files.join(before, "part").select(
         F.col("id").alias("doc_id"), (F.col("before") + F.col("position")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return align_tokens(documents, vocabulary_text("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
