@@ -20,6 +20,7 @@ from hourglass.llm.tokenizer_words import vocabulary_text
 from hourglass.llm.toxicity import fit_toxicity, toxicity_scores
 from hourglass.llm.vector_search import nearest_vectors
 from hourglass.llm.web_archive import read_archives, write_archives
+from hourglass.llm.whitening import whiten
 from hourglass.sources.tables import read_table
 
 #: Texts of more tokens than a model's context holds are reported.
@@ -128,3 +129,8 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a word-piece vocabulary line up in every document."""
     documents = read_table(spark, data_dir, "documents")
     return align_tokens(documents, vocabulary_text("byte_bpe_50k.json"), piece_model("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest uncorrelated directions of all embeddings, scaled to unit variance."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
