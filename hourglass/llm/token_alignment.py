@@ -8,14 +8,15 @@ set of rows, and the population counts of a pair's bitmaps add up to its documen
 weighted by digit, to its links.  The same bitmaps then return every pair's count to the
 documents.
 
-No token of either vocabulary crosses a space behind other text, so texts are aligned
-piece by piece between such spaces, and each distinct piece only once.
+No token of either vocabulary crosses a space behind other text, so long texts are cut at
+such spaces, and texts are aligned many at a time as arrays of token ends.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -37,13 +38,10 @@ BLOCK_DOCUMENTS = 1 << 16
 BLOCK_CHARACTERS = 8_000_000
 #: Bytes of a full bitmap.  A smaller set is kept as a sorted list of 16-bit places.
 BITMAP_BYTES = BLOCK_DOCUMENTS // 8
-#: Characters of a text that are aligned together.
+#: Characters that are aligned together.
 PORTION = 1_000_000
-REMEMBERED_PIECES = 200_000
-LONGEST_REMEMBERED = 64
 
 _BREAK = re.compile(f"(?<=[^{SPACES}]) ")
-_INNER_SPACES = [c + " " for c in SPACES]
 
 
 def piece_model(name: str, folder: str | None = None) -> bytes:
@@ -52,60 +50,75 @@ def piece_model(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
-class Aligned:
-    """What the alignment of one piece adds to its document."""
+class _Vocabulary:
+    """The bytes of every token by id."""
 
-    __slots__ = ("first", "second", "groups", "links", "text")
+    def __init__(self, tokens: dict[int, bytes]):
+        if any(_BREAK.search(token.decode(errors="ignore")) for token in tokens.values()):
+            raise ValueError("a vocabulary has tokens that cross a space behind other text")
+        table = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes, self.bytes = np.array([len(token) for token in table]), pa.array(table, pa.large_binary())
 
-    def __init__(self, first: list[int], second: list[int], first_ends: np.ndarray, second_ends: np.ndarray):
-        _, i, j = np.intersect1d(first_ends, second_ends, return_indices=True)
-        cuts_a, cuts_b = [0, *(i + 1).tolist()], [0, *(j + 1).tolist()]
-        self.first, self.second, self.groups = len(first), len(second), len(i)
-        self.links = (np.array(first, np.uint64)[i] << np.uint64(32) | np.array(second, np.uint64)[j]).tobytes()
-        self.text = ";".join(
-            f"{','.join(map(str, first[a:b]))}|{','.join(map(str, second[c:d]))}"
-            for a, b, c, d in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-        )
+    def keeps(self, ids: np.ndarray, texts: list[bytes], counts: np.ndarray) -> np.ndarray:
+        """Which texts, of so many tokens each, the tokens spell byte for byte."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        spelt = memoryview(self.bytes.take(pa.array(ids)).buffers()[2] or b"")
+        return np.array([bytes(spelt[a:b]) == text for a, b, text in zip(ends, ends[1:], texts)])
 
 
-class Aligner(dict):
-    """Alignments by piece, found when they are first asked for; None where bytes are not kept."""
+class Aligner:
+    """Encodes texts with both vocabularies and links the tokens that end together."""
 
     def __init__(self, vocabulary: str, model: bytes):
-        super().__init__()
         self.encoder = WordEncoder(vocabulary)
         if not self.encoder.spaced:
             raise ValueError("the first vocabulary must be byte-level and keep white space")
+        self.encoder.special = {}  # their strings are plain text here
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         symbols = {symbol: byte for byte, symbol in byte_symbols().items()}
         tokens = self.encoder.tokenizer.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(symbols.__getitem__, token)) for token, i in tokens.items() if symbols.keys() >= set(token)}
-        self.second_bytes = {i: self._piece_bytes(i) for i in range(self.pieces.vocab_size())}
-        if any(_BREAK.search(token.decode(errors="ignore")) for token in [*self.first_bytes.values(), *self.second_bytes.values()]):
-            raise ValueError("a vocabulary has tokens that cross a space")
+        self.first = _Vocabulary({i: bytes(map(symbols.__getitem__, token)) for token, i in tokens.items() if symbols.keys() >= set(token)})
+        self.second = _Vocabulary({i: self._piece_bytes(i) for i in range(self.pieces.vocab_size())})
+        ids = range(max(len(self.first.sizes), len(self.second.sizes)))
+        self.written = pa.array([f"{i}{sign}" for i in ids for sign in ",|;"], pa.large_string())
 
     def _piece_bytes(self, i: int) -> bytes:
         piece = self.pieces.id_to_piece(i)
         return bytes([int(piece[3:5], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, piece: str) -> Aligned | None:
-        """The alignment of a space and ``piece``."""
-        symbols = self.encoder.cut(" " + piece)
-        first = np.frombuffer(b"".join(map(self.encoder.encode_piece, symbols)), "<u4").tolist()
-        second = self.pieces.encode(piece, num_threads=1) if piece else [self.pieces.piece_to_id("▁")]
-        whole = b" " + piece.encode()
-        a, b = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(a) != whole or b"".join(b) != whole:
-            return None
-        return Aligned(first, second, np.cumsum([len(t) for t in a]), np.cumsum([len(t) for t in b]))
-
-    def __missing__(self, piece: str) -> Aligned | None:
-        found = self.align(piece)
-        if len(piece) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = found
-        return found
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[memoryview | None]]:
+        """For each text with a space before it: its tokens of both kinds, its links and its groups as text.
+
+        Links come as one array of ``a << 32 | b``, in the order of the texts.  A text whose bytes
+        a vocabulary changes has none of them, and None for its groups.
+        """
+        encoded, spaced = self.encoder.encode([" " + text for text in texts]), [b" " + text.encode() for text in texts]
+        first, n_a = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64), np.array([len(ids) // 4 for ids in encoded])
+        encoded = self.pieces.encode(texts, num_threads=1)
+        n_b = np.array([len(ids) for ids in encoded])
+        second = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, n_b.sum())
+        kept = self.first.keeps(first, spaced, n_a) & self.second.keeps(second, spaced, n_b)
+        first, second = first[np.repeat(kept, n_a)], second[np.repeat(kept, n_b)]
+        n_a, n_b = n_a * kept, n_b * kept
+
+        ends_a, ends_b = np.cumsum(self.first.sizes[first]), np.cumsum(self.second.sizes[second])
+        ends = np.zeros((2, (ends_a[-1] if len(ends_a) else 0) + 1), bool)
+        ends[0, ends_a] = ends[1, ends_b] = True
+        last_a, last_b = ends[1, ends_a], ends[0, ends_b]  # of their group
+        links = first[last_a] << 32 | second[last_b]
+        n_links = np.bincount(np.repeat(np.arange(len(texts)), n_a)[last_a], minlength=len(texts))
+
+        # A group's tokens of the first kind are written before those of the second.
+        group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+        through_a = np.cumsum(np.bincount(group_a, minlength=len(links)))
+        before_b = np.cumsum(np.bincount(group_b, minlength=len(links))) - np.bincount(group_b, minlength=len(links))
+        written = np.empty(len(first) + len(second), np.int64)
+        written[np.arange(len(first)) + before_b[group_a]] = 3 * first + last_a
+        written[np.arange(len(second)) + through_a[group_b]] = 3 * second + 2 * last_b
+        text = self.written.take(pa.array(written))
+        offsets = np.frombuffer(text.buffers()[1], np.int64)[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        data = memoryview(text.buffers()[2] or b"")
+        return n_a, n_b, n_links, links, [data[a : b - 1] if k else None for k, a, b in zip(kept, offsets, offsets[1:])]
 
 
 @functools.lru_cache(maxsize=1)
@@ -118,20 +131,13 @@ def _portions(text: str) -> Iterator[str]:
     begin = 0
     while len(text) - begin > PORTION:
         found = _BREAK.search(text, begin + PORTION)
-        if not found:
+        if not found or found.end() == len(text):
             break
         yield text[begin : found.start()]
         begin = found.end()
     yield text[begin:]
 
 
-def _cut(text: str) -> list[str]:
-    """The pieces of a text, each without the space before it."""
-    if text[:1] == " " or any(pair in text for pair in _INNER_SPACES):
-        return _BREAK.split(text)
-    return text.split(" ")
-
-
 def _containers(places: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One set of documents per entry of ``counts``, its places taken from ``places`` in turn."""
     dense = counts * 2 >= BITMAP_BYTES
@@ -158,47 +164,69 @@ def _places(sets: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Block:
     """Documents on their way into bitmaps."""
 
-    def __init__(self):
-        self.rows, self.links, self.repeats, self.characters = [], [], [], 0
+    def __init__(self, aligner: Aligner):
+        self.aligner, self.ids, self.totals, self.digests = aligner, [], [], []
+        self.changed, self.links, self.places = set(), [], []
+        self.waiting, self.characters, self.aligned = [], 0, 0
 
-    def add(self, aligner: Aligner, id_, text: str | None) -> None:
-        n_a = n_b = n_groups = 0
-        digest, links = hashlib.sha256(), []
+    def add(self, id_, text: str | None) -> None:
         for portion in _portions(text) if text else ():
-            found = list(map(aligner.__getitem__, _cut(portion)))
-            if None in found:
-                n_a = n_b = n_groups = 0
-                links = []
-                break
-            digest.update(((";" if n_groups else "") + ";".join([f.text for f in found])).encode())
-            n_a += sum([f.first for f in found])
-            n_b += sum([f.second for f in found])
-            n_groups += sum([f.groups for f in found])
-            links.append(b"".join([f.links for f in found]))
-        pairs, repeats = np.unique(np.frombuffer(b"".join(links), np.uint64), return_counts=True)
-        self.rows.append((id_, n_a, n_b, n_groups, int(repeats.sum()), digest.hexdigest() if n_groups else ""))
-        self.links.append(pairs)
-        self.repeats.append(repeats)
-        self.characters += len(text or "")
+            self.waiting.append((len(self.ids), portion))
+            self.characters += len(portion)
+            if self.characters - self.aligned >= PORTION:
+                self.align()
+        self.ids.append(id_)
+
+    def align(self) -> None:
+        missing = max([place + 1 for place, _ in self.waiting[-1:]] + [len(self.ids)]) - len(self.totals)
+        self.totals += [np.zeros(3, np.int64) for _ in range(missing)]
+        self.digests += [None] * missing
+        self.aligned = self.characters
+        if not self.waiting:
+            return
+        places = [place for place, _ in self.waiting]
+        n_a, n_b, n_links, links, groups = self.aligner.align([text for _, text in self.waiting])
+        for place, counts, written in zip(places, np.stack([n_a, n_b, n_links], axis=1), groups):
+            if written is None:
+                self.changed.add(place)
+                continue
+            self.totals[place] += counts
+            if self.digests[place] is None:
+                self.digests[place] = hashlib.sha256()
+            else:
+                self.digests[place].update(b";")
+            self.digests[place].update(written)
+        self.links.append(links)
+        self.places.append(np.repeat(np.array(places, np.uint16), n_links))
+        self.waiting = []
 
     def full(self) -> bool:
-        return len(self.rows) == BLOCK_DOCUMENTS or self.characters >= BLOCK_CHARACTERS
+        return len(self.ids) == BLOCK_DOCUMENTS or self.characters >= BLOCK_CHARACTERS
 
     def documents(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
-        ids, *counts, digests = zip(*self.rows)
-        n = len(ids)
-        columns = [pa.array([number] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(ids, id_type)]
-        columns += [pa.array(c, pa.int64()) for c in counts] + [pa.array(digests, pa.string())]
+        self.align()
+        n = len(self.ids)
+        for place in self.changed:
+            self.totals[place][:], self.digests[place] = 0, None
+        counts = np.stack(self.totals)[:, [0, 1, 2, 2]].T
+        digests = [digest.hexdigest() if digest else "" for digest in self.digests]
+        columns = [pa.array(np.full(n, number)), pa.array(np.arange(n, dtype=np.int32)), pa.array(self.ids, id_type)]
+        columns += [*map(pa.array, counts), pa.array(digests, pa.string())]
         columns += [pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.binary()))]
         return pa.record_batch(columns, _names())
 
     def bitmaps(self, number: int, id_type: pa.DataType) -> pa.RecordBatch:
         """A row per pair: the documents that hold it, and the digits of how often they repeat it."""
-        pairs, more = np.concatenate(self.links), np.concatenate(self.repeats) - 1
-        places = np.repeat(np.arange(len(self.links), dtype=np.uint16), [len(p) for p in self.links])
-        order = np.argsort(pairs, kind="stable")
-        more, places = more[order], places[order]
-        pairs, which, held = np.unique(pairs[order], return_inverse=True, return_counts=True)
+        pairs, places = np.concatenate([np.zeros(0, np.int64), *self.links]), np.concatenate([np.zeros(0, np.uint16), *self.places])
+        if self.changed:
+            kept = ~np.isin(places, list(self.changed))
+            pairs, places = pairs[kept], places[kept]
+        order = np.argsort(pairs, kind="stable")  # the places of a pair stay in order
+        pairs, places = pairs[order], places[order]
+        fresh = np.flatnonzero(np.concatenate([[len(pairs) > 0], (pairs[1:] != pairs[:-1]) | (places[1:] != places[:-1])])[: len(pairs)])
+        more = np.diff(np.append(fresh, len(pairs))) - 1
+        pairs, which, held = np.unique(pairs[fresh], return_inverse=True, return_counts=True)
+        places = places[fresh]
         most = np.zeros(len(pairs), np.int64)
         np.maximum.at(most, which, more)
         planes = np.ceil(np.log2(most + 1)).astype(np.int64)  # binary digits of the largest count
@@ -210,7 +238,7 @@ class _Block:
         n = len(pairs)
         columns = [pa.array([number] * n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, id_type)]
         columns += [pa.nulls(n, pa.int64())] * 4 + [pa.nulls(n, pa.string())]
-        columns += [pa.array((pairs >> np.uint64(32)).astype(np.int32)), pa.array((pairs & np.uint64(0xFFFFFFFF)).astype(np.int32))]
+        columns += [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32))]
         return pa.record_batch([*columns, _containers(places, held), sets], _names())
 
 
@@ -220,20 +248,19 @@ def _names() -> list[str]:
 
 def _indexer(vocabulary: str, model: bytes):
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block, number = _aligner(vocabulary, model), _Block(), TaskContext.get().partitionId() << 32
-        id_type = pa.null()
+        aligner = _aligner(vocabulary, model)
+        block, number, id_type = _Block(aligner), TaskContext.get().partitionId() << 32, None
         for batch in batches:
             id_type = batch.schema.field(0).type
             for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                block.add(aligner, id_, text.as_py())
+                block.add(id_, text.as_py())
                 if block.full():
                     yield block.documents(number, id_type)
                     yield block.bitmaps(number, id_type)
-                    block, number = _Block(), number + 1
-        if block.rows:
+                    block, number = _Block(aligner), number + 1
+        if block.ids:
             yield block.documents(number, id_type)
             yield block.bitmaps(number, id_type)
-        aligner.clear()
 
     return index
 

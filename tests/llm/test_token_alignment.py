@@ -99,8 +99,24 @@ def test_repeated_ids_null_ids_and_no_documents(spark, docs):
 
 def test_bitmaps_count_documents_and_links(spark):
     """Six thousand documents of a block fill whole bitmaps, in all their digits."""
-    block, aligner = token_alignment._Block(), token_alignment.Aligner(VOCABULARY, MODEL)
+    block = token_alignment._Block(token_alignment.Aligner(VOCABULARY, MODEL))
     for i in range(6000):
-        block.add(aligner, i, "the" + " the" * (i % 6))
+        block.add(i, "the" + " the" * (i % 6))
+    assert block.documents(7, pa.int64()).num_rows == 6000
     bitmaps = pa.Table.from_batches([block.bitmaps(7, pa.int64())]).select(["a", "b", "documents", "planes"])
     assert [tuple(r)[2:] for r in pair_counts(spark.createDataFrame(bitmaps)).collect()] == [(6000, 21000)]
+
+
+def test_long_texts_are_aligned_in_portions(texts, monkeypatch):
+    long = [text for text in texts.values() if text] + ["ends with a break "]
+    aligner = token_alignment.Aligner(VOCABULARY, MODEL)
+
+    def result() -> list:
+        block = token_alignment._Block(aligner)
+        for i, text in enumerate(long):
+            block.add(i, text)
+        return [block.documents(0, pa.int64()).to_pylist(), block.bitmaps(0, pa.int64()).to_pylist()]
+
+    whole = result()
+    monkeypatch.setattr(token_alignment, "PORTION", 15)
+    assert result() == whole
