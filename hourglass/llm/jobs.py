@@ -12,6 +12,7 @@ from hourglass.llm.decontamination import benchmark_overlaps
 from hourglass.llm.main_text import main_text
 from hourglass.llm.near_duplicates import near_duplicates
 from hourglass.llm.repeated_passages import drop_repeated_passages
+from hourglass.llm.repeated_strings import drop_repeated_strings
 from hourglass.llm.tables import saved
 from hourglass.llm.token_alignment import align_tokens, piece_model
 from hourglass.llm.token_counts import token_counts
@@ -134,3 +135,9 @@ def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four strongest uncorrelated directions of all embeddings, scaled to unit variance."""
     return whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are gone."""
+    cut = drop_repeated_strings(read_table(spark, data_dir, "documents"), length=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
