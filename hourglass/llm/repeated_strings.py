@@ -234,7 +234,7 @@ class _Sorter:
         return self._batch(out, ids, tags)
 
     def _batch(self, out: dict, ids: pa.Array, tags: np.ndarray) -> pa.RecordBatch:
-        columns, pack = [[] for _ in range(5)], zstandard.ZstdCompressor(level=1).compress
+        columns, pack = [[] for _ in range(5)], zstandard.ZstdCompressor(level=3).compress
         for bucket, (runs, text) in out.items():
             rows, runs["row"] = np.unique(runs["row"], return_inverse=True)
             packed = pack(b"".join([np.ascontiguousarray(runs[name]).tobytes() for name in _RUN.names]))
@@ -306,11 +306,20 @@ def _resolver(length: int):
     return resolve
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts travel to their spans compressed."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in batches:
+        texts = pa.array([pack(text.as_py() or b"") for text in batch.column(2)], pa.binary())
+        yield pa.record_batch([*batch.columns[:2], texts], ["id", "tag", "text"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         out = []
         for text, spans in zip(batch.column(1), batch.column(2).to_pylist()):
-            text, kept, reach, runs = text.as_py() or b"", [], 0, 0
+            text, kept, reach, runs = unpack(text.as_py()), [], 0, 0
             for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
                 if begin > reach or not runs:
                     kept.append(text[reach:begin])
@@ -347,5 +356,6 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
     )
     spans = dealt.groupBy("bucket").applyInArrow(_resolver(length), f"id {id_type}, tag int, begin bigint, end bigint")
     spans = spans.groupBy(F.struct("id", "tag").alias("row")).agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    cut = rows.withColumn("row", F.struct("id", "tag")).join(spans, "row", "left").select("id", "text", "spans")
+    texts = rows.mapInArrow(_pack, f"id {id_type}, tag int, text binary")
+    cut = texts.withColumn("row", F.struct("id", "tag")).join(spans, "row", "left").select("id", "text", "spans")
     return cut.mapInArrow(_cut, f"id {id_type}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("id", id_col)
