@@ -64,3 +64,13 @@ def ingest_raw_folder(spark: SparkSession, raw_dir: str) -> DataFrame:
     out = fresh_dir(spark, "ingest")
     literal_lines.ingest(spark, literal_lines.read_raw_files(spark, raw_dir), out)
     return literal_lines.read_ingested(spark, out)
+
+
+def ingest_raw_archive(spark: SparkSession, archive: str, out: str | None = None) -> DataFrame:
+    """Ingest one large gzip file of raw reviews into a typed table in file order.
+
+    ``out`` (by default a new folder) then holds the table, the bad lines and the counts of both.
+    """
+    out = out or fresh_dir(spark, "ingest")
+    literal_lines.ingest_numbered(spark, literal_lines.read_raw_archive(spark, archive), out)
+    return literal_lines.read_ingested(spark, out).select(*REVIEW_COLUMNS)

@@ -1,16 +1,14 @@
 """Continuous handling of scoring requests: de-duplication, scoring, hourly counts.
 
-Requests land in a folder in arrival order.  Both jobs are plain Structured
-Streaming plans with state in the checkpoint and an exactly-once file sink
-(the sink's commit log lists only files of committed batches):
-
-* scoring drops every ``request_id`` seen before, however late the copy, with
-  the state-store ``dropDuplicates``, then joins the static dictionaries and
-  factor tables of the saved recommender;
-* hourly counts de-duplicate within a three-day watermark and aggregate per
-  one-hour event-time window (per user, then per hour) in append mode, so each
-  window is written once, with its final counts, when the watermark passes its
-  end.
+Requests land in a folder in arrival order.  Both jobs drop every ``request_id`` seen
+before, however late the copy, with the state-store ``dropDuplicates``:
+
+* scoring joins the static dictionaries and factor tables of the saved recommender and
+  writes through an exactly-once file sink, whose commit log lists only files of
+  committed batches;
+* hourly counts have no watermark, as requests may arrive months late.  Each batch writes
+  its counts per hour and user; once a run has taken in what has landed, they are added
+  up and published as one row per hour.
 """
 
 from __future__ import annotations
@@ -19,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.schema import REQUEST_SCHEMA
+from hourglass.storage import latest, new_attempt, publish
+from hourglass.streaming.batches import read_batches, write_batch
 
-# Requests may arrive up to this long after later-stamped ones.
-LATENESS = "3 days"
+PARTIAL_COUNTS = "window_start timestamp, username string, requests bigint"
 
 
 def request_stream(spark: SparkSession, landing: str) -> DataFrame:
@@ -55,28 +54,34 @@ def read_predictions(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def hourly_counts(stream: DataFrame) -> DataFrame:
-    """Requests (distinct ids) and distinct non-NULL users per whole UTC hour of request time.
+def counts_per_user(requests: DataFrame) -> DataFrame:
+    """Requests per whole UTC hour of request time and user."""
+    hour = F.window("requested_at", "1 hour")["start"].alias("window_start")
+    return requests.groupBy(hour, "username").agg(F.count("*").alias("requests"))
 
-    Two chained event-time aggregations: requests per (hour, user), then per
-    hour the sum of those counts and the number of non-NULL users.  State is
-    keyed by (hour, user), spread over all partitions, instead of one growing
-    set of users per hour.
-    """
-    unique = stream.withWatermark("requested_at", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
-    per_user = unique.groupBy(F.window("requested_at", "1 hour").alias("w"), "username").agg(
-        F.count("*").alias("n")
-    )
-    return (
-        per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("h"))
-        .agg(F.sum("n").alias("requests"), F.count("username").alias("users"))
-        .select(F.col("h.start").alias("window_start"), F.col("requests").cast("long"), F.col("users").cast("long"))
-    )
+
+def counts_per_hour(partial: DataFrame) -> DataFrame:
+    """Requests and distinct non-NULL users per hour, from counts that several batches may hold."""
+    users = partial.groupBy("window_start", "username").agg(F.sum("requests").alias("requests"))
+    return users.groupBy("window_start").agg(F.sum("requests").alias("requests"), F.count("username").alias("users"))
 
 
 def run_hourly_counts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    _run_to_files(hourly_counts(request_stream(spark, landing)), out, checkpoint)
+    """Count everything now in ``landing``, each request id once, and publish the hours anew."""
+    query = (
+        request_stream(spark, landing)
+        .dropDuplicates(["request_id"])
+        .writeStream.foreachBatch(lambda batch, number: write_batch(counts_per_user(batch), f"{out}/partial", number))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    hours = new_attempt(out)
+    counts_per_hour(read_batches(spark, f"{out}/partial", PARTIAL_COUNTS)).write.parquet(hours)
+    publish(spark, out, hours)
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out)
+    """One row per hour, as the last completed run left them."""
+    return spark.read.parquet(latest(spark, out))
