@@ -52,6 +52,12 @@ def save(path: str, name: str, model, setup) -> None:
     _write_text(spark, f"{path}/meta", json.dumps(meta))
 
 
+def hours_bins(spark: SparkSession, path: str) -> feat.HoursBins:
+    """The class edges that a saved classifier was trained on."""
+    meta = json.loads(_read_text(spark, f"{path}/meta"))
+    return feat.HoursBins(tuple(meta["edges"]), tuple(meta["kept"]))
+
+
 def predict(spark: SparkSession, path: str, rows: DataFrame, stop_words: list[str]) -> DataFrame:
     """Predicted class (``prediction``) of every row of ``rows`` (row_id, text, early_access)."""
     meta = json.loads(_read_text(spark, f"{path}/meta"))
