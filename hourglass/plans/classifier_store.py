@@ -19,7 +19,7 @@ from hourglass.operators import trees
 from hourglass.operators.naive_bayes import NaiveBayesModel, predict_naive_bayes
 
 # Layout version of a saved classifier folder; part of where classifiers are published.
-FORMAT = "classifier-v2"
+FORMAT = "classifier-v3"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -46,8 +46,7 @@ def save(path: str, name: str, model, setup) -> None:
         meta["score_classes"] = model.score_classes
         model.theta.write.parquet(f"{path}/theta")
     else:
-        top = feat.top_terms(setup.tables.vocab.idf, trees.DEFAULT_TEXT_FEATURES)
-        top.write.parquet(f"{path}/top_terms")
+        setup.top_terms.write.parquet(f"{path}/top_terms")
         model.write().save(f"{path}/model")
     _write_text(spark, f"{path}/meta", json.dumps(meta))
 

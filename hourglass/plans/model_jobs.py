@@ -302,9 +302,12 @@ class ClassifierSetup:
     bins: feat.HoursBins
     tables: TextTables
     cut: float
+    top_terms: DataFrame  # the terms that trees see, numbered
 
 
-def classifier_setup(spark: SparkSession, data_dir: str, trim_q: float = 0.8) -> ClassifierSetup:
+def classifier_setup(
+    spark: SparkSession, data_dir: str, trim_q: float = 0.8, tree_terms: int = trees.DEFAULT_TEXT_FEATURES
+) -> ClassifierSetup:
     rows = split_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     cut = exact_percentiles(train, "hours", [trim_q])[trim_q]
@@ -312,13 +315,12 @@ def classifier_setup(spark: SparkSession, data_dir: str, trim_q: float = 0.8) ->
     bins = feat.fit_hours_bins(kept.filter(F.col("split") == "train"), 2)
     kept = kept.withColumn("hours_class", bins.label("hours")).persist(StorageLevel.MEMORY_AND_DISK)
     tables = build_text_tables(kept, stop_word_list(spark, data_dir), F.col("split") == "train", KEEP)
-    return ClassifierSetup(kept, bins, tables, cut)
+    return ClassifierSetup(kept, bins, tables, cut, feat.top_terms(tables.vocab.idf, tree_terms))
 
 
-def _tree_frame(setup: ClassifierSetup, limit: int = trees.DEFAULT_TEXT_FEATURES) -> tuple[DataFrame, int]:
-    top = feat.top_terms(setup.tables.vocab.idf, limit).persist()
-    size = top.count()
-    frame = trees.text_vectors(setup.tables.weights, setup.rows, top, size, ["split", "hours_class"])
+def _tree_frame(setup: ClassifierSetup) -> tuple[DataFrame, int]:
+    size = setup.top_terms.count()
+    frame = trees.text_vectors(setup.tables.weights, setup.rows, setup.top_terms, size, ["split", "hours_class"])
     return frame.persist(StorageLevel.MEMORY_AND_DISK), size
 
 
@@ -330,14 +332,20 @@ def _tree_predictions(setup: ClassifierSetup, estimator, data: tuple[DataFrame,
     return dev.select("row_id", "hours_class", F.col("prediction").cast("int").alias("prediction")), model
 
 
-def random_forest_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    setup = classifier_setup(spark, data_dir)
+def random_forest_classes(
+    spark: SparkSession, data_dir: str, tree_terms: int = trees.DEFAULT_TEXT_FEATURES
+) -> DataFrame:
+    """A forest's hours class of every dev row; it sees the ``tree_terms`` most frequent terms."""
+    setup = classifier_setup(spark, data_dir, tree_terms=tree_terms)
     preds, _ = _tree_predictions(setup, trees.random_forest("hours_class"))
     return preds
 
 
-def boosted_trees_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    setup = classifier_setup(spark, data_dir)
+def boosted_trees_classes(
+    spark: SparkSession, data_dir: str, tree_terms: int = trees.DEFAULT_TEXT_FEATURES
+) -> DataFrame:
+    """Boosted trees' hours class of every dev row; they see the ``tree_terms`` most frequent terms."""
+    setup = classifier_setup(spark, data_dir, tree_terms=tree_terms)
     preds, _ = _tree_predictions(setup, trees.boosted_trees("hours_class", setup.bins.classes))
     return preds
 
@@ -347,9 +355,11 @@ def classifier_base(spark: SparkSession, data_dir: str) -> str:
     return base_dir(spark, "selected_classifier", table_path(data_dir, "reviews"), classifier_store.FORMAT)
 
 
-def compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_classifiers(
+    spark: SparkSession, data_dir: str, tree_terms: int = trees.DEFAULT_TEXT_FEATURES
+) -> DataFrame:
     """Score Naive Bayes, a forest and boosted trees on dev; keep and save the most accurate."""
-    setup = classifier_setup(spark, data_dir)
+    setup = classifier_setup(spark, data_dir, tree_terms=tree_terms)
     nb_model, nb_scored = mixed_nb(setup.tables, setup.rows, setup.bins, "train")
     candidates = [
         ("naive_bayes", nb_scored.filter(F.col("split") == "dev").select("row_id", "hours_class", "prediction"), nb_model),

@@ -131,7 +131,7 @@ def test_boosted_trees_handle_more_than_two_classes(spark):
         # Rows made up for the test: the class shows in the length of the text.
         rows.append((i, c, "w " * (5 + 20 * c + int(rng.integers(0, 5))), bool(c == 2), [float(c == 1), 0.0]))
     df = spark.createDataFrame(rows, "row_id long, label int, text string, early_access boolean, v array<double>")
-    df = df.withColumn("text_vec", array_to_vector("v"))
+    df = df.withColumn("text_vec", array_to_vector("v")).withColumn("length", F.length("text"))
     model = trees.feature_pipeline(trees.boosted_trees("label", 3), 2).fit(df)
     acc = model.transform(df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
