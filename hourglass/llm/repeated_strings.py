@@ -24,18 +24,22 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourglass.llm.tables import saved
 from hourglass.llm.words import mixed
 
 GRAM = 12
 #: Bytes that the multikey sort compares.
 SHALLOW = 16
-#: Bytes of text that a task sorts together, and about as many that a bucket holds.
-BLOCK = 1 << 23
+#: Bytes of text that a task sorts together.
+BLOCK = 3 << 21
+#: Bytes of text that a bucket holds, about.
+BUCKET = 1 << 23
 #: Grams are counted by the first bits of their hashes.
 CELL_BITS = 22
 #: Grams are frequent if their cell holds this share of all places, so there are at most 2^18 of them.
 FREQUENT = 2.0**-18
 _AT_ONCE = 1 << 16
+_SLAB = 1 << 18
 _RUN = np.dtype([("row", "<i4"), ("begin", "<i8"), ("strings", "<i4"), ("key", "<u4")])
 
 
@@ -116,13 +120,14 @@ def later_copies(data: np.ndarray, starts: np.ndarray, ages: np.ndarray, depth:
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A 32-bit hash of the ``GRAM`` bytes at every place."""
-    padded = np.concatenate([data, np.zeros(16, np.uint8)])
-    words = np.empty(len(data) + 8, np.uint64)
-    for i in range(8):
-        part = padded[i : i + (len(padded) - i) // 8 * 8].view(np.uint64)
-        words[i::8] = part[: len(words[i::8])]
-    n = max(0, len(data) - GRAM + 1)
-    return mixed(words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[GRAM - 8 : GRAM - 8 + n]) >> np.uint64(32)
+    out = np.empty(max(0, len(data) - GRAM + 1), np.uint32)
+    for first in range(0, len(out), _SLAB):
+        part = np.concatenate([data[first : first + _SLAB + GRAM], np.zeros(8, np.uint8)])
+        n = min(_SLAB, len(out) - first)
+        words = np.ascontiguousarray(sliding_window_view(part, 8)[: n + GRAM - 8]).view(np.uint64).ravel()
+        hashes = mixed(words[:n] * np.uint64(0x9E3779B97F4A7C15) + words[GRAM - 8 :])
+        out[first : first + n] = hashes >> np.uint64(32)
+    return out
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -161,13 +166,14 @@ def _frequent_cells(texts: DataFrame) -> np.ndarray:
             for text in batch.column(0):
                 data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
                 for i in range(0, len(data), BLOCK):
-                    cells = _gram_hashes(data[i : i + BLOCK + GRAM - 1]) >> np.uint64(32 - CELL_BITS)
-                    np.add.at(held, cells.astype(np.int64), 1)
+                    cells = _gram_hashes(data[i : i + BLOCK + GRAM - 1]) >> (32 - CELL_BITS)
+                    np.add.at(held, cells, 1)
                     total += len(cells)
         found = np.flatnonzero(held >= max(2, FREQUENT * total))
         yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(np.append(held[found], total))], ["cell", "places"])
 
     cells = texts.mapInArrow(count, "cell bigint, places bigint").groupBy("cell").agg(F.sum("places").alias("places"))
+    cells = saved(cells, "repeated-strings")
     total = F.sum(F.when(F.col("cell") < 0, F.col("places")))
     share = cells.agg(total.alias("total")).first()["total"] or 0
     marks = np.zeros(1 << CELL_BITS, bool)
@@ -197,34 +203,43 @@ class _Sorter:
         ids, tags = pa.array([r[0] for r in rows], self.id_type), np.array([r[1] for r in rows], np.int32)
         begins, sizes = np.array([r[2] for r in rows]), np.array([len(r[3]) for r in rows])
         data = np.frombuffer(b"".join([r[3] for r in rows]), np.uint8)
-        ends = np.cumsum(sizes)
-        at = _expanded(ends - sizes, sizes - self.length + 1)
-        row = np.repeat(np.arange(len(rows)), sizes - self.length + 1)
-        age = (_ranks(ids)[row] << 32) + begins[row] + at - (ends - sizes)[row]
-
-        hashes = _gram_hashes(data)
-        hashes |= self.frequent[hashes >> np.uint64(32 - CELL_BITS)].astype(np.uint64) << np.uint64(32)
-        least = _least(hashes << np.uint64(31) | np.arange(len(hashes), dtype=np.uint64), self.length - GRAM + 1)[at]
-        keys, where = (least >> np.uint64(31)).astype(np.uint32), least & np.uint64(0x7FFFFFFF)
-        del hashes, least
+        firsts = np.cumsum(sizes) - sizes
+        ranks = _ranks(ids)
+
+        def placed(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The row and the place in its text of every place in the block."""
+            row = np.searchsorted(firsts, at, side="right") - 1
+            return row, at - firsts[row] + begins[row]
+
+        values = _gram_hashes(data).astype(np.uint64)
+        values |= self.frequent[values >> np.uint64(32 - CELL_BITS)].astype(np.uint64) << np.uint64(32)
+        values <<= np.uint64(31)
+        values |= np.arange(len(values), dtype=np.uint64)
+        values = _least(values, self.length - GRAM + 1)
+        at = _expanded(firsts, sizes - self.length + 1).astype(np.int32)
+        values = values[at]
+        keys = (values >> np.uint64(31)).astype(np.uint32)
         first, counts = _runs(at, keys)
         # A gram that is the least at two places of a run may mean that the run repeats itself.
-        doubtful = _shared(keys[first]) | (where[first] != where[first + counts - 1])
+        doubtful = _shared(keys[first]) | ((values[first] ^ values[first + counts - 1]) & np.uint64(0x7FFFFFFF) > 0)
+        del values
         tried = _expanded(first[doubtful], counts[doubtful])
+        row, place = placed(at[tried])
         gone = np.zeros(len(at), bool)
-        gone[tried] = later_copies(data, at[tried], age[tried], self.length)
+        gone[tried] = later_copies(data, at[tried], (ranks[row] << 32) + place, self.length)
+        del row, place, tried
 
         out = {}
         lost = np.flatnonzero(gone)
         if len(lost):
-            i, n = _runs(at[lost], row[lost])
+            i, n = _runs(at[lost])
             runs = np.zeros(len(i), _RUN)
-            runs["row"], runs["begin"], runs["strings"] = row[lost[i]], age[lost[i]] & 0xFFFFFFFF, n
+            (runs["row"], runs["begin"]), runs["strings"] = placed(at[lost[i]]), n
             out[-1] = runs, b""
         left = np.flatnonzero(~gone)
         i, n = _runs(at[left], keys[left])
         runs, i = np.zeros(len(i), _RUN), left[i]
-        runs["row"], runs["begin"], runs["strings"], runs["key"] = row[i], age[i] & 0xFFFFFFFF, n, keys[i]
+        (runs["row"], runs["begin"]), runs["strings"], runs["key"] = placed(at[i]), n, keys[i]
         bucket = runs["key"] % self.buckets
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order])) + 1
@@ -349,7 +364,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
     rows = docs.select(F.col(id_col).alias("id"), F.hash(text).alias("tag"), text.alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = 1 + 3 * size // BLOCK  # strings travel in about three times their text
+    buckets = 1 + 3 * size // BUCKET  # strings travel in about three times their text
     dealt = rows.mapInArrow(
         _dealer(length, buckets, _frequent_cells(rows.select("text"))),
         f"bucket bigint, ids array<{id_type}>, tags array<int>, runs binary, text binary",
