@@ -48,7 +48,8 @@ def _split(members: np.ndarray, group: np.ndarray, *keys: np.ndarray) -> tuple[n
 
     A group is named by the place of its first member in the final order.
     """
-    order = np.lexsort((*reversed(keys), group))
+    whole = len(keys) == 1 and group[0] == group[-1]
+    order = np.argsort(keys[0]) if whole else np.lexsort((*reversed(keys), group))
     old = group[order]
     opens = np.concatenate([[True], old[1:] != old[:-1]])
     fresh = opens.copy()
@@ -65,10 +66,10 @@ def _tied(group: np.ndarray) -> np.ndarray:
     return np.concatenate([same, [False]]) | np.concatenate([[False], same])
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the suffixes at ``starts`` by their first ``depth`` bytes, and which differ from the one before.
+def suffix_places(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """The places of the suffixes at ``starts`` when sorted by their first ``depth`` bytes.
 
-    Equal ones keep the order of ``starts``.  Each suffix must have ``depth`` bytes.
+    Equal ones share the first of their places.  Each suffix must have ``depth`` bytes.
     """
     places = np.zeros(len(starts), np.int64)
     members, group = np.arange(len(starts)), places
@@ -103,19 +104,15 @@ def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.
         places[members] = group
         open_ = _tied(group) & (above[order] != 0)
         members, group = members[open_], group[open_]
-    order = np.argsort(places, kind="stable")
-    return order, np.concatenate([[True], places[order][1:] != places[order][:-1]])[: len(order)]
+    return places
 
 
 def later_copies(data: np.ndarray, starts: np.ndarray, ages: np.ndarray, depth: int) -> np.ndarray:
     """Which of the strings of ``depth`` bytes at ``starts`` equal one of a smaller age."""
-    order, fresh = sort_suffixes(data, starts, depth)
-    if not len(order):
-        return np.zeros(0, bool)
-    out = np.zeros(len(starts), bool)
-    first = np.minimum.reduceat(ages[order], np.flatnonzero(fresh))
-    out[order] = ages[order] > first[np.cumsum(fresh) - 1]
-    return out
+    places = suffix_places(data, starts, depth)
+    first = np.full(len(starts), np.iinfo(np.int64).max)
+    np.minimum.at(first, places, ages)
+    return ages > first[places]
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:

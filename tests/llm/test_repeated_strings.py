@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hourglass.llm import repeated_strings
-from hourglass.llm.repeated_strings import drop_repeated_strings, sort_suffixes
+from hourglass.llm.repeated_strings import drop_repeated_strings, suffix_places
 
 SCHEMA = "doc_id bigint, text string, id string, row string, tag string"
 
@@ -59,8 +59,6 @@ def test_odd_texts(spark):
 def test_suffixes_are_in_order(parts, depth):
     data = np.frombuffer(b"".join(parts) + bytes(depth), np.uint8)
     starts = np.random.default_rng(len(data)).permutation(len(data) - depth + 1)
-    order, fresh = sort_suffixes(data, starts, depth)
     strings = [data[s : s + depth].tobytes() for s in starts]
-    assert order.tolist() == sorted(range(len(starts)), key=strings.__getitem__)
-    in_order = [strings[i] for i in order]
-    assert fresh.tolist() == [True] + [a != b for a, b in zip(in_order, in_order[1:])]
+    in_order = sorted(strings)
+    assert suffix_places(data, starts, depth).tolist() == [in_order.index(string) for string in strings]
