@@ -20,9 +20,8 @@ from hourglass.functions.values import hours_from_log, log_hours
 from hourglass.operators import recommender as rec
 from hourglass.operators.joins import join_lookup
 from hourglass.operators.metrics import regression_metrics
-from hourglass.operators.ordering import exact_percentiles
 from hourglass.operators.splits import assign_folds, random_split
-from hourglass.plans.review_jobs import cleaned_reviews, split_reviews
+from hourglass.plans.review_jobs import cleaned_reviews, split_reviews, trim_by_percentile
 from hourglass.sources.jsonl import read_jsonl, write_jsonl
 from hourglass.sources.tables import read_score_requests, table_path
 
@@ -206,37 +205,31 @@ def recommend_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> D
     )
 
 
+def _mark_known_keys(dev: DataFrame, train: DataFrame, kept: DataFrame) -> DataFrame:
+    """``dev`` with ``known_username`` and ``known_product_id``: whether a model fitted on ``kept`` has their factors.
+
+    A key seen on a kept train row has factors; a NULL key or one never seen in train
+    takes the shared extra id; a key whose train rows were all trimmed has an id
+    without factors.
+    """
+    for key in ("username", "product_id"):
+        extra = kept.filter(F.col(key).isNull()).limit(1).count() > 0
+        # A key's smallest flag tells whether it is on a kept row (0) or on trimmed rows only (1).
+        seen = kept.select(key, F.lit(0).alias("_trimmed")).union(train.select(key, F.lit(1)))
+        seen = seen.filter(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min("_trimmed").alias("_trimmed"))
+        dev = join_lookup(dev, seen, F.col(key) == F.col("_key"), "left")
+        dev = dev.withColumn(f"known_{key}", F.coalesce(F.col("_trimmed") == 0, F.lit(extra))).drop("_key", "_trimmed")
+    return dev
+
+
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of dev rows whose user and product both appear on a kept (trimmed) train row."""
-    rows = split_reviews(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = split_reviews(spark, data_dir).select("username", "product_id", "hours", "split")
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
-    cut = exact_percentiles(train, "hours", [0.9])[0.9]
-    kept = train.filter(F.col("hours") <= F.lit(cut))
-    dev = rows.filter(F.col("split") == "dev")
-    flags = kept.agg(
-        F.count_if(F.col("username").isNull()).alias("nu"), F.count_if(F.col("product_id").isNull()).alias("np")
-    ).first()
-
-    def known(key: str, flag: bool):
-        # A key seen on a kept train row has factors; a NULL key or one never seen
-        # in train takes the shared extra id; a key whose train rows were all
-        # trimmed has an id without factors.
-        kept_keys = kept.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")).distinct()
-        seen_keys = train.filter(F.col(key).isNotNull()).select(F.col(key).alias("_s")).distinct()
-        return kept_keys.withColumn(f"_kept_{key}", F.lit(True)), seen_keys.withColumn(f"_seen_{key}", F.lit(True)), flag
-
-    marked = dev.select("username", "product_id")
-    conds = {}
-    for key, flag in (("username", flags["nu"] > 0), ("product_id", flags["np"] > 0)):
-        kept_keys, seen_keys, extra = known(key, flag)
-        marked = join_lookup(marked, kept_keys, F.col(key) == F.col("_k"), "left").drop("_k")
-        marked = join_lookup(marked, seen_keys, F.col(key) == F.col("_s"), "left").drop("_s")
-        conds[key] = (
-            F.when(F.col(f"_kept_{key}").isNotNull(), True)
-            .when(F.col(f"_seen_{key}").isNotNull(), False)
-            .otherwise(F.lit(extra))
-        )
-    ku, kp = conds["username"], conds["product_id"]
+    kept, _ = trim_by_percentile(train, 0.9)
+    marked = _mark_known_keys(rows.filter(F.col("split") == "dev"), train, kept)
+    ku, kp = F.col("known_username"), F.col("known_product_id")
     n = F.count("*")
     return marked.agg(
         n.alias("dev_rows"),
@@ -247,6 +240,73 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_key_mean(df: DataFrame, train: DataFrame, key: str, out: str) -> DataFrame:
+    """``df`` with the mean log hours of the train rows that share its key; NULL and unseen keys take that of NULL keys."""
+    means = train.groupBy(F.col(key).alias("_key")).agg(F.avg("log_hours").alias(out))
+    without_key = means.filter("_key is null").first()
+    joined = join_lookup(df, means.filter("_key is not null"), F.col(key) == F.col("_key"), "left").drop("_key")
+    return joined.withColumn(out, F.coalesce(out, F.lit(without_key[out] if without_key else None).cast("double")))
+
+
+def recommender_vs_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dev errors of the factor model beside those of plain means, to tell whether it earns its cost.
+
+    All methods learn from the trimmed train rows of the ordered split and predict log
+    hours for the same dev rows: those whose user and product have factors.  One row
+    gives each method's RMSE in hours and in log hours, all NULL without such dev rows.
+    """
+    rows = split_reviews(spark, data_dir).select("username", "product_id", "hours", "split")
+    rows = rows.withColumn("log_hours", log_hours("hours")).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.filter(F.col("split") == "train")
+    kept, _ = trim_by_percentile(train, 0.9)
+    dev = _mark_known_keys(rows.filter(F.col("split") == "dev"), train, kept).filter("known_username and known_product_id")
+
+    methods = ["overall_mean", "user_mean", "product_mean", "factors"]
+    if dev.isEmpty():
+        scored = dev.select("hours", "log_hours", *(F.lit(None).cast("double").alias(m) for m in methods))
+    else:
+        overall = kept.agg(F.avg("log_hours"), F.count("*")).first()
+        users = rec.build_dictionary(train, "username", "user").persist()
+        products = rec.build_dictionary(train, "product_id", "product").persist()
+        model = rec.als(blocks=_blocks(spark, overall[1])).fit(rec.als_input(_indexed(kept, users, products)))
+        scored = dev.withColumn("overall_mean", F.lit(overall[0]))
+        scored = _with_key_mean(scored, kept, "username", "user_mean")
+        scored = _with_key_mean(scored, kept, "product_id", "product_mean")
+        scored = model.transform(rec.als_input(_indexed(scored, users, products)))
+        scored = scored.withColumn("factors", F.col("prediction").cast("double"))
+
+    def rmse(predicted, actual: str):
+        return F.sqrt(F.avg((predicted - F.col(actual)) * (predicted - F.col(actual))))
+
+    return scored.agg(
+        F.count("*").alias("dev_rows"),
+        *(rmse(hours_from_log(m), "hours").alias(f"{m}_rmse") for m in methods),
+        *(rmse(F.col(m), "log_hours").alias(f"{m}_rmse_log") for m in methods),
+    )
+
+
+def also_reviewed_products(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
+    """What else the reviewers of one product review, and how much more often than reviewers at large.
+
+    ``product_id`` is by default the product with the most reviewers (ties: the smallest
+    id).  Each reviewer counts once per product.  Reviewers are marked as the product's
+    own by one join, so no pairs of products are ever listed.
+    """
+    pairs = cleaned_reviews(spark, data_dir).select("username", "product_id").dropna().distinct()
+    pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
+    if product_id is None:
+        most = pairs.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").first()
+        product_id = most["product_id"] if most else None
+    chosen = F.col("product_id") == F.lit(product_id)
+    own = pairs.filter(chosen).select("username", F.lit(True).alias("_own"))
+    n_own, n_all = own.count(), pairs.select("username").distinct().count()
+    counts = join_lookup(pairs.filter(~chosen), own, "username", "left").groupBy("product_id").agg(
+        F.count("*").alias("reviewers"), F.count("_own").alias("shared")
+    )
+    lift = (F.col("shared") / F.lit(n_own)) / (F.col("reviewers") / F.lit(n_all))
+    return counts.filter("shared > 0").withColumn("lift", lift)
+
+
 def product_cold_start_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: dev reviews, those whose user never wrote a train review, and their share.
 
