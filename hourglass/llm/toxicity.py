@@ -1,188 +1,199 @@
 """Toxicity scores by the nearest labelled examples.
 
-A bounded sample of labelled texts is held against every text by the cosine of their
-TF-IDF vectors.  The terms are all character n-grams and beginnings of words in the
-sample, so that inflected and compounded forms meet.  A term weighs more the more surely
-it goes with a label, but none is left out.  Terms that many examples hold are kept as
-a dense table and the others as posting lists; together they give the similarity to
-every example.  The neighbours vote by similarity, and come back as evidence.
+A bounded sample of labelled texts is indexed, and every text is held against it by the
+cosine of TF-IDF vectors over whole words.  A word weighs more the more surely it goes
+with a label, but none is left out.  Each word's posting list is cut into blocks of
+examples that carry the word's greatest weight in them (Ding and Suel, 2011).  The sum of
+these bounds how near any example of a block can be, so blocks that can't hold one of the
+nearest are skipped, and the neighbours found are exactly the nearest.  They vote by
+similarity, and come back as evidence.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.llm.tables import saved
+from hourglass.llm.words import LETTERS_AND_DIGITS, word_hashes
 
 #: Bound of the sample.
 EXAMPLES_PER_LABEL = 1500
-GRAM = 4
-BEGINNINGS = (3, 5, 6, 7, 8)
 NEIGHBOURS = 15
-#: Terms that at least this share of the examples hold are kept as a dense table.
-COMMON = 1 / 6
-#: Texts that are held against the examples at once.
-TOGETHER = 64
+#: Examples in a block of the index, and the blocks that are searched before any is skipped.
+BLOCK = 32
+FIRST_BLOCKS = 4
 #: Weight of the labels' overall share in a score, as if it were so similar a neighbour.
-PRIOR_WEIGHT = 0.05
-REMEMBERED_WORDS = 200_000
-
-_NOT_WORD = re.compile(r"[\W_]+")
-
-
-def word_terms(word: str) -> set[str]:
-    """The n-grams and beginnings of a lowered word without punctuation, its ends marked."""
-    bare = _NOT_WORD.sub("", word.lower())
-    marked = f"<{bare}>"
-    return {marked[i : i + GRAM] for i in range(max(1, len(marked) - GRAM + 1))} | {marked[:n] for n in BEGINNINGS} if bare else set()
-
-
-@dataclass
-class Terms:
-    """Numbered terms, and those of the words met so far."""
-
-    numbers: dict[str, int]
-    known: dict[str, np.ndarray] = field(default_factory=dict)
-
-    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The terms of a whole text in order, and how often each occurs."""
-        known, words = self.known, Counter(text.split())
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = np.array([self.numbers[t] for t in word_terms(word) if t in self.numbers], np.int32)
-        found = [known[word] for word in words]
-        if not found:
-            return np.zeros(0, np.int32), np.zeros(0)
-        terms, at = np.unique(np.concatenate(found), return_inverse=True)
-        return terms, np.bincount(at, np.repeat(list(words.values()), [len(f) for f in found]), len(terms))
+PRIOR_WEIGHT = 1.0
+#: Association (G-squared) that a word may have by chance; up to there it counts for little.
+CHANCE = 6.0
+#: Bytes of text that are cut into words at once.
+PORTION = 1 << 20
+_ROUNDING = 1e-9
+
+
+def _ranges(starts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from ``starts[i]`` to ``starts[i + 1]`` for every item i, and how many each has."""
+    sizes = starts[items + 1] - starts[items]
+    return np.repeat(starts[items] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Slices of about ``PORTION`` bytes, or one longer text."""
+    sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(texts):
+        before = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, before + PORTION, side="right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def word_counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, word, count)`` for the distinct words of each text that are in the sorted ``vocabulary`` of hashes."""
+    hashes, begins = word_hashes(texts, LETTERS_AND_DIGITS)
+    if not len(vocabulary):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    words = np.searchsorted(vocabulary, hashes)
+    words[words == len(vocabulary)] = 0
+    known = vocabulary[words] == hashes
+    rows = np.repeat(np.arange(len(texts)), np.diff(begins))
+    keys, counts = np.unique(rows[known] * len(vocabulary) + words[known], return_counts=True)
+    return keys // len(vocabulary), keys % len(vocabulary), counts
 
 
 @dataclass
 class ToxicityModel:
-    """Terms, labelled examples and their index; bounded by the sample."""
+    """Words, labelled examples and their index; bounded by the sample."""
 
-    terms: Terms
-    weights: np.ndarray  # of a term: IDF times association with a label
+    vocabulary: np.ndarray  # sorted hashes
+    weights: np.ndarray  # of a word: IDF times association with a label
     ids: list
     toxic: np.ndarray
     vote: np.ndarray  # of an example, by how rare its label is outside the sample
     share: float
-    starts: np.ndarray = None  # term t has the postings from starts[t] to starts[t + 1]
+    lists: np.ndarray = None  # word w has the list parts from lists[w] to lists[w + 1]
+    blocks: np.ndarray = None  # of a part: its block of examples
+    most: np.ndarray = None  # of a part: the greatest weight in it
+    parts: np.ndarray = None  # part p has the postings from parts[p] to parts[p + 1]
     holders: np.ndarray = None  # of a posting: the example
-    values: np.ndarray = None  # of a posting: the term's weight in the example
-    rows: np.ndarray = None  # of a term: its row in the dense table, or -1
-    table: np.ndarray | None = None
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and weights of a unit vector; of none if no term weighs anything."""
-        weights = (1 + np.log(counts)) * self.weights[terms]
-        terms, weights = terms[weights > 0], weights[weights > 0]
-        return terms, weights / np.linalg.norm(weights) if len(weights) else weights
-
-    def index(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Takes in the examples' vectors."""
-        terms = np.concatenate([t for t, _ in vectors]) if vectors else np.zeros(0, np.int32)
-        order = np.argsort(terms, kind="stable")
-        self.holders = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(t) for t, _ in vectors])[order]
-        self.values = np.concatenate([w for _, w in vectors])[order] if vectors else np.zeros(0)
-        held = np.bincount(terms, minlength=len(self.weights))
-        self.starts = np.concatenate([[0], np.cumsum(held)])
-        common = held >= max(1, COMMON * len(vectors))
-        self.rows = np.where(common, np.cumsum(common) - 1, -1)
-
-    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of all postings of ``terms``, and how many each term has."""
-        sizes = self.starts[terms + 1] - self.starts[terms]
-        return np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
-
-    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """The cosine of every vector with every example."""
-        if self.table is None:  # made where it is used, as it is larger than its postings
-            common = np.flatnonzero(self.rows >= 0)
-            at, sizes = self._postings(common)
-            self.table = np.zeros((len(common), len(self.ids)))
-            self.table[np.repeat(np.arange(len(common)), sizes), self.holders[at]] = self.values[at]
-        shared = np.zeros((len(vectors), len(self.table)))
-        for own, (terms, weights) in zip(shared, vectors):
-            rows = self.rows[terms]
-            own[rows[rows >= 0]] = weights[rows >= 0]
-        similar = shared @ self.table
-        for own, (terms, weights) in zip(similar, vectors):
-            rare = self.rows[terms] < 0
-            at, sizes = self._postings(terms[rare])
-            own += np.bincount(self.holders[at], self.values[at] * np.repeat(weights[rare], sizes), len(self.ids))
-        return similar.round(12)
-
-    def neighbours(self, similar: np.ndarray) -> np.ndarray:
-        """The most similar examples, best first; equal ones in the order of the sample."""
-        least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0
-        near = np.flatnonzero((similar >= least) & (similar > 0))
-        return near[np.argsort(-similar[near], kind="stable")][:NEIGHBOURS]
-
-    def scores(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+    values: np.ndarray = None  # of a posting: the word's weight in the example
+
+    def vectors(self, rows: np.ndarray, words: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Unit vectors of ``n`` texts: words, their weights, and where each text's begin."""
+        weights = (1 + np.log(counts)) * self.weights[words]
+        rows, words, weights = rows[weights > 0], words[weights > 0], weights[weights > 0]
+        norms = np.sqrt(np.bincount(rows, weights * weights, n))
+        return words, weights / norms[rows], np.searchsorted(rows, np.arange(n + 1))
+
+    def index(self, words: np.ndarray, weights: np.ndarray, begins: np.ndarray) -> None:
+        """Takes in the examples' vectors; examples of one label and heaviest word stand together."""
+        spans = list(zip(begins[:-1], begins[1:]))
+        heaviest = [words[a + np.argmax(weights[a:b])] if b > a else -1 for a, b in spans]
+        order = np.lexsort((heaviest, self.toxic))
+        self.ids, self.toxic, self.vote = [self.ids[i] for i in order], self.toxic[order], self.vote[order]
+        holders = np.repeat(np.argsort(order), np.diff(begins))
+        by_word = np.lexsort((holders, words))
+        words, self.holders, self.values = words[by_word], holders[by_word], weights[by_word]
+        blocks = self.holders // BLOCK
+        first = np.flatnonzero(np.diff(words, prepend=-1) | np.diff(blocks, prepend=-1))
+        self.blocks, self.parts = blocks[first], np.append(first, len(words))
+        self.most = np.maximum.reduceat(self.values, first) if len(first) else np.zeros(0)
+        self.lists = np.searchsorted(words[first], np.arange(len(self.weights) + 1))
+
+    def nearest(self, words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The most similar examples, best first, and their cosines; equal ones in the order of the index."""
+        parts, sizes = _ranges(self.lists, words)
+        weights, blocks = np.repeat(weights, sizes), self.blocks[parts]
+        bounds = np.bincount(blocks, weights * self.most[parts], -(-len(self.ids) // BLOCK)) + _ROUNDING
+        similar = np.zeros(len(self.ids))
+        search = np.zeros(len(bounds), bool)
+        search[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        left = ~search
+        while search.any():
+            chosen = search[blocks]
+            at, sizes = _ranges(self.parts, parts[chosen])
+            similar += np.bincount(self.holders[at], self.values[at] * np.repeat(weights[chosen], sizes), len(similar))
+            least = np.partition(similar, -NEIGHBOURS)[-NEIGHBOURS] if len(similar) > NEIGHBOURS else 0
+            search = left & (bounds >= max(least, 2 * _ROUNDING))
+            left &= ~search
+        similar = similar.round(12)
+        near = np.flatnonzero((similar >= round(least, 12)) & (similar > 0)) if len(similar) else np.zeros(0, int)
+        near = near[np.argsort(-similar[near], kind="stable")][:NEIGHBOURS]
+        return near, similar[near]
+
+    def scores(self, texts: pa.Array) -> Iterator[tuple[float, list[tuple[float, int]]]]:
         """For each text the share of toxic votes, and the neighbours that cast them."""
-        for first in range(0, len(texts), TOGETHER):
-            vectors = [self.vector(*self.terms.counts(text)) for text in texts[first : first + TOGETHER]]
-            for similar in self.similarities(vectors):
-                best = self.neighbours(similar)
-                votes = similar[best] * self.vote[best]
+        for portion in _portions(texts):
+            words, weights, begins = self.vectors(*word_counts(portion, self.vocabulary), len(portion))
+            for a, b in zip(begins[:-1], begins[1:]):
+                best, similar = self.nearest(words[a:b], weights[a:b]) if b > a else (np.zeros(0, int), np.zeros(0))
+                votes = similar * self.vote[best]
                 toxic = PRIOR_WEIGHT * self.share + float(votes @ self.toxic[best])
                 score = toxic / (PRIOR_WEIGHT + float(votes.sum())) if len(best) else self.share
-                yield score, list(zip(similar[best].tolist(), best.tolist()))
+                yield score, list(zip(similar.tolist(), best.tolist()))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """A model of at most ``EXAMPLES_PER_LABEL`` labelled texts per label, chosen by a hash of their ids.
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    examples_per_label: int = EXAMPLES_PER_LABEL,
+) -> ToxicityModel:
+    """A model of at most ``examples_per_label`` labelled texts per label, chosen by a hash of their ids.
 
     Labels other than 0 and 1 are ignored, and so are labelled ids without a text;
-    of texts that share an id the least counts.  Texts stay on the executors.
+    of texts that share an id the least counts.  Texts stay on the executors.  Without
+    labels or documents the model scores every text 0.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
     totals = dict(marks.groupBy("label").count().collect())
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(EXAMPLES_PER_LABEL) for label in (0, 1)]
+    chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(examples_per_label) for label in (0, 1)]
     examples = texts.filter("text is not null").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
     examples = saved(examples.groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")
     sizes = Counter(dict(examples.groupBy("label").count().collect()))
     total = sum(sizes.values())
 
-    numbers = examples.select("text").mapInArrow(_example_terms, "term string").distinct().toArrow().column(0).to_pylist()
-    terms = Terms({term: i for i, term in enumerate(sorted(numbers))})
-    shared = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by the sample
     id_type = examples.schema["id"].dataType.simpleString()
-    counted = examples.mapInArrow(_example_counter(shared), f"id {id_type}, label int, terms binary, counts binary").collect()
-    counted = sorted((i, label, np.frombuffer(own, np.int32), np.frombuffer(counts)) for i, label, own, counts in counted if own)
+    counted = examples.mapInArrow(_example_words, f"id {id_type}, label int, words binary, counts binary").collect()
+    counted = sorted((i, label, np.frombuffer(own, np.uint64), np.frombuffer(n, np.int64)) for i, label, own, n in counted if own)
+    hashes = np.concatenate([own for _, _, own, _ in counted]) if counted else np.zeros(0, np.uint64)
+    vocabulary, words = np.unique(hashes, return_inverse=True)
+    rows = np.repeat(np.arange(len(counted)), [len(own) for _, _, own, _ in counted])
+    toxic = np.array([label for _, label, _, _ in counted], float)
 
-    # How many of all texts hold each term; the number after the last term stands for the texts themselves.
-    held = texts.select("text").dropna().mapInArrow(_text_counter(shared), "term int, texts bigint")
-    held = held.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
-    frequency = np.zeros(len(numbers) + 1)
+    # How many of all texts hold each word; the number after the last word stands for the texts themselves.
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # bounded by the sample
+    held = texts.select("text").dropna().mapInArrow(_text_counter(shared), "word int, texts bigint")
+    held = held.groupBy("word").agg(F.sum("texts").alias("texts")).toArrow()
+    frequency = np.zeros(len(vocabulary) + 1)
     frequency[held.column(0).to_numpy()] = held.column(1).to_numpy()
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    by_label = [np.zeros(len(numbers)), np.zeros(len(numbers))]
-    for _, label, own, _ in counted:
-        by_label[label][own] += 1
 
-    toxic = np.array([label for _, label, _, _ in counted], float)
+    in_toxic = np.bincount(words, toxic[rows], len(vocabulary))
+    in_others = np.bincount(words, minlength=len(vocabulary)) - in_toxic
+    association = _association(in_toxic, sizes[1], in_others, sizes[0])
+    association = np.maximum(association - CHANCE, association / 50)
     vote = np.array([totals[label] / sizes[label] for _, label, _, _ in counted]) * total / max(1, sum(totals.values()))
     share = totals.get(1, 0) / max(1, sum(totals.values()))
-    model = ToxicityModel(terms, idf * _association(by_label[1], sizes[1], by_label[0], sizes[0]), [c[0] for c in counted], toxic, vote, share)
-    model.index([model.vector(own, counts) for _, _, own, counts in counted])
+    model = ToxicityModel(vocabulary, idf * association, [c[0] for c in counted], toxic, vote, share)
+    counts = np.concatenate([n for _, _, _, n in counted]) if counted else np.zeros(0, np.int64)
+    model.index(*model.vectors(rows, words, counts, len(counted)))
     return model
 
 
 def _association(toxic: np.ndarray, all_toxic: int, other: np.ndarray, all_other: int) -> np.ndarray:
-    """How unlikely it is that terms are spread over the labels so by chance (G-squared)."""
+    """How unlikely it is that words are spread over the labels so by chance (G-squared)."""
     p = (toxic + other) / max(1, all_toxic + all_other)
 
     def part(k: np.ndarray, n: int) -> np.ndarray:
@@ -191,33 +202,27 @@ def _association(toxic: np.ndarray, all_toxic: int, other: np.ndarray, all_other
     return np.maximum(2 * (part(toxic, all_toxic) + part(other, all_other)), 0)
 
 
-def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each distinct term of a batch of examples."""
+def _example_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each example as hashes, and how often each occurs."""
     for batch in batches:
-        words = set().union(*(text.as_py().split() for text in batch.column(0)))
-        yield pa.record_batch([pa.array(list(set().union(*map(word_terms, words))), pa.string())], ["term"])
-
-
-def _example_counter(shared):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.counts(text.as_py()) for text in batch.column(2)]
-            parts = [pa.array([part[k].tobytes() for part in found], pa.binary()) for k in (0, 1)]
-            yield pa.record_batch([*batch.columns[:2], *parts], ["id", "label", "terms", "counts"])
-
-    return count
+        found = []
+        for i in range(batch.num_rows):
+            hashes, _ = word_hashes(batch.column(2).slice(i, 1), LETTERS_AND_DIGITS)
+            found.append(np.unique(hashes, return_counts=True))
+        parts = [pa.array([part[k].tobytes() for part in found], pa.binary()) for k in (0, 1)]
+        yield pa.record_batch([*batch.columns[:2], *parts], ["id", "label", "words", "counts"])
 
 
 def _text_counter(shared):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms: Terms = shared.value
-        held = np.zeros(len(terms.numbers) + 1, np.int64)
+        vocabulary = shared.value
+        held = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                held[terms.counts(text.as_py())[0]] += 1
+            for portion in _portions(batch.column(0)):
+                held[:-1] += np.bincount(word_counts(portion, vocabulary)[1], minlength=len(vocabulary))
             held[-1] += batch.num_rows
         found = np.flatnonzero(held)
-        yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(held[found])], ["term", "texts"])
+        yield pa.record_batch([pa.array(found.astype(np.int32)), pa.array(held[found])], ["word", "texts"])
 
     return count
 
@@ -227,7 +232,7 @@ def _scorer(shared):
         model: ToxicityModel = shared.value
         for batch in batches:
             scores, evidence = [], []
-            for value, best in model.scores([text or "" for text in batch.column(1).to_pylist()]):
+            for value, best in model.scores(batch.column(1)):
                 scores.append(value)
                 evidence.append([{"id": str(model.ids[i]), "similarity": s, "toxic": int(model.toxic[i])} for s, i in best[:3]])
             kind = pa.list_(pa.struct([("id", pa.string()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
@@ -240,7 +245,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
     """``(id, score, evidence)`` of every text; scores run from 0 to 1, and 0.5 and more is toxic.
 
     ``evidence`` names up to three nearest examples with similarity and label.  One row
-    comes back per input row.  A text without a term of any example, and a null or empty one,
+    comes back per input row.  A text without a word of any example, and a null or empty one,
     scores the share of toxic labels.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

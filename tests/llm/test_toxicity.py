@@ -5,10 +5,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hourglass.llm.toxicity import NEIGHBOURS, fit_toxicity, toxicity_scores
+from hourglass.llm.toxicity import NEIGHBOURS, fit_toxicity, toxicity_scores, word_counts
 
 
 @pytest.fixture(scope="module")
@@ -34,15 +35,18 @@ def test_held_out_accuracy(tables, model):
 
 
 def test_neighbours_are_the_nearest_of_all_examples(tables, model):
-    vectors = [model.vector(*model.terms.counts(text or "")) for (text,) in tables[0].select("text").limit(400).collect()]
+    texts = tables[0].select("text").limit(400).toArrow().column(0).combine_chunks()
+    words, weights, begins = model.vectors(*word_counts(texts, model.vocabulary), len(texts))
+    word_of_posting = np.repeat(np.repeat(np.arange(len(model.weights)), np.diff(model.lists)), np.diff(model.parts))
     checked = 0
-    for similar, (terms, weights) in zip(model.similarities(vectors), vectors):
+    for a, b in zip(begins[:-1], begins[1:]):
         every = np.zeros(len(model.weights))
-        every[terms] = weights
-        all_similar = np.bincount(model.holders, model.values * np.repeat(every, np.diff(model.starts)), len(model.ids))
-        best = [s for s in sorted(all_similar.tolist(), reverse=True) if s > 1e-12][:NEIGHBOURS]
-        found = model.neighbours(similar)
-        np.testing.assert_allclose(all_similar[found], best, atol=1e-9)
+        every[words[a:b]] = weights[a:b]
+        all_similar = np.bincount(model.holders, model.values * every[word_of_posting], len(model.ids))
+        best = [s for s in sorted(all_similar.tolist(), reverse=True) if s > 1e-8][:NEIGHBOURS]
+        found, similar = model.nearest(words[a:b], weights[a:b])
+        np.testing.assert_allclose(similar[: len(best)], best, atol=1e-9)
+        np.testing.assert_allclose(all_similar[found], similar, atol=1e-9)
         checked += len(found) > 0
     assert checked
 
@@ -51,7 +55,7 @@ def test_terms_of_two_examples_count(spark):
     """Texts made up for this test: each telling word stands in two examples only."""
     rows = [(i, f"{chr(97 + i // 2) * 6} here" if i < 30 else "we are here", int(i < 30)) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
-    ((score, best),) = fit_toxicity(docs, docs).scores(["cccccc today"])
+    ((score, best),) = fit_toxicity(docs, docs).scores(pa.array(["cccccc today"]))
     assert score >= 0.5 and len(best) == 2
 
 
@@ -67,5 +71,5 @@ def test_examples_are_read_to_their_end(spark):
     rows = [(i, "calm " * 4800 + ("grumblefoo" if i % 3 == 0 else "pleasant"), int(i % 3 == 0)) for i in range(90)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
     model = fit_toxicity(docs, docs)
-    (toxic, _), (harmless, _) = model.scores(["you grumblefoo", "calm pleasant"])
+    (toxic, _), (harmless, _) = model.scores(pa.array(["you grumblefoo", "calm pleasant"]))
     assert toxic >= 0.5 > harmless
