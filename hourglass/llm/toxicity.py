@@ -29,11 +29,11 @@ EXAMPLES_PER_LABEL = 1500
 NEIGHBOURS = 15
 #: Examples in a block of the index, and the blocks that are searched before any is skipped.
 BLOCK = 32
-FIRST_BLOCKS = 4
+FIRST_BLOCKS = 12
 #: Weight of the labels' overall share in a score, as if it were so similar a neighbour.
 PRIOR_WEIGHT = 1.0
 #: Association (G-squared) that a word may have by chance; up to there it counts for little.
-CHANCE = 6.0
+CHANCE = 3.0
 #: Bytes of text that are cut into words at once.
 PORTION = 1 << 20
 _ROUNDING = 1e-9
@@ -69,6 +69,19 @@ def word_counts(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np
     return keys // len(vocabulary), keys % len(vocabulary), counts
 
 
+def without_copies(rows: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` examples share less than half of all their words with each earlier one that stays."""
+    sizes, begins = np.bincount(rows, minlength=n), np.searchsorted(rows, np.arange(n + 1))
+    by_word = np.argsort(words, kind="stable")
+    lists = np.searchsorted(words[by_word], np.arange(words.max(initial=-1) + 2))
+    stays = np.ones(n, bool)
+    for i in range(n):
+        at, _ = _ranges(lists, words[begins[i] : begins[i + 1]])
+        common = np.bincount(rows[by_word[at]], minlength=n)[:i]
+        stays[i] = not np.any(stays[:i] & (common > 0) & (2 * common >= sizes[:i] + sizes[i] - common))
+    return stays
+
+
 @dataclass
 class ToxicityModel:
     """Words, labelled examples and their index; bounded by the sample."""
@@ -152,7 +165,7 @@ def fit_toxicity(
     """A model of at most ``examples_per_label`` labelled texts per label, chosen by a hash of their ids.
 
     Labels other than 0 and 1 are ignored, and so are labelled ids without a text;
-    of texts that share an id the least counts.  Texts stay on the executors.  Without
+    of texts that share an id the least counts, and of near copies the first.  Texts stay on the executors.  Without
     labels or documents the model scores every text 0.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
@@ -161,15 +174,19 @@ def fit_toxicity(
     chosen = [marks.filter(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(examples_per_label) for label in (0, 1)]
     examples = texts.filter("text is not null").join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "id")
     examples = saved(examples.groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")
-    sizes = Counter(dict(examples.groupBy("label").count().collect()))
-    total = sum(sizes.values())
-
     id_type = examples.schema["id"].dataType.simpleString()
     counted = examples.mapInArrow(_example_words, f"id {id_type}, label int, words binary, counts binary").collect()
     counted = sorted((i, label, np.frombuffer(own, np.uint64), np.frombuffer(n, np.int64)) for i, label, own, n in counted if own)
     hashes = np.concatenate([own for _, _, own, _ in counted]) if counted else np.zeros(0, np.uint64)
     vocabulary, words = np.unique(hashes, return_inverse=True)
     rows = np.repeat(np.arange(len(counted)), [len(own) for _, _, own, _ in counted])
+    counts = np.concatenate([n for _, _, _, n in counted]) if counted else np.zeros(0, np.int64)
+
+    # Copies of one text would make its chance words look telling.
+    stays = without_copies(rows, words, len(counted))
+    counted = [example for example, stay in zip(counted, stays) if stay]
+    words, counts, rows = words[stays[rows]], counts[stays[rows]], (np.cumsum(stays) - 1)[rows[stays[rows]]]
+    sizes = Counter(label for _, label, _, _ in counted)
     toxic = np.array([label for _, label, _, _ in counted], float)
 
     # How many of all texts hold each word; the number after the last word stands for the texts themselves.
@@ -184,10 +201,9 @@ def fit_toxicity(
     in_others = np.bincount(words, minlength=len(vocabulary)) - in_toxic
     association = _association(in_toxic, sizes[1], in_others, sizes[0])
     association = np.maximum(association - CHANCE, association / 50)
-    vote = np.array([totals[label] / sizes[label] for _, label, _, _ in counted]) * total / max(1, sum(totals.values()))
+    vote = np.array([totals[label] / sizes[label] for _, label, _, _ in counted]) * len(counted) / max(1, sum(totals.values()))
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     model = ToxicityModel(vocabulary, idf * association, [c[0] for c in counted], toxic, vote, share)
-    counts = np.concatenate([n for _, _, _, n in counted]) if counted else np.zeros(0, np.int64)
     model.index(*model.vectors(rows, words, counts, len(counted)))
     return model
 
