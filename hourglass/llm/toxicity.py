@@ -165,7 +165,7 @@ def fit_toxicity(
     """A model of at most ``examples_per_label`` labelled texts per label, chosen by a hash of their ids.
 
     Labels other than 0 and 1 are ignored, and so are labelled ids without a text;
-    of texts that share an id the least counts, and of near copies the first.  Texts stay on the executors.  Without
+    of texts that share an id the least counts.  Texts stay on the executors.  Without
     labels or documents the model scores every text 0.
     """
     marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).filter("label in (0, 1) and id is not null")
@@ -182,10 +182,6 @@ def fit_toxicity(
     rows = np.repeat(np.arange(len(counted)), [len(own) for _, _, own, _ in counted])
     counts = np.concatenate([n for _, _, _, n in counted]) if counted else np.zeros(0, np.int64)
 
-    # Copies of one text would make its chance words look telling.
-    stays = without_copies(rows, words, len(counted))
-    counted = [example for example, stay in zip(counted, stays) if stay]
-    words, counts, rows = words[stays[rows]], counts[stays[rows]], (np.cumsum(stays) - 1)[rows[stays[rows]]]
     sizes = Counter(label for _, label, _, _ in counted)
     toxic = np.array([label for _, label, _, _ in counted], float)
 
@@ -197,9 +193,10 @@ def fit_toxicity(
     frequency[held.column(0).to_numpy()] = held.column(1).to_numpy()
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    in_toxic = np.bincount(words, toxic[rows], len(vocabulary))
-    in_others = np.bincount(words, minlength=len(vocabulary)) - in_toxic
-    association = _association(in_toxic, sizes[1], in_others, sizes[0])
+    # Copies of one text would make its chance words look telling, so they count once here.
+    single = without_copies(rows, words, len(counted))
+    by_label = [np.bincount(words[(single & (toxic == label))[rows]], minlength=len(vocabulary)) for label in (0, 1)]
+    association = _association(by_label[1], np.sum(single & (toxic == 1)), by_label[0], np.sum(single & (toxic == 0)))
     association = np.maximum(association - CHANCE, association / 50)
     vote = np.array([totals[label] / sizes[label] for _, label, _, _ in counted]) * len(counted) / max(1, sum(totals.values()))
     share = totals.get(1, 0) / max(1, sum(totals.values()))
