@@ -58,6 +58,9 @@ NESTED = (BLOCKS | UNSEEN | {"span", "a", "td", "th"}) - {"p", "li", "dd", "dt",
 LINK_DENSITY = 0.5
 LONG = 20  # words from which a block is judged by itself
 STOP_SHARE = 0.15
+LISTED_SHARE = 0.05  # a page with a smaller share of stop words is in a language without a list
+WORD_LENGTH = 15  # characters counted as a word where text isn't spaced
+MARKED_SHARE = 0.2  # of the page's long text; a marked article with less isn't what the page is about
 
 _NAME = re.compile("[a-z0-9]+")
 
@@ -65,8 +68,9 @@ _NAME = re.compile("[a-z0-9]+")
 class _Blocks(HTMLParser):
     """Collects ``[text, linked characters, main, surrounding]`` for every block."""
 
-    def __init__(self):
+    def __init__(self, names: bool = True):
         super().__init__(convert_charrefs=True)
+        self.names = names  # whether class names and forms mark surroundings
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self.open: list[tuple[str, str]] = []  # element and its kind: unseen, surrounding, main, link or nothing
         self.kinds = dict.fromkeys(("unseen", "surrounding", "main", "link"), 0)
@@ -85,13 +89,13 @@ class _Blocks(HTMLParser):
             return "unseen"
         if tag == "a":
             return "link"
-        if tag in SURROUNDING or tag == "header" and not self.kinds["main"]:
+        if tag in SURROUNDING and (self.names or tag != "form") or tag == "header" and not self.kinds["main"]:
             return "surrounding"
         if tag in ("article", "main"):
             return "main"
         if tag not in ("html", "body"):
             for name, value in attrs:
-                if name in ("class", "id", "role") and not SURROUNDING_NAMES.isdisjoint(_NAME.findall((value or "").lower())):
+                if self.names and name in ("class", "id", "role") and not SURROUNDING_NAMES.isdisjoint(_NAME.findall((value or "").lower())):
                     return "surrounding"
                 if name == "hidden" or name == "aria-hidden" and value == "true":
                     return "unseen"
@@ -134,28 +138,60 @@ class _Blocks(HTMLParser):
                 self.linked += len(data)
 
 
-def _decided(text: str, linked: int, main: bool, surrounding: bool) -> bool | None:
+def _length(text: str) -> int:
+    """Words of a block; text without spaces between words counts by its characters."""
+    return max(text.count(" ") + 1, 0 if text.isascii() else len(text) // WORD_LENGTH)
+
+
+def _stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(word in STOP_WORDS for word in words) / len(words)
+
+
+def _decided(text: str, linked: int, main: bool, surrounding: bool, listed: bool) -> bool | None:
     """Whether a block is content, or None if it is too short to tell."""
     if surrounding or linked > LINK_DENSITY * len(text):
         return False
-    words = text.lower().split()
-    if len(words) < LONG:
+    if _length(text) < LONG:
         return None
-    return main or sum(word in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+    return main or not listed or _stop_share(text) >= STOP_SHARE
 
 
 def extract_text(html: str) -> str:
-    """The blocks of a page's main text, one to a line."""
-    parser = _Blocks()
+    """The blocks of a page's main text, one to a line.
+
+    Class names and forms that enclose everything else say nothing about it: where
+    nothing is left, long text inside them counts after all.
+    """
+    return _content(_blocks(html, True), True) or _content(_blocks(html, False), False)
+
+
+def _blocks(html: str, names: bool) -> list[tuple[str, int, bool, bool]]:
+    parser = _Blocks(names)
     parser.feed(html)
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
-    # Where a page marks its article, everything else is decided.
-    marked = any(main and not surrounding for _, _, main, surrounding in blocks)
-    labels = [False if marked and not block[2] else _decided(*block) for block in blocks]
+    return parser.blocks
 
-    # The nearest decided block on either side, within the article if there is one.
+
+def _content(blocks: list[tuple[str, int, bool, bool]], short: bool) -> str:
+    """The content among a page's blocks; pages of short blocks alone have some only if ``short`` is set."""
+    free = " ".join(text for text, _, _, surrounding in blocks if not surrounding)
+    listed = bool(free) and _stop_share(free) >= LISTED_SHARE
+    labels = [_decided(*block, listed) for block in blocks]
+
+    # Where a page marks its article, everything else is decided.
+    inside = sum(len(text) for text, _, main, surrounding in blocks if main and not surrounding)
+    outside = sum(len(block[0]) for block, label in zip(blocks, labels) if label and not block[2])
+    if inside and inside >= MARKED_SHARE * (inside + outside):
+        labels = [label if block[2] else False for block, label in zip(blocks, labels)]
+    elif inside:
+        blocks = [(text, linked, False, surrounding) for text, linked, _, surrounding in blocks]
+        labels = [_decided(*block, listed) for block in blocks]
+    if True not in labels:  # nothing tells the short blocks apart
+        return "\n".join(block[0] for block, label in zip(blocks, labels) if label is None and short)
+
+    # The nearest decided block on either side, within the article if there is one; content wins a tie.
     before, after = _nearest(labels, blocks), _nearest(labels[::-1], blocks[::-1])[::-1]
     kept = []
     for (text, _, main, _), label, (back, past), (ahead, future) in zip(blocks, labels, before, after):

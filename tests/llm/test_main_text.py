@@ -12,6 +12,9 @@ from hourglass.llm.main_text import extract_text, main_text
 LONG = "The river rose in the night and the people of the town went up to the hill with what they could carry in their arms."
 MENU = '<div class="menu"><a href="/a">Home</a> <a href="/b">News</a></div>'
 
+POLISH = "Rzeka wezbrała nocą, mieszkańcy miasteczka poszli wysoko " * 4 + "wszyscy ocaleli."
+JAPANESE = "川は夜のうちに増水し、町の人々は持てるだけの荷物を持って丘に登った。" * 10
+
 
 @pytest.mark.parametrize(
     "page, text",
@@ -23,6 +26,11 @@ MENU = '<div class="menu"><a href="/a">Home</a> <a href="/b">News</a></div>'
         (f"<p>{LONG}</p><script>var a = '</p>' + 1;</script><style>p {{}}</style><!-- {LONG} -->", LONG),
         ("<article><p>a\n\t b&nbsp;c<br>d</p></article>", "a b c d"),
         (f"<p>{LONG}<div><div><a href='/x'>{LONG}</a>", LONG),
+        (f"<form><h1>Flood</h1><p>{LONG}</p></form>", f"Flood\n{LONG}"),
+        (f"{MENU}<p>The river rose.</p><p>All are safe.</p>", "The river rose.\nAll are safe."),
+        (f"<article>Read more</article><p>{LONG}</p><p>{LONG}</p>", f"Read more\n{LONG}\n{LONG}"),
+        (f"{MENU}<p>{POLISH}</p>", POLISH),
+        (f"{MENU}<p>{JAPANESE}</p>", JAPANESE),
         ("", ""),
         ("<nav>Only a menu</nav>", ""),
         ("<<>< &#0; </p></div>", None),
@@ -43,6 +51,11 @@ def test_articles_of_the_pages_table(spark, sf_mid):
         assert texts[page].split() == words
 
 
+def test_enclosing_class_names_hide_nothing():
+    page = f"<div class='has-sidebar'>{MENU}<article><h1>Flood</h1><p>{LONG}</p></article></div>"
+    assert extract_text(page) == f"Flood\n{LONG}"
+
+
 def test_odd_rows(spark):
     rows = [(None, LONG, 1), (1, None, 1), (1, "", 1), (2, f"<p>{LONG} " * 3000, 1)]
     pages = spark.createDataFrame(rows, "page_id bigint, html string, text int")
