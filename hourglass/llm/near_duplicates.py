@@ -5,12 +5,14 @@ the greatest value of its shingles are kept (Ji et al., 2013), so half as many
 permutations fill a signature.  Bands of the signature name buckets, and documents
 that share a bucket are compared on their full shingle sets.
 
-Buckets are worked off without listing their pairs.  In each round a few documents
-of every bucket are compared with the rest, and everything that proves similar is
-joined into one component.  A bucket whose documents all lie in one component is
-done; the others go on with twice as many documents per round, until each pair has
-been compared or has become superfluous.  So a group of thousands of copies costs
-about as many comparisons as it has members, yet no link between components is lost.
+Buckets are worked off without listing their pairs.  The document of each bucket that
+shares buckets with most others leads it, and every member is compared with its leader
+alone, which links most groups of copies at once.  What is left are members that their
+leader isn't similar enough to.  They may still be linked with each other or with the
+leader's group, and are compared by how they differ from the leader: the shingles that
+only one of two documents has are those that only one of their two differences has.
+Differences are short, so members meet as arrays in cells of bounded size, which return
+no more links than join components.  No link between components is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ _random = np.random.default_rng(85)
 _FACTORS = _random.integers(0, 2**32, _PERMUTATIONS, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 2**32, _PERMUTATIONS, dtype=np.uint32)
 _BLOCK = 1 << 15
+#: Shingles, by which members differ from their leader, that one cell takes from each side.
+CELL_VALUES = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
@@ -110,34 +114,106 @@ def _set_writer(words: int):
     return write
 
 
-def _confirmer(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _comparer(percent: int):
+    """Compares members with their leaders: whether they are linked, and the shingles that only one of them has."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            sizes, linked, differences = [], [], []
+            for x, y, alone in zip(batch.column("x"), batch.column("y"), batch.column("alone").to_pylist()):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.searchsorted(x, y)
-                at[at == len(x)] = 0
-                common = int(np.count_nonzero(x[at] == y))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return confirm
-
-
-def _open_buckets(entries: DataFrame) -> DataFrame:
-    """Entries of buckets that span several components, with the bucket's size and smallest id."""
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("id").alias("first"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
+                apart = np.setxor1d(x, y, assume_unique=True)
+                sizes.append(len(x))
+                linked.append(_similar(len(x) + len(y), len(apart), percent))
+                differences.append(None if alone else apart.tobytes())
+            columns = [pa.array(sizes, pa.int64()), pa.array(linked, pa.bool_()), pa.array(differences, pa.binary())]
+            yield pa.record_batch([batch.column("id"), batch.column("lead"), *columns], ["id", "lead", "n", "linked", "apart"])
+
+    return compare
+
+
+def _similar(sizes, apart, percent: int):
+    """Whether sets of ``sizes`` shingles together, ``apart`` of them in one set only, share ``percent`` of their union."""
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
+
+
+def _cell_joiner(percent: int):
+    """Links between the components of a cell: its guests against its residents."""
+
+    def join(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        n, guest = cell["n"].to_numpy(), cell["guest"].to_numpy()
+        codes = cell["component"].combine_chunks().dictionary_encode()
+        label, names = codes.indices.to_numpy().copy(), codes.dictionary
+        sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in cell["apart"]]
+        guests, residents = np.flatnonzero(guest), np.flatnonzero(~guest)
+        links = []
+        if len(guests) and len(residents):
+            sizes = np.array([len(sets[i]) for i in residents])
+            values = np.concatenate([sets[i] for i in residents])
+            order = np.argsort(values, kind="stable")
+            values, owners = values[order], np.repeat(np.arange(len(residents)), sizes)[order]
+            for x in guests:
+                low, high = np.searchsorted(values, sets[x]), np.searchsorted(values, sets[x], "right")
+                shared = high - low
+                places = np.repeat(low - np.cumsum(shared) + shared, shared) + np.arange(shared.sum())
+                common = np.bincount(owners[places], minlength=len(residents))
+                near = _similar(n[x] + n[residents], len(sets[x]) + sizes - 2 * common, percent)
+                for other in np.unique(label[residents[near]]):
+                    if other != label[x]:
+                        links.append((other, label[x]))
+                        label[label == other] = label[x]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        return pa.table({"a": names.take(pa.array(ends[:, 0])), "b": names.take(pa.array(ends[:, 1]))})
+
+    return join
+
+
+def _members(entries: DataFrame) -> DataFrame:
+    """``(id, lead)`` for every document and the leaders of its buckets, given ``(bucket, id)``."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    entries = saved(entries.join(sizes, "bucket"), "near-duplicates")
+    met = entries.groupBy("id").agg(F.sum("size").alias("met"))
+    leads = entries.join(met, "id").groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "id"))["id"].alias("lead"))
+    return saved(entries.join(leads, "bucket").filter("id != lead").select("id", "lead").distinct(), "near-duplicates")
+
+
+def _with_component(rows: DataFrame, components: DataFrame, on: str, name: str) -> DataFrame:
+    """``rows`` with the component of ``on``, which is itself if it has no links."""
+    found = components.select(F.col("id").alias(on), F.col("component").alias("_found"))
+    return rows.join(found, on, "left").withColumn(name, F.coalesce("_found", on)).drop("_found")
+
+
+def _cells(members: DataFrame, components: DataFrame, cell_values: int) -> DataFrame:
+    """Members of leaders whose group isn't one component, dealt into cells.
+
+    Members outside the leader's component are guests of all cells, and every member
+    is a resident of one, so each guest meets every other member.
+    """
+    weight = F.length("apart") / 8 + 16
+    placed = _with_component(members.filter("apart is not null"), components, "id", "component")
+    placed = _with_component(placed, components, "lead", "lead_component")
+    placed = placed.withColumn("strange", F.col("component") != F.col("lead_component"))
+    groups = placed.groupBy("lead").agg(
+        F.ceil(F.sum(weight) / cell_values).alias("rows"),
+        F.ceil(F.sum(F.when(F.col("strange"), weight)) / cell_values).alias("columns"),
+    )
+    placed = placed.join(groups.filter("columns > 0"), "lead")
+    row, column = F.pmod(F.xxhash64("id"), "rows"), F.pmod(F.xxhash64("id", F.lit(1)), "columns")
+    kept = ["lead", "n", "component", "apart"]
+    residents = placed.select(
+        *kept, F.lit(False).alias("guest"), row.alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column")
+    )
+    guests = placed.filter("strange").select(
+        *kept, F.lit(True).alias("guest"), F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"), column.alias("column")
     )
-    return entries.join(buckets.filter("low < high").drop("low", "high"), "bucket")
+    return residents.unionByName(guests)
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, min_percent: int = 80
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+    shingle_words: int = 5, min_percent: int = 80,
+    cell_values: int = CELL_VALUES,
 ) -> DataFrame:
     """The near-duplicate group of every document: ``(id, n_shingles, component_id, kept)``.
 
@@ -145,6 +221,7 @@ def near_duplicates(
     Two documents are linked when their shingle sets share at least ``min_percent``
     percent of their union.  ``component_id`` is the smallest id reachable by links,
     the document's own included, and ``kept`` marks the document that bears it.
+    ``cell_values`` bounds the memory of a task that compares members of large groups.
 
     * One row comes back per input row.  A null, empty or white-space-only text has no
       shingles and no links.
@@ -161,52 +238,28 @@ def near_duplicates(
     # Texts with equal sets are one group whatever its size; its smallest id stands for it.
     groups = sketches.filter("id is not null and n > 0").groupBy("same").agg(F.min("id").alias("id"))
     groups = saved(groups, "near-duplicates")
-    entries = sketches.join(groups, ["id", "same"]).select(F.explode("buckets").alias("bucket"), "id", "n").distinct()
-    entries = saved(_open_buckets(entries.withColumn("component", F.col("id"))), "near-duplicates")
+    entries = sketches.join(groups, ["id", "same"]).select(F.explode("buckets").alias("bucket"), "id").distinct()
+    pairs = _members(entries)
     sets = saved(
-        join_lookup(texts, entries.select("id").distinct(), "id", "left_semi")
+        join_lookup(texts, pairs.select(F.explode(F.array("id", "lead")).alias("id")).distinct(), "id", "left_semi")
         .mapInArrow(_set_writer(shingle_words), f"id {id_type}, shingles binary")
         .filter("length(shingles) > 0"),
         "near-duplicates",
     )
+    leads = pairs.groupBy("lead").agg((F.count("*") == 1).alias("alone"))
+    leads = leads.join(sets.select(F.col("id").alias("lead"), F.col("shingles").alias("y")), "lead")
+    members = saved(
+        pairs.join(leads, "lead")
+        .join(sets.select("id", F.col("shingles").alias("x")), "id")
+        .mapInArrow(_comparer(min_percent), f"id {id_type}, lead {id_type}, n bigint, linked boolean, apart binary"),
+        "near-duplicates",
+    )
+    components = connected_components(members.filter("linked").select(F.col("id").alias("a"), F.col("lead").alias("b")))
+    joined = _cells(members, components, cell_values).groupBy("lead", "row", "column")
+    links = saved(joined.applyInArrow(_cell_joiner(min_percent), f"a {id_type}, b {id_type}"), "near-duplicates")
 
-    components, leads_each = None, 1
-    while not entries.isEmpty():
-        # A few documents lead each bucket and meet all others that they may still have to be linked with.
-        leading = F.col("id") == F.col("first")
-        if leads_each > 1:
-            leading |= F.pmod(F.xxhash64("id", F.lit(leads_each)), F.ceil(F.col("size") / leads_each)) == 0
-        leads = entries.filter(leading).select(
-            "bucket", F.col("id").alias("lead"), F.col("n").alias("lead_n"), F.col("component").alias("lead_component")
-        )
-        pairs = (
-            entries.join(leads, "bucket")
-            .filter("component != lead_component")
-            .filter(100 * F.least("n", "lead_n") >= min_percent * F.greatest("n", "lead_n"))
-            .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b"))
-            .distinct()
-        )
-        pairs = saved(pairs, "near-duplicates")
-        # Later rounds compare few documents, so only the sets of those move.
-        met = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        own = join_lookup(sets, met, "id", "left_semi")
-        pairs = (
-            pairs.join(own.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(own.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-            .select("a", "b", "x", "y")
-        )
-        links = saved(pairs.mapInArrow(_confirmer(min_percent), f"a {id_type}, b {id_type}"), "near-duplicates")
-        if components is not None:
-            links = links.union(components.select("id", "component"))
-        components = connected_components(links)
-        rest = entries.filter(~leading).select("bucket", "id", "n").join(components, "id", "left")
-        rest = rest.withColumn("component", F.coalesce("component", "id"))
-        entries, leads_each = saved(_open_buckets(rest), "near-duplicates"), 2 * leads_each
-
-    if components is not None:
-        groups = groups.join(components, "id", "left").select("same", F.coalesce("component", "id").alias("component_id"))
-    else:
-        groups = groups.select("same", F.col("id").alias("component_id"))
+    groups = _with_component(groups, components, "id", "component")
+    groups = _with_component(groups, connected_components(links), "component", "component_id").select("same", "component_id")
     return (
         sketches.select("id", F.col("n").alias("n_shingles"), "same")
         .join(groups, "same", "left")

@@ -4,10 +4,11 @@ from __future__ import annotations
 import os
 import re
 from itertools import combinations
+from random import Random
 
 import pytest
 
-from hourglass.llm.near_duplicates import near_duplicates
+from hourglass.llm.near_duplicates import _cells, _members, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, id string, component_id int, same string"
 
@@ -59,3 +60,33 @@ def test_rows_without_id_repeated_rows_and_no_rows(spark):
         (0, None, True), (1, 1, True), (1, 1, True), (2, 1, False),
     ]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def edited_copies(copies: int, edits: list[int]) -> dict[int, str]:
+    """Copies of one invented text, each with its own words at random places."""
+    random = Random(7)
+    texts = {}
+    for i in range(copies):
+        words = [f"w{k}" for k in range(300)]
+        for place in random.sample(range(300), edits[i % len(edits)]):
+            words[place] = f"x{random.randrange(10**9)}"
+        texts[i] = " ".join(words)
+    return texts
+
+
+@pytest.mark.parametrize("cell_values", [1 << 18, 1500])
+def test_copies_about_as_far_apart_as_the_limit(spark, cell_values):
+    texts = edited_copies(120, [2, 5, 7, 9, 11])
+    docs = spark.createDataFrame([(i, t, "", 0, "") for i, t in texts.items()], SCHEMA)
+    wanted = expected(texts, 3, 85)
+    assert 10 < len({component for _, component, _ in wanted.values()}) < 110
+    assert found(near_duplicates(docs, shingle_words=3, min_percent=85, cell_values=cell_values)) == wanted
+
+
+def test_unlinked_copies_are_not_listed_in_pairs(spark):
+    buckets = [(f"{band}-{i * band % 3}", i) for i in range(400) for band in range(24)]
+    members = _members(spark.createDataFrame(buckets, "bucket string, id int"))
+    assert members.count() <= 24 * 400
+    apart = members.selectExpr("id", "lead", "300L n", "false linked", "cast('12345678' as binary) apart")
+    none = spark.createDataFrame([], "id int, component int")
+    assert _cells(apart, none, 1 << 18).count() <= 2 * apart.count()
