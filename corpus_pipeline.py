@@ -1,7 +1,10 @@
 """A training corpus from raw documents: filtered, deduplicated, decontaminated and encoded.
 
 ``STAGES`` names the steps in order.  Each takes the documents that its predecessor
-kept; all but the last return the columns of ``documents``.
+kept; all but the last return the columns of ``documents``, extra ones included.
+
+Null and empty texts pass all stages while most labels are clean.  Documents without an id can't be named as rejected,
+so they stay.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,9 +36,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long passages of earlier ones; those left without any text go."""
-    cleaned = drop_repeated_passages(docs).filter("size(removed_lines) = 0 or text rlike '\\\\S'")
-    cleaned = cleaned.withColumn("n_chars", F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    cleaned = drop_repeated_passages(docs.select("doc_id", "text", others))
+    cleaned = cleaned.filter("size(removed_lines) = 0 or text rlike '\\\\S'")
+    columns = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
+    if "n_chars" in columns:
+        length = F.when(F.size("removed_lines") > 0, F.length("text")).otherwise(columns["n_chars"])
+        columns["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[value.alias(c) for c, value in columns.items()])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +52,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no ten consecutive words of a benchmark item."""
-    overlaps = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"), span=10, min_item_words=10)
+    """Documents that hold no ten consecutive words of a benchmark item, nor a whole one of six to nine.
+
+    Shorter items are phrases that clean documents hold by chance, so they aren't searched.
+    """
+    overlaps = benchmark_overlaps(docs, read_table(spark, sf_dir, "benchmark"), span=10, min_item_words=6)
     return _without(docs, overlaps.filter("size(spans) > 0"))
 
 
