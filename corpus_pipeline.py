@@ -37,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without long passages of earlier ones; those left without any text go."""
     others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
-    cleaned = drop_repeated_passages(docs.select("doc_id", "text", others))
+    # Saved, as the conditions below would otherwise each clean the texts anew.
+    cleaned = saved(drop_repeated_passages(docs.select("doc_id", "text", others)), "cleaned")
     cleaned = cleaned.filter("size(removed_lines) = 0 or text rlike '\\\\S'")
     columns = {c: F.col("text") if c == "text" else F.col("others")[c] for c in docs.columns}
     if "n_chars" in columns:
