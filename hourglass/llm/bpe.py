@@ -138,11 +138,12 @@ def _coder(vocabulary: str):
         encoder = pair_index_encoder(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_portions(texts, 8_000_000):
+            for part in in_portions(texts):
                 ids = encoder.encode(texts[part])
                 columns = [batch.column(0)[part.start : part.stop], pa.array([len(i) // 4 for i in ids], pa.int64())]
                 columns += [pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())]
                 yield pa.record_batch(columns, ["id", "n_tokens", "ids", "decoded"])
+        encoder.forget()
 
     return code
 

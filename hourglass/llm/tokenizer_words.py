@@ -124,11 +124,15 @@ class WordEncoder:
     def learn(self, parts: list[tuple[_Known, list[str]]]) -> None:
         """Called with all parts of some texts before they are looked up."""
 
+    def forget(self) -> None:
+        """Frees the known encodings; a worker process outlives its task."""
+        self.pieces.clear()
+        self.words.clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if len(self.pieces) + len(self.words) > REMEMBERED_WORDS:
-            self.pieces.clear()
-            self.words.clear()
+            self.forget()
         split = []
         for text in texts:
             sections = self._special.split(text) if any(t in text for t in self.special) else [text]
