@@ -1,6 +1,6 @@
 """Recommender jobs: dictionaries, ALS training with cross-validation, scoring, top-k.
 
-``train_recommender`` saves the user and product dictionaries and the ALS model
+``train_recommender`` saves the user and product dictionaries with the factors of each key
 under the shared checkpoint folder; ``score_new_data`` and
 ``recommend_top_products`` load them (training first if they are absent).
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 import json
 
 from pyspark import StorageLevel
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from hourglass.sources.jsonl import read_jsonl, write_jsonl
 from hourglass.sources.tables import read_score_requests, table_path
 
 TUNED_ITERATIONS = [5, 10, 15]
+# Layout version of a saved recommender folder; part of where recommenders are published.
+FORMAT = "recommender-v2"
 
 
 def index_users_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +91,8 @@ class RecommenderInputs:
 def _tuning(inputs: RecommenderInputs):
     """Cross-validated RMSE per iteration count, the best count, and the model refitted with it."""
     blocks = _blocks(inputs.train.sparkSession, inputs.train.count())
-    cv_model, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS, blocks=blocks)
-    best = min(scores, key=lambda s: (s[1], s[0]))[0]
-    return scores, best, cv_model.bestModel
+    model, scores = rec.cross_validate(inputs.train, TUNED_ITERATIONS, blocks=blocks)
+    return scores, rec.best_iterations(scores), model
 
 
 def als_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def als_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_base(spark: SparkSession, data_dir: str) -> str:
     """Where recommenders trained on ``data_dir`` are published."""
-    return base_dir(spark, "recommender", table_path(data_dir, "reviews"))
+    return base_dir(spark, "recommender", table_path(data_dir, "reviews"), FORMAT)
 
 
 def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,8 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     trimmed = inputs.train.count()
     base = model_base(spark, data_dir)
     out = new_attempt(base)
-    inputs.users.write.parquet(f"{out}/users")
-    inputs.products.write.parquet(f"{out}/products")
-    model.write().save(f"{out}/als")
+    rec.with_factors(inputs.users, model.userFactors, "user").write.parquet(f"{out}/users")
+    rec.with_factors(inputs.products, model.itemFactors, "product").write.parquet(f"{out}/products")
     meta = {"best_max_iter": best, "cut": inputs.cut}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.text(f"{out}/meta")
     publish(spark, base, out)
@@ -146,19 +145,28 @@ def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class SavedRecommender:
+    """The saved dictionaries, each key with its factors; the shared extra ids are the rows without a value."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.users = spark.read.parquet(f"{path}/users").persist()
-        self.products = spark.read.parquet(f"{path}/products").persist()
-        self.model = ALSModel.load(f"{path}/als")
-        self.n_users = self.users.count()
-        self.n_products = self.products.count()
+        self.users = spark.read.parquet(f"{path}/users")
+        self.products = spark.read.parquet(f"{path}/products")
+        self.extra = {
+            key: table.filter("value is null").select("features").first()
+            for key, table in (("username", self.users), ("product_id", self.products))
+        }
+
+    def _with_factors(self, df: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        """Adds ``_<key>``: the factors of the key, or those of the shared extra id for NULL and unknown keys."""
+        known = table.filter("value is not null").select(F.col("value").alias("_value"), F.col("features").alias("_found"))
+        extra = F.lit(self.extra[key]["features"] if self.extra[key] else None).cast("array<float>")
+        joined = join_lookup(df, known, F.col(key) == F.col("_value"), "left", rec.MAX_BROADCAST_PRODUCTS)
+        return joined.withColumn(f"_{key}", F.when(F.col("_value").isNull(), extra).otherwise(F.col("_found"))).drop("_value", "_found")
 
     def score(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose user and product ids have factors, with ``prediction`` in hours."""
-        indexed = rec.apply_dictionary(df, self.users, "username", "user_index", self.n_users)
-        indexed = rec.apply_dictionary(indexed, self.products, "product_id", "product_index", self.n_products)
-        scored = self.model.transform(rec.als_input(indexed))
-        return scored.withColumn("prediction", hours_from_log("prediction")).filter(F.col("prediction").isNotNull())
+        found = self._with_factors(self._with_factors(df, self.products, "product_id"), self.users, "username")
+        scored = found.withColumn("prediction", hours_from_log(rec.dot("_username", "_product_id")))
+        return scored.filter(F.col("prediction").isNotNull()).drop("_username", "_product_id")
 
 
 def load_recommender(spark: SparkSession, data_dir: str) -> SavedRecommender:
@@ -185,23 +193,9 @@ def score_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Ten products of highest predicted hours for every known user with factors."""
     saved = load_recommender(spark, data_dir)
-    # One extra candidate so the shared extra product id can be removed.
-    recs = saved.model.recommendForAllUsers(k + 1).filter(F.col("user_id") < F.lit(saved.n_users))
-    flat = recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", "pos", F.col("r.product_id_index").alias("item"), F.col("r.rating").alias("rating")
-    )
-    flat = flat.filter(F.col("item") < F.lit(saved.n_products))
-    from pyspark.sql import Window
-
-    ranked = flat.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy("pos"))).filter(
-        F.col("rank") <= k
-    )
-    users = saved.users.select(F.col("index").cast("int").alias("user_id"), F.col("value").alias("username"))
-    products = saved.products.select(F.col("index").cast("int").alias("item"), F.col("value").alias("product_id"))
-    return (
-        ranked.join(users, "user_id")
-        .join(products, "item")
-        .select("username", F.col("rank").cast("int"), "product_id", hours_from_log("rating").alias("predicted_hours"))
+    users, products = (t.filter("value is not null and features is not null") for t in (saved.users, saved.products))
+    return rec.top_products(users, products, k).select(
+        "username", "rank", "product_id", hours_from_log("rating").alias("predicted_hours")
     )
 
 
