@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from hourglass.operators import recommender as rec
+from hourglass.operators.factorization import factorize
 
 RANK, REG = 4, 0.1
 
@@ -49,6 +50,22 @@ def counts_of(rows: list) -> dict[int, int]:
     return {i: sum(r[1] == i for r in rows) for i in {r[1] for r in rows}}
 
 
+def test_factors_and_fold_errors_equal_plain_python(ratings, triples):
+    fitted = factorize(ratings, "log_hours", counts_of(triples), RANK, REG, [1, 3], 9, 5, "fold", 3)
+    start = np.random.default_rng(9).standard_normal((12, RANK))
+    start /= np.linalg.norm(start, axis=1, keepdims=True)
+    for n in (1, 3):
+        users, products = plain(triples, start, n)
+        for found, expected in zip(fitted.factors(n), (users, products)):
+            found = {r["id"]: r["features"] for r in found.collect()}
+            assert found.keys() == expected.keys()
+            assert all(np.allclose(found[k], expected[k], atol=1e-3) for k in found)
+        for fold, error in enumerate(fitted.errors[n]):
+            users, products = plain([r for r in triples if r[3] != fold], start, n)
+            left = [r for r in triples if r[3] == fold and r[0] in users and r[1] in products]
+            assert error == pytest.approx(np.sqrt(np.mean([(users[u] @ products[i] - r) ** 2 for u, i, r, _ in left])), rel=1e-3)
+
+
 def test_more_iterations_shuffle_no_more(spark, ratings):
     def shuffled(iterations: int) -> int:
         context = spark.sparkContext._jsc.sc()
