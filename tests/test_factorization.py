@@ -78,3 +78,17 @@ def test_more_iterations_shuffle_no_more(spark, ratings):
 
     few, many = shuffled(2), shuffled(12)
     assert many < 1.5 * few
+
+
+def test_top_products_equal_plain_python(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    users, products = rng.normal(size=(9, RANK)), rng.normal(size=(7, RANK))
+    tables = [
+        spark.createDataFrame([(f"{name}{i}", float(i), x.tolist()) for i, x in enumerate(factors)], "value string, index double, features array<float>")
+        for name, factors in (("u", users), ("p", products))
+    ]
+    expected = {(f"u{u}", rank + 1): f"p{p}" for u, s in enumerate(users @ products.T) for rank, p in enumerate(np.argsort(-s)[:3])}
+    for slice_size in (100, 3):
+        monkeypatch.setattr(rec, "MAX_BROADCAST_PRODUCTS", slice_size)
+        found = rec.top_products(*tables, 3).collect()
+        assert {(r["username"], r["rank"]): r["product_id"] for r in found} == expected and len(found) == 27
