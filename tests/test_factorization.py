@@ -92,3 +92,17 @@ def test_top_products_equal_plain_python(spark, monkeypatch):
         monkeypatch.setattr(rec, "MAX_BROADCAST_PRODUCTS", slice_size)
         found = rec.top_products(*tables, 3).collect()
         assert {(r["username"], r["rank"]): r["product_id"] for r in found} == expected and len(found) == 27
+
+
+def test_unknown_keys_take_the_factors_of_the_extra_id(spark, tmp_path):
+    from hourglass.plans.recommend_jobs import SavedRecommender
+
+    schema = "kind string, value string, rows long, index double, features array<float>"
+    # Keys made up for the test: "b" is known but has no factors.
+    users = [("user", "a", 2, 0.0, [1.0, 2.0]), ("user", "b", 1, 1.0, None), ("user", None, None, 2.0, [0.0, 1.0])]
+    products = [("product", "x", 3, 0.0, [1.0, 0.5])]
+    for name, rows in (("users", users), ("products", products)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+    asked = spark.createDataFrame([("a", "x"), ("b", "x"), ("new", "x"), (None, "x"), ("a", "new"), ("a", None)], "username string, product_id string")
+    found = {r["username"]: r["prediction"] for r in SavedRecommender(spark, str(tmp_path)).score(asked).collect()}
+    assert found == pytest.approx({"a": 3.0, "new": 2**0.5 - 1, None: 2**0.5 - 1})
