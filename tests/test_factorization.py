@@ -66,12 +66,18 @@ def test_factors_and_fold_errors_equal_plain_python(ratings, triples):
             assert error == pytest.approx(np.sqrt(np.mean([(users[u] @ products[i] - r) ** 2 for u, i, r, _ in left])), rel=1e-3)
 
 
-def test_more_iterations_shuffle_no_more(spark, ratings):
+@pytest.mark.parametrize("tuned", [False, True])
+def test_more_iterations_shuffle_no_more(spark, ratings, tuned):
+    def fit(iterations: int) -> rec.FactorModel:
+        if tuned:
+            return rec.cross_validate(ratings, [1, iterations], blocks=3)[0]
+        return rec.als(rank=RANK, max_iter=iterations, blocks=3).fit(ratings)
+
     def shuffled(iterations: int) -> int:
         context = spark.sparkContext._jsc.sc()
         context.listenerBus().waitUntilEmpty()
         before = context.statusStore().executorSummary("driver").totalShuffleWrite()
-        rec.als(rank=RANK, max_iter=iterations, blocks=3).fit(ratings).userFactors.count()
+        fit(iterations).userFactors.count()
         context.listenerBus().waitUntilEmpty()
         spark.catalog.clearCache()
         return context.statusStore().executorSummary("driver").totalShuffleWrite() - before
