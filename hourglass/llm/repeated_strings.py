@@ -1,7 +1,7 @@
 """Removal of long byte strings that the corpus already holds, by sorting suffixes.
 
 Suffixes are sorted to the length that counts as a repeat, deep-shallow: a multikey sort,
-eight bytes at a time, separates most of them at once; what still agrees is ordered by
+up to eight bytes at a time, separates most of them at once; what still agrees is ordered by
 blind tries, which compare each suffix with one leader and branch only where they differ.
 Suffixes that end up equal are repeats of the earliest among them.
 
@@ -38,26 +38,28 @@ BUCKET = 1 << 23
 CELL_BITS = 22
 #: Grams are frequent if their cell holds this share of all places, so there are at most 2^18 of them.
 FREQUENT = 2.0**-18
-_AT_ONCE = 1 << 16
+#: The strings of a gram with fewer places fill at most about an eighth of a bucket, so it may name one.
+FREQUENT_PLACES = 1 << 13
+_AT_ONCE = 1 << 13
 _SLAB = 1 << 18
 _RUN = np.dtype([("row", "<i4"), ("begin", "<i8"), ("strings", "<i4"), ("key", "<u4")])
 
 
-def _split(members: np.ndarray, group: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorts each group by ``keys``: members, their new groups, and the order taken.
+def _split(members: np.ndarray, group: np.ndarray, key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorts each group by ``key``, a number of so many bits: members, their new groups, and the order taken.
 
-    A group is named by the place of its first member in the final order.
+    A group is named by the place of its first member in the final order.  Groups come in
+    order, so their numbers and the keys are sorted as one number.
     """
-    whole = len(keys) == 1 and group[0] == group[-1]
-    order = np.argsort(keys[0]) if whole else np.lexsort((*reversed(keys), group))
-    old = group[order]
-    opens = np.concatenate([[True], old[1:] != old[:-1]])
-    fresh = opens.copy()
-    for key in keys:
-        fresh[1:] |= key[order][1:] != key[order][:-1]
-    first, start = np.flatnonzero(opens), np.flatnonzero(fresh)
-    name = old[start] + start - first[np.cumsum(opens)[start] - 1]
-    return members[order], name[np.cumsum(fresh) - 1], order
+    opens = np.concatenate([[True], group[1:] != group[:-1]])
+    number, first = np.cumsum(opens) - 1, np.flatnonzero(opens)
+    if len(first) > 1:
+        key = number.astype(np.uint64) << np.uint64(bits) | key
+    order = np.argsort(key)
+    key = key[order]
+    start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    name = group[start] + start - first[number[start]]
+    return members[order], np.repeat(name, np.diff(start, append=len(key))), order
 
 
 def _tied(group: np.ndarray) -> np.ndarray:
@@ -73,12 +75,12 @@ def suffix_places(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
     """
     places = np.zeros(len(starts), np.int64)
     members, group = np.arange(len(starts)), places
-    shallow = min(SHALLOW, depth) // 8 * 8
-    for at in range(0, shallow, 8):
-        if not len(members):
-            break
-        word = np.ascontiguousarray(sliding_window_view(data, 8)[starts[members] + at]).view(">u8").ravel().astype(np.uint64)
-        members, group, _ = _split(members, group, word)
+    shallow = 0
+    while len(members) and shallow < SHALLOW and shallow + 8 <= depth:
+        word = np.ascontiguousarray(sliding_window_view(data, 8)[starts[members] + shallow]).view(">u8").ravel().astype(np.uint64)
+        taken = (64 - int(np.count_nonzero(group[1:] != group[:-1])).bit_length()) // 8  # bytes that fit beside the group's number
+        members, group, _ = _split(members, group, word >> np.uint64(64 - 8 * taken), 8 * taken)
+        shallow += taken
         places[members] = group
         tied = _tied(group)
         members, group = members[tied], group[tied]
@@ -100,7 +102,8 @@ def suffix_places(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarra
             byte[part] = np.where(found, own[row, at], 0)
             above[part] = np.where(found, np.where(own[row, at] > its[row, at], 1, -1), 0)
         # Below the leader the branches near the root come first, above it last.
-        members, group, order = _split(members, group, above, -above * differs, byte)
+        key = ((above + 1) * (2 * depth + 1) + depth - above * differs) * 256 + byte
+        members, group, order = _split(members, group, key.astype(np.uint64), (768 * (2 * depth + 1)).bit_length())
         places[members] = group
         open_ = _tied(group) & (above[order] != 0)
         members, group = members[open_], group[open_]
@@ -154,8 +157,9 @@ def _runs(at: np.ndarray, *changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return first, np.diff(np.append(first, len(at)))
 
 
-def _frequent_cells(texts: DataFrame) -> np.ndarray:
-    """A mark for every cell of gram hashes that holds at least the share ``FREQUENT`` of all places."""
+def _frequent_cells(texts: DataFrame, size: int) -> np.ndarray:
+    """A mark for every cell of gram hashes that holds the share ``FREQUENT`` and ``FREQUENT_PLACES`` of ``size`` places."""
+    least = max(FREQUENT, FREQUENT_PLACES / max(1, size))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, total = np.zeros(1 << CELL_BITS, np.int64), 0
@@ -166,15 +170,15 @@ def _frequent_cells(texts: DataFrame) -> np.ndarray:
                     cells = _gram_hashes(data[i : i + BLOCK + GRAM - 1]) >> (32 - CELL_BITS)
                     np.add.at(held, cells, 1)
                     total += len(cells)
-        found = np.flatnonzero(held >= max(2, FREQUENT * total))
+        found = np.flatnonzero(held >= max(2, least * total))
         yield pa.record_batch([pa.array(np.append(found, -1)), pa.array(np.append(held[found], total))], ["cell", "places"])
 
     cells = texts.mapInArrow(count, "cell bigint, places bigint").groupBy("cell").agg(F.sum("places").alias("places"))
     cells = saved(cells, "repeated-strings")
     total = F.sum(F.when(F.col("cell") < 0, F.col("places")))
-    share = cells.agg(total.alias("total")).first()["total"] or 0
+    places = cells.agg(total.alias("total")).first()["total"] or 0
     marks = np.zeros(1 << CELL_BITS, bool)
-    marks[cells.filter((F.col("cell") >= 0) & (F.col("places") >= max(2.0, FREQUENT * share))).toArrow().column(0).to_numpy()] = True
+    marks[cells.filter((F.col("cell") >= 0) & (F.col("places") >= max(2.0, least * places))).toArrow().column(0).to_numpy()] = True
     return marks
 
 
@@ -363,7 +367,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, id_col: str = "doc
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 1 + 3 * size // BUCKET  # strings travel in about three times their text
     dealt = rows.mapInArrow(
-        _dealer(length, buckets, _frequent_cells(rows.select("text"))),
+        _dealer(length, buckets, _frequent_cells(rows.select("text"), size)),
         f"bucket bigint, ids array<{id_type}>, tags array<int>, runs binary, text binary",
     )
     spans = dealt.groupBy("bucket").applyInArrow(_resolver(length), f"id {id_type}, tag int, begin bigint, end bigint")

@@ -54,6 +54,14 @@ def test_odd_texts(spark):
     assert drop_repeated_strings(docs.limit(0)).count() == 0
 
 
+def test_only_grams_that_would_fill_a_bucket_are_frequent(spark):
+    """Made-up texts: a phrase in all of them, first few and then many."""
+    phrase = "a phrase of several words"
+    for n, frequent in ((1_000, 0), (20_000, len(phrase) - repeated_strings.GRAM + 1)):
+        texts = spark.range(0, n, 1, 50).selectExpr(f"concat(md5(cast(id as string)), '{phrase}') as text")
+        assert np.count_nonzero(repeated_strings._frequent_cells(texts, n * (32 + len(phrase)))) == frequent
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.sampled_from([b"a", b"b", b"aaaaaaaaaaaa", b"ab" * 9, b"\xff", b"\x00"]), min_size=1, max_size=60), st.integers(8, 40))
 def test_suffixes_are_in_order(parts, depth):
