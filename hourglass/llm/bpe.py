@@ -28,6 +28,9 @@ from hourglass.llm.tokenizer_words import WordEncoder, in_portions
 class PairIndexEncoder(WordEncoder):
     """Encodes words by merging the pairs of all of them in the order of ranks."""
 
+    #: New words cost little here, as they are encoded together, so fewer are worth their memory.
+    remembered = 200_000
+
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
         model = json.loads(vocabulary)["model"]
@@ -138,7 +141,7 @@ def _coder(vocabulary: str):
         encoder = pair_index_encoder(vocabulary)
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_portions(texts):
+            for part in in_portions(texts, 1_000_000):
                 ids = encoder.encode(texts[part])
                 columns = [batch.column(0)[part.start : part.stop], pa.array([len(i) // 4 for i in ids], pa.int64())]
                 columns += [pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())]

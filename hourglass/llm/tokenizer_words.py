@@ -19,9 +19,6 @@ from collections.abc import Callable
 
 from tokenizers import Tokenizer
 
-#: Words that a process remembers; it forgets them all when there are more.
-REMEMBERED_WORDS = 600_000
-
 #: White space as the library's patterns know it; ``str.split`` also takes the controls below.
 SPACES = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
 _CONTROLS = "\x1c\x1d\x1e\x1f"
@@ -81,6 +78,9 @@ class WordEncoder:
     texts into words, which the library cuts into pieces.
     """
 
+    #: Words that a process remembers; it forgets them all when there are more.
+    remembered = 600_000
+
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
@@ -131,17 +131,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.pieces) + len(self.words) > REMEMBERED_WORDS:
-            self.forget()
         split = []
         for text in texts:
             sections = self._special.split(text) if any(t in text for t in self.special) else [text]
             split.append([self.special.get(section) or self.split(section) for section in sections])
         self.learn([part for parts in split for part in parts if type(part) is tuple])
-        return [
+        ids = [
             b"".join([part if type(part) is bytes else b"".join(map(part[0].__getitem__, part[1])) for part in parts])
             for parts in split
         ]
+        if len(self.pieces) + len(self.words) > self.remembered:
+            self.forget()
+        return ids
 
 
 @functools.lru_cache(maxsize=2)

@@ -65,6 +65,14 @@ def test_any_text_encodes_as_the_library_does(texts):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_encoders_remember_a_bounded_number_of_words():
+    encoder = pair_index_encoder(WORDS)
+    for first in (0, 150_000):  # made-up words
+        texts = [" ".join(f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(first, first + 150_000))]
+        assert encoder.encode(texts) == word_encoder(WORDS).encode(texts)
+        assert len(encoder.pieces) + len(encoder.words) <= 200_000
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.integers(0, 3) | st.integers(0, 2**20) | st.integers(0, 2**64 - 1), max_size=60), st.integers(1, 70))
 def test_packed_ids_come_back(ids, times):
