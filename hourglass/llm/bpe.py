@@ -29,7 +29,7 @@ class PairIndexEncoder(WordEncoder):
     """Encodes words by merging the pairs of all of them in the order of ranks."""
 
     #: New words cost little here, as they are encoded together, so fewer are worth their memory.
-    remembered = 200_000
+    remembered = 100_000
 
     def __init__(self, vocabulary: str):
         super().__init__(vocabulary)
@@ -140,9 +140,9 @@ def _coder(vocabulary: str):
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_index_encoder(vocabulary)
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_portions(texts, 1_000_000):
-                ids = encoder.encode(texts[part])
+            lengths = pc.utf8_length(batch.column(1)).fill_null(0).to_pylist()
+            for part in in_portions(lengths, 1_000_000):
+                ids = encoder.encode([text or "" for text in batch.column(1)[part].to_pylist()])
                 columns = [batch.column(0)[part.start : part.stop], pa.array([len(i) // 4 for i in ids], pa.int64())]
                 columns += [pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())]
                 yield pa.record_batch(columns, ["id", "n_tokens", "ids", "decoded"])

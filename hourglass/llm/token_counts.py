@@ -63,7 +63,7 @@ def _counter(vocabulary: str, huge: int):
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             tokens = []
-            for part in in_portions(texts):
+            for part in in_portions(list(map(len, texts))):
                 whole = encoder.encode([text if len(text) < huge else "" for text in texts[part]])
                 tokens += [
                     len(ids) // 4 if len(text) < huge else count_by_chunks(encoder.tokenizer, text)

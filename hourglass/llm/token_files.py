@@ -148,7 +148,7 @@ def _packer(vocabulary: str, end_id: int):
         encoder, end = word_encoder(vocabulary), int(end_id).to_bytes(4, "little")
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_portions(texts, 4_000_000):
+            for part in in_portions(list(map(len, texts)), 4_000_000):
                 data = segment(ids[part], [tokens + end for tokens in encoder.encode(texts[part])])
                 yield pa.record_batch([pa.array([data], pa.binary())], ["segment"])
 

@@ -151,13 +151,13 @@ def word_encoder(vocabulary: str) -> WordEncoder:
     return WordEncoder(vocabulary)
 
 
-def in_portions(texts: list[str], characters: int = 2_000_000):
-    """Slices of a list that hold about so many characters, or a single longer text."""
+def in_portions(lengths: list[int], characters: int = 2_000_000):
+    """Slices of texts of these lengths that hold about so many characters, or a single longer text."""
     first = size = 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > characters:
+    for i, length in enumerate(lengths):
+        if size and size + length > characters:
             yield slice(first, i)
             first, size = i, 0
-        size += len(text)
-    if first < len(texts):
-        yield slice(first, len(texts))
+        size += length
+    if first < len(lengths):
+        yield slice(first, len(lengths))

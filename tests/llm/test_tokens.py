@@ -70,7 +70,7 @@ def test_encoders_remember_a_bounded_number_of_words():
     for first in (0, 150_000):  # made-up words
         texts = [" ".join(f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) for i in range(first, first + 150_000))]
         assert encoder.encode(texts) == word_encoder(WORDS).encode(texts)
-        assert len(encoder.pieces) + len(encoder.words) <= 200_000
+        assert len(encoder.pieces) + len(encoder.words) <= 100_000
 
 
 @settings(max_examples=100, deadline=None)
