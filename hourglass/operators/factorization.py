@@ -66,6 +66,8 @@ def rating_blocks(ratings: DataFrame, rating: str, fold: str | None, split: dict
 
 def _solve(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Solutions of a stack of systems, in double precision."""
+    if left.shape[-1] == 1:
+        return right / left[..., 0]
     return np.linalg.solve(left, right[..., None].astype(float))[..., 0]
 
 
@@ -102,8 +104,12 @@ def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 PASS = "model int, items binary, counts binary, equations binary, squares double, tested long"
 
 
-def _pass(products, reg: float):
-    """For each model the normal equations of the block's products, or their solution where no other block has a part."""
+def _pass(products, reg: float, teach: bool = True, test: bool = True):
+    """For each model the normal equations of the block's products, or their solution where no other block has a part.
+
+    Without ``teach`` there are none, without ``test`` no errors of left-out ratings; users that
+    neither needs are passed over.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors, split = products.value
@@ -114,13 +120,16 @@ def _pass(products, reg: float):
             row, items, ratings, folds, own = _columns(batch)
             for m in range(models):
                 known, mine = folds != m, factors[m]
+                held, taught = own & ~known & test, own & known & teach
+                needed = np.zeros(len(batch), bool)
+                needed[row[held | taught]] = True
+                known &= needed[row]
                 users = user_factors(row[known], items[known], ratings[known], len(batch), mine, reg)
-                held = own & ~known
                 errors = np.einsum("ij,ij->i", users[row[held]], mine[items[held]]) - ratings[held]
                 errors = errors[~np.isnan(errors)].astype(float)
                 squares[m] += errors @ errors
                 tested[m] += len(errors)
-                taught = np.flatnonzero(own & known)
+                taught = np.flatnonzero(taught)
                 taught = taught[np.argsort(items[taught], kind="stable")]
                 found, starts = np.unique(items[taught], return_index=True)
                 x = np.column_stack([users[row[taught]], ratings[taught]])
@@ -220,15 +229,17 @@ def factorize(
     last = max(iterations)
     for done in range(last + 1 if folds else last):
         shared = context.broadcast((factors, frozenset(split)))
-        parts = rows.mapInArrow(_pass(shared, reg), PASS).collect()
+        test = folds > 0 and done in iterations
+        parts = rows.mapInArrow(_pass(shared, reg, done < last, test), PASS).collect()
         shared.unpersist()
-        if folds and done in iterations:
+        if test:
             squares, tested = np.zeros(folds + 1), np.zeros(folds + 1)
             for p in parts:
                 squares[p["model"]] += p["squares"]
                 tested[p["model"]] += p["tested"]
             result.errors[done] = [float(np.sqrt(s / n)) if n else float("nan") for s, n in zip(squares[:folds], tested)]
-        factors = _new_factors(parts, factors.shape, split, reg)
+        if done < last:
+            factors = _new_factors(parts, factors.shape, split, reg)
         if done + 1 in iterations:
             result.products[done + 1] = factors[-1]
     return result

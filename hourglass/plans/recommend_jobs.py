@@ -46,8 +46,12 @@ def _approx_cut(df: DataFrame, q: float = 0.9, accuracy: int = 1000) -> float:
     return df.agg(F.percentile_approx("hours", q, accuracy)).first()[0]
 
 
+# Columns the recommender reads; only these are cached.
+RATING_COLUMNS = ["row_id", "username", "product_id", "hours"]
+
+
 def als_training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = cleaned_reviews(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = cleaned_reviews(spark, data_dir).select(*RATING_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     users = rec.build_dictionary(clean, "username", "user").persist()
     products = rec.build_dictionary(clean, "product_id", "product").persist()
     cut = _approx_cut(clean)
@@ -73,7 +77,7 @@ class RecommenderInputs:
     """Cleaned rows split 80/20 at random, dictionaries fitted on train, trimmed train triples."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        clean = cleaned_reviews(spark, data_dir)
+        clean = cleaned_reviews(spark, data_dir).select(*RATING_COLUMNS)
         self.rows = random_split(clean, (0.8, 0.2), 42).persist(StorageLevel.MEMORY_AND_DISK)
         train = self.rows.filter(F.col("split") == "train")
         self.users = rec.build_dictionary(train, "username", "user").persist()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hourglass.operators import factorization
 from hourglass.operators import recommender as rec
 from hourglass.operators.factorization import factorize
 
@@ -66,6 +70,38 @@ def test_factors_and_fold_errors_equal_plain_python(ratings, triples):
             assert error == pytest.approx(np.sqrt(np.mean([(users[u] @ products[i] - r) ** 2 for u, i, r, _ in left])), rel=1e-3)
 
 
+def test_only_needed_users_are_solved_for(monkeypatch):
+    solved, solve = [], factorization.user_factors
+
+    def count(row, *rest):
+        solved.append(len(set(row.tolist())))
+        return solve(row, *rest)
+
+    monkeypatch.setattr(factorization, "user_factors", count)
+    # Three users; the block owns the first rating of each, which lies in fold 0, 0 and 1.
+    users = pa.record_batch(
+        [pa.array(x) for x in ([[0, 1]] * 3, [np.float32([2, 3])] * 3, [[0, 1], [0, 1], [1, 0]], [[True, False]] * 3)],
+        ["items", "ratings", "folds", "own"],
+    )
+    products = SimpleNamespace(value=(np.ones((3, 2, RANK), np.float32), frozenset()))
+    for teach, test, expected in ((True, False, [1, 2, 3]), (False, True, [2, 1, 0]), (True, True, [3, 3, 3])):
+        solved.clear()
+        list(factorization._pass(products, REG, teach, test)([users]))
+        assert solved == expected
+
+
+def test_review_texts_are_not_cached_for_the_recommender(spark, tmp_path):
+    from hourglass.plans.recommend_jobs import RecommenderInputs
+    from hourglass.schema import REVIEW_SCHEMA
+
+    # Reviews made up for the test.
+    values = {"text": "fun", "hours": 1.0, "early_access": False, "date": "2015-01-01", "page_order": 0, "page": 1}
+    rows = [{"row_id": i, "username": f"u{i % 5}", "product_id": f"p{i % 3}", **values} for i in range(30)]
+    spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(f"{tmp_path}/reviews.parquet")
+    inputs = RecommenderInputs(spark, str(tmp_path))
+    assert "text" not in inputs.rows.columns + inputs.train.columns + inputs.dev.columns
+
+
 @pytest.mark.parametrize("tuned", [False, True])
 def test_more_iterations_shuffle_no_more(spark, ratings, tuned):
     def fit(iterations: int) -> rec.FactorModel:
