@@ -47,7 +47,7 @@ def text_vectors(weights: DataFrame, rows: DataFrame, top: DataFrame, size: int,
         weights.filter(F.col("term").isNotNull())
         .join(F.broadcast(top), "term")
         .groupBy("row_id")
-        .agg(F.array_sort(F.collect_list(F.struct("index", "weight"))).alias("_entries"))
+        .agg(F.sort_array(F.collect_list(F.struct("index", "weight"))).alias("_entries"))
     )
     base = rows.select(*cols, text_length("text").alias("length"), "early_access")
     sparse = base.join(entries, "row_id", "left").select(

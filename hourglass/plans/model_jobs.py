@@ -308,12 +308,12 @@ class ClassifierSetup:
 def classifier_setup(
     spark: SparkSession, data_dir: str, trim_q: float = 0.8, tree_terms: int = trees.DEFAULT_TEXT_FEATURES
 ) -> ClassifierSetup:
-    rows = split_rows(spark, data_dir)
+    rows = split_rows(spark, data_dir).select(*MODEL_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     cut = exact_percentiles(train, "hours", [trim_q])[trim_q]
     kept = rows.filter((F.col("split") == "dev") | (F.col("hours") <= F.lit(cut)))
     bins = feat.fit_hours_bins(kept.filter(F.col("split") == "train"), 2)
-    kept = kept.withColumn("hours_class", bins.label("hours")).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = kept.withColumn("hours_class", bins.label("hours"))
     tables = build_text_tables(kept, stop_word_list(spark, data_dir), F.col("split") == "train", KEEP)
     return ClassifierSetup(kept, bins, tables, cut, feat.top_terms(tables.vocab.idf, tree_terms))
 
