@@ -30,6 +30,8 @@ ship_by_value(__name__)
 PRODUCTS_PER_BLOCK = 2000
 #: Ratings whose factors are gathered at once.
 GATHERED = 1 << 14
+#: Product factors that one pass broadcasts, 200 bytes each at rank 50.  With more products a pass takes fewer models.
+FACTORS_PER_PASS = 400_000
 
 
 def rating_blocks(ratings: DataFrame, rating: str, fold: str | None, split: dict[int, int], blocks: int) -> DataFrame:
@@ -104,9 +106,11 @@ def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 PASS = "model int, items binary, counts binary, equations binary, squares double, tested long"
 
 
-def _pass(products, reg: float, teach: bool = True, test: bool = True):
+def _pass(products, reg: float, teach: bool = True, test: bool = True, first: int = 0, rare: np.ndarray | None = None):
     """For each model the normal equations of the block's products, or their solution where no other block has a part.
 
+    ``products`` holds the factors of the models from number ``first`` on; a model leaves out the fold of its number.
+    ``rare`` marks products with so few ratings that these are held in place of normal equations.
     Without ``teach`` there are none, without ``test`` no errors of left-out ratings; users that
     neither needs are passed over.
     """
@@ -115,11 +119,12 @@ def _pass(products, reg: float, teach: bool = True, test: bool = True):
         factors, split = products.value
         models, _, rank = factors.shape
         sums: list[dict[int, np.ndarray]] = [{} for _ in range(models)]
+        seldom: list[list[tuple]] = [[] for _ in range(models)]
         squares, tested = np.zeros(models), np.zeros(models, int)
         for batch in batches:
             row, items, ratings, folds, own = _columns(batch)
             for m in range(models):
-                known, mine = folds != m, factors[m]
+                known, mine = folds != first + m, factors[m]
                 held, taught = own & ~known & test, own & known & teach
                 needed = np.zeros(len(batch), bool)
                 needed[row[held | taught]] = True
@@ -130,6 +135,10 @@ def _pass(products, reg: float, teach: bool = True, test: bool = True):
                 squares[m] += errors @ errors
                 tested[m] += len(errors)
                 taught = np.flatnonzero(taught)
+                if rare is not None:
+                    few = taught[rare[items[taught]]]
+                    seldom[m].append((items[few], users[row[few]], ratings[few]))
+                    taught = taught[~rare[items[taught]]]
                 taught = taught[np.argsort(items[taught], kind="stable")]
                 found, starts = np.unique(items[taught], return_index=True)
                 x = np.column_stack([users[row[taught]], ratings[taught]])
@@ -143,11 +152,15 @@ def _pass(products, reg: float, teach: bool = True, test: bool = True):
         for m in range(models):
             for whole in (True, False):
                 chosen = {i: s for i, s in sums[m].items() if (i not in split) == whole}
+                numbers = np.array(list(chosen), np.int64)
                 counts = np.array([s[0] for s in chosen.values()], np.int64)
                 values = np.array([s[1] for s in chosen.values()]).reshape(-1, rank, rank + 1)
                 if whole:
-                    values = solve_products(counts, values, reg)
-                rows.append((m, np.array(list(chosen), np.int64), counts, values, squares[m] * whole, int(tested[m] * whole)))
+                    values = solve_products(counts, values, reg).astype(np.float32)
+                    if seldom[m]:
+                        found, sizes, solved = _solve_rare(seldom[m], reg)
+                        numbers, counts, values = np.r_[numbers, found], np.r_[counts, sizes], np.r_[values, solved]
+                rows.append((first + m, numbers, counts, values, squares[m] * whole, int(tested[m] * whole)))
         yield pa.record_batch(
             [
                 pa.array([r[0] for r in rows], pa.int32()),
@@ -161,6 +174,14 @@ def _pass(products, reg: float, teach: bool = True, test: bool = True):
     return run
 
 
+def _solve_rare(parts: list[tuple], reg: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Products, their numbers of ratings and their factors, from (products, factors of the users, ratings)."""
+    items, users, ratings = map(np.concatenate, zip(*parts))
+    order = np.argsort(items, kind="stable")
+    found, row, sizes = np.unique(items[order], return_inverse=True, return_counts=True)
+    return found, sizes, user_factors(row, order, ratings[order], len(found), users, reg)
+
+
 def solve_products(counts: np.ndarray, equations: np.ndarray, reg: float) -> np.ndarray:
     rank = equations.shape[1]
     return _solve(equations[..., :rank] + reg * counts[:, None, None] * np.eye(rank), equations[..., rank])
@@ -194,8 +215,10 @@ class Factorization:
         schema = "id int, features array<float>"
         shared = spark.sparkContext.broadcast(products)
         users = self.blocks.filter("first").mapInArrow(_factors_of_users(shared, self.reg), schema)
-        known = np.flatnonzero(~np.isnan(products[:, 0]))
-        items = spark.createDataFrame([(int(i), products[i].tolist()) for i in known], schema)
+        known = np.flatnonzero(~np.isnan(products[:, 0])).astype(np.int32)
+        offsets = np.arange(len(known) + 1, dtype=np.int32) * products.shape[1]
+        features = pa.ListArray.from_arrays(offsets, products[known].ravel())
+        items = spark.createDataFrame(pa.table({"id": known, "features": features}), schema)
         return users.persist(StorageLevel.MEMORY_AND_DISK), items
 
 
@@ -218,6 +241,7 @@ def factorize(
     if not counts:
         raise ValueError("no ratings to factorize")
     context = ratings.sparkSession.sparkContext
+    many = len(counts) > blocks * PRODUCTS_PER_BLOCK
     blocks = max(blocks, -(-len(counts) // PRODUCTS_PER_BLOCK))
     share = max(1, sum(counts.values()) // (2 * blocks))
     split = {item: min(blocks, -(-n // share)) for item, n in counts.items() if n > share}
@@ -227,41 +251,49 @@ def factorize(
     factors = np.repeat(start[None].astype(np.float32), folds + 1, axis=0)
     result = Factorization(rows, reg, {}, {})
     last = max(iterations)
+    rare = np.zeros(len(start), bool) if many else None
+    if many:
+        rare[[item for item, n in counts.items() if n <= rank and item not in split]] = True
+    together = max(1, FACTORS_PER_PASS // len(start))
     for done in range(last + 1 if folds else last):
-        shared = context.broadcast((factors, frozenset(split)))
         test = folds > 0 and done in iterations
-        parts = rows.mapInArrow(_pass(shared, reg, done < last, test), PASS).collect()
-        shared.unpersist()
-        if test:
-            squares, tested = np.zeros(folds + 1), np.zeros(folds + 1)
+        squares, tested = np.zeros(folds + 1), np.zeros(folds + 1)
+        for first in range(0, folds + 1, together):
+            some = factors[first : first + together]
+            shared = context.broadcast((some, frozenset(split)))
+            parts = rows.mapInArrow(_pass(shared, reg, done < last, test, first, rare), PASS).collect()
+            shared.destroy()
             for p in parts:
                 squares[p["model"]] += p["squares"]
                 tested[p["model"]] += p["tested"]
+            if done < last:
+                some[:] = np.nan
+                _put_factors(parts, factors, split, reg)
+        if test:
             result.errors[done] = [float(np.sqrt(s / n)) if n else float("nan") for s, n in zip(squares[:folds], tested)]
-        if done < last:
-            factors = _new_factors(parts, factors.shape, split, reg)
         if done + 1 in iterations:
-            result.products[done + 1] = factors[-1]
+            result.products[done + 1] = factors[-1].copy()
     return result
 
 
-def _new_factors(parts: list, shape: tuple[int, int, int], split: dict[int, int], reg: float) -> np.ndarray:
-    """Product factors of every model, NaN without ratings; the parts of dealt products are added up first."""
-    rank = shape[2]
-    factors = np.full(shape, np.nan, np.float32)
+def _put_factors(parts: list, factors: np.ndarray, split: dict[int, int], reg: float) -> None:
+    """Writes the new product factors of the models in ``parts``; the parts of dealt products are added up first."""
+    rank = factors.shape[2]
     sums: dict[tuple[int, int], list] = {}
     for p in parts:
-        items, counts, values = np.frombuffer(p["items"], np.int64), np.frombuffer(p["counts"], np.int64), np.frombuffer(p["equations"])
-        if len(items) and int(items[0]) not in split:
-            factors[p["model"], items] = values.reshape(-1, rank)
+        items, counts = np.frombuffer(p["items"], np.int64), np.frombuffer(p["counts"], np.int64)
+        if not len(items):
+            continue
+        if int(items[0]) not in split:
+            factors[p["model"], items] = np.frombuffer(p["equations"], np.float32).reshape(-1, rank)
             continue
-        for item, n, equations in zip(items.tolist(), counts.tolist(), values.reshape(-1, rank, rank + 1)):
+        values = np.frombuffer(p["equations"]).reshape(-1, rank, rank + 1)
+        for item, n, equations in zip(items.tolist(), counts.tolist(), values):
             known = sums.setdefault((p["model"], item), [0, np.zeros((rank, rank + 1))])
             known[0] += n
             known[1] += equations
     for (model, item), (n, equations) in sums.items():
         factors[model, item] = solve_products(np.array([n]), equations[None], reg)[0]
-    return factors
 
 
 def best_of(products, k: int):

@@ -52,8 +52,11 @@ def als_blocks(ratings: int, cores: int, max_blocks: int) -> int:
     return max(cores, min(max_blocks, -(-ratings // RATINGS_PER_BLOCK)))
 
 
-# More products than this leave the factorization to Spark ML's ALS, which never broadcasts factors.
-MAX_BROADCAST_PRODUCTS = 100_000
+# Products whose factors are broadcast as one array, 200 bytes each.  More leave the factorization to
+# Spark ML's ALS, which sends the factors of all users between tasks in every iteration.
+MAX_BROADCAST_PRODUCTS = 500_000
+# Products whose factors a join broadcasts as rows, which take more room.
+MAX_JOINED_PRODUCTS = 100_000
 
 
 class FactorModel:
@@ -66,7 +69,7 @@ class FactorModel:
         """Rows of ``df`` whose user and product have factors, with ``prediction``."""
         items = self.itemFactors.select(F.col("id").alias("product_id_index"), F.col("features").alias("_item"))
         users = self.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("_user"))
-        scored = join_lookup(df, items, "product_id_index", max_rows=MAX_BROADCAST_PRODUCTS).join(users, "user_id")
+        scored = join_lookup(df, items, "product_id_index", max_rows=MAX_JOINED_PRODUCTS).join(users, "user_id")
         return scored.withColumn("prediction", dot("_user", "_item")).drop("_user", "_item")
 
 

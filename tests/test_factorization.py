@@ -70,6 +70,31 @@ def test_factors_and_fold_errors_equal_plain_python(ratings, triples):
             assert error == pytest.approx(np.sqrt(np.mean([(users[u] @ products[i] - r) ** 2 for u, i, r, _ in left])), rel=1e-3)
 
 
+@pytest.mark.parametrize("models", [1, 3])
+def test_models_can_take_turns(ratings, triples, monkeypatch, models):
+    def fit():
+        fitted = factorize(ratings, "log_hours", counts_of(triples), RANK, REG, [1, 3], 9, 5, "fold", 3)
+        return fitted.errors, fitted.products
+
+    errors, products = fit()
+    monkeypatch.setattr(factorization, "FACTORS_PER_PASS", models * 12)
+    monkeypatch.setattr(factorization, "PRODUCTS_PER_BLOCK", 2)
+    found = fit()
+    for n in (1, 3):
+        assert found[0][n] == pytest.approx(errors[n], rel=1e-5)
+        assert np.allclose(found[1][n], products[n], atol=1e-5, equal_nan=True)
+
+
+def test_users_stay_in_place_with_many_products(spark, monkeypatch):
+    def leave(*_):
+        raise AssertionError("left to an algorithm that sends user factors between tasks")
+
+    monkeypatch.setattr(rec.Factorizer, "_spark_als", leave)
+    many = spark.range(120_000).selectExpr("int(id % 30000) as user_id", "int(id) as product_id_index", "1 + id % 5 as log_hours")
+    model = rec.als(rank=2, max_iter=1, blocks=4).fit(many)
+    assert (model.userFactors.count(), model.itemFactors.count()) == (30_000, 120_000)
+
+
 def test_only_needed_users_are_solved_for(monkeypatch):
     solved, solve = [], factorization.user_factors
 
