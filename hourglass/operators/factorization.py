@@ -317,7 +317,7 @@ def best_of(products, k: int):
                     [
                         batch.column("value").take(pa.array(owner)),
                         pa.array(np.tile(np.arange(1, count + 1, dtype=np.int32), len(best))),
-                        pa.array(names, pa.string()).take(pa.array(best.ravel())),
+                        names.take(pa.array(best.ravel())),
                         pa.array(found.ravel().astype(float)),
                     ],
                     ["username", "rank", "product_id", "rating"],

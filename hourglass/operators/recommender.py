@@ -209,9 +209,9 @@ def top_products(users: DataFrame, products: DataFrame, k: int) -> DataFrame:
     found = None
     for low in range(0, int(size or 0) + 1, MAX_BROADCAST_PRODUCTS):
         some = products.filter((F.col("index") >= low) & (F.col("index") < low + MAX_BROADCAST_PRODUCTS)).orderBy("index")
-        rows = some.select("value", "features").collect()
-        names = [r["value"] for r in rows]
-        factors = np.array([r["features"] for r in rows], np.float32)
+        rows = some.select("value", F.col("features").cast("array<float>")).toArrow()
+        names, features = (rows.column(i).combine_chunks() for i in range(2))
+        factors = features.flatten().to_numpy().reshape(len(names), -1) if len(names) else np.empty((0, 0), np.float32)
         shared = users.sparkSession.sparkContext.broadcast((names, factors))
         part = users.select("value", "features").mapInArrow(
             best_of(shared, k), "username string, rank int, product_id string, rating double"
