@@ -163,7 +163,7 @@ class SavedRecommender:
         """Adds ``_<key>``: the factors of the key, or those of the shared extra id for NULL and unknown keys."""
         known = table.filter("value is not null").select(F.col("value").alias("_value"), F.col("features").alias("_found"))
         extra = F.lit(self.extra[key]["features"] if self.extra[key] else None).cast("array<float>")
-        joined = join_lookup(df, known, F.col(key) == F.col("_value"), "left", rec.MAX_BROADCAST_PRODUCTS)
+        joined = join_lookup(df, known, F.col(key) == F.col("_value"), "left", rec.MAX_JOINED_PRODUCTS)
         return joined.withColumn(f"_{key}", F.when(F.col("_value").isNull(), extra).otherwise(F.col("_found"))).drop("_value", "_found")
 
     def score(self, df: DataFrame) -> DataFrame:

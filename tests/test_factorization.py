@@ -161,7 +161,7 @@ def test_top_products_equal_plain_python(spark, monkeypatch):
         assert {(r["username"], r["rank"]): r["product_id"] for r in found} == expected and len(found) == 27
 
 
-def test_unknown_keys_take_the_factors_of_the_extra_id(spark, tmp_path):
+def test_unknown_keys_take_the_factors_of_the_extra_id(spark, tmp_path, monkeypatch):
     from hourglass.plans.recommend_jobs import SavedRecommender
 
     schema = "kind string, value string, rows long, index double, features array<float>"
@@ -171,5 +171,7 @@ def test_unknown_keys_take_the_factors_of_the_extra_id(spark, tmp_path):
     for name, rows in (("users", users), ("products", products)):
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
     asked = spark.createDataFrame([("a", "x"), ("b", "x"), ("new", "x"), (None, "x"), ("a", "new"), ("a", None)], "username string, product_id string")
-    found = {r["username"]: r["prediction"] for r in SavedRecommender(spark, str(tmp_path)).score(asked).collect()}
-    assert found == pytest.approx({"a": 3.0, "new": 2**0.5 - 1, None: 2**0.5 - 1})
+    for joined in (100, 0):
+        monkeypatch.setattr(rec, "MAX_JOINED_PRODUCTS", joined)
+        found = {r["username"]: r["prediction"] for r in SavedRecommender(spark, str(tmp_path)).score(asked).collect()}
+        assert found == pytest.approx({"a": 3.0, "new": 2**0.5 - 1, None: 2**0.5 - 1})
